@@ -60,5 +60,12 @@ def whole_hours_half_up(seconds) -> Column:
 
 
 def round_half_away(x, digits: int = 0) -> Column:
-    """Decimal rounding with halves away from zero (Spark's ``round``)."""
-    return F.round(_col(x), digits)
+    """Round the binary value of a double to ``digits`` decimals, halves away from zero.
+
+    Spark's ``round`` rounds the shortest decimal text of a double, so 5.015
+    (stored as 5.01499999...) would give 5.02; scaling and rounding the stored
+    value gives 5.01, as C, Python and most databases do.
+    """
+    m = F.lit(10.0 ** digits)
+    v = _col(x)
+    return F.signum(v) * F.floor(F.abs(v) * m + F.lit(0.5)) / m
