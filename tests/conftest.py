@@ -107,6 +107,10 @@ def rows_of(frame: pd.DataFrame):
 def _same(a, b, rel=1e-9, abs_=1e-9):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
+        a = a.date() if isinstance(a, dt.datetime) else a
+        b = b.date() if isinstance(b, dt.datetime) else b
+        return a == b
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
