@@ -1,23 +1,14 @@
-"""Shared fixtures: one local Spark session, the test data folders and a DuckDB comparer."""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 
 from seastate.session import build_session
 
-TABLES = ["float_files", "float_profiles", "float_levels", "landed_profiles", "ship_tracks", "ships",
-          "callsigns", "cruises", "cast_stations", "cast_samples", "cast_sample_flags",
-          "weather_reports", "pages"]
-
 
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -46,83 +37,3 @@ def medium():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
-
-
-def duck(folder: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _norm(v):
-    if v is None or v is pd.NA:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (np.floating,)):
-        v = float(v)
-        return None if math.isnan(v) else v
-    if isinstance(v, np.integer):
-        return int(v)
-    if isinstance(v, np.bool_):
-        return bool(v)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, np.ndarray):
-        return [_norm(x) for x in v.tolist()]
-    if isinstance(v, (list, tuple)):
-        return [_norm(x) for x in v]
-    if v is pd.NaT:
-        return None
-    return v
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((1, ""))
-        elif isinstance(v, float):
-            out.append((0, f"{v:.6g}"))
-        else:
-            out.append((0, str(v)))
-    return out
-
-
-def rows_of(frame: pd.DataFrame):
-    rows = [[_norm(v) for v in r] for r in frame.itertuples(index=False, name=None)]
-    return sorted(rows, key=_sort_key)
-
-
-def _same(a, b, rel=1e-9, abs_=1e-9):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
-        a = a.date() if isinstance(a, dt.datetime) else a
-        b = b.date() if isinstance(b, dt.datetime) else b
-        return a == b
-    if isinstance(a, list) and isinstance(b, list):
-        return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    return a == b
-
-
-def assert_frames_match(spark_df, expected: pd.DataFrame, rel=1e-9, abs_=1e-9):
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows_of(got), rows_of(expected)
-    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
-    for i, (rg, re_) in enumerate(zip(g, e)):
-        for c, x, y in zip(got.columns, rg, re_):
-            assert _same(x, y, rel, abs_), f"row {i} column {c}: {x!r} != {y!r}\n{rg}\n{re_}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 from seastate.operators import casts as ops
 from seastate.plans import casts as jobs
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 from seastate.functions.geo import TROPICAL_ATLANTIC
 from seastate.operators import floats as ops
 from seastate.plans import floats as jobs

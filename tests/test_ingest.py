@@ -9,7 +9,7 @@ import os
 import pandas as pd
 import pytest
 
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 from seastate.operators import ingest as ops
 from seastate.plans import ingest as jobs
 from seastate.sources import landed as dec

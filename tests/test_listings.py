@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 from seastate.plans import ingest as jobs
 from seastate.sources import listings
 

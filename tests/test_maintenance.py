@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 from seastate.operators import maintenance as mops
 from seastate.operators import versions as vops
 from seastate.plans import maintenance as jobs

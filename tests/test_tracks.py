@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 from seastate.operators import tracks as ops
 from seastate.plans import tracks as jobs
 
