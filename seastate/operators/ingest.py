@@ -24,13 +24,12 @@ LEVEL_FIELDS = ["id", "profile_id", "level_no"] + [
     f"{m}{s}" for m in ("pressure", "temperature", "salinity")
     for s in ("", "_qc", "_adjusted", "_adjusted_qc", "_adjusted_error")]
 LANDED_TO_LEVEL = {"pres": "pressure", "temp": "temperature", "psal": "salinity"}
-# Tag mixed into the hash keys of each kind of row, so kinds never share an id.
-KEY_TAGS = {"file": "file", "profile": "profile", "level": "level", "archive": "archive"}
-
-
 def hash_key(kind: str, *parts: Column) -> Column:
-    """Deterministic 63-bit id of a row of ``kind`` from its natural key, bit 62 set."""
-    h = F.xxhash64(F.lit(KEY_TAGS[kind]), *parts)
+    """Deterministic 63-bit id of a row of ``kind`` from its natural key, bit 62 set.
+
+    The kind is hashed in too, so rows of different kinds never share an id.
+    """
+    h = F.xxhash64(F.lit(kind), *parts)
     return F.shiftrightunsigned(h, 1).bitwiseOR(F.lit(1 << 62))
 
 
