@@ -20,14 +20,24 @@ def _col(c) -> Column:
 
 
 def qc_in(code, accepted=GOOD_MEASURE) -> Column:
-    """TRUE when the code is one of ``accepted``; FALSE (not NULL) for a NULL code."""
-    return F.coalesce(_col(code).isin(*accepted), F.lit(False))
+    """TRUE when the code is one of ``accepted``.
+
+    A NULL code gives NULL, which a filter treats as failing; kept as a plain
+    ``IN`` so the predicate reaches the Parquet scan.  Use ``qc_passes`` where
+    the result must be a definite boolean.
+    """
+    return _col(code).isin(*accepted)
+
+
+def qc_passes(code, accepted=GOOD_MEASURE) -> Column:
+    """Like ``qc_in`` but FALSE, not NULL, for a NULL code."""
+    return F.coalesce(qc_in(code, accepted), F.lit(False))
 
 
 def all_qc_in(codes, accepted=GOOD_MEASURE) -> Column:
     cond = F.lit(True)
     for c in codes:
-        cond = cond & qc_in(c, accepted)
+        cond = cond & qc_passes(c, accepted)
     return cond
 
 
