@@ -145,15 +145,18 @@ def decoded_levels(rows: DataFrame) -> DataFrame:
             .select("path", "profile_index", "level_no", *cols))
 
 
-def load_batch(landed: DataFrame, ledger: DataFrame, loaded_at: Column | None = None) -> dict[str, DataFrame]:
+def load_batch(landed: DataFrame, ledger: DataFrame, loaded_at: Column | None = None,
+               plan: DataFrame | None = None) -> dict[str, DataFrame]:
     """The rows one load adds: ledger, profiles, levels, rejects, and a per-profile summary.
 
-    Repeated identical landed rows count once.  Nothing here is written;
-    ``seastate.plans.ingest`` publishes the frames in a safe order.
+    Repeated identical landed rows count once.  ``plan`` may pass in an
+    already stored ``files_to_load`` result so it is not recomputed for every
+    output.  Nothing here is written; ``seastate.plans.ingest`` publishes the
+    frames in a safe order.
     """
     loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
     rows = landed.dropDuplicates()
-    plan = files_to_load(rows, ledger)
+    plan = plan if plan is not None else files_to_load(rows, ledger)
     good = plan.filter(F.col("reason").isNull()).select("path", "basename")
     rejects = plan.filter(F.col("reason").isNotNull()).select("path", "reason")
     take = rows.join(good, "path", "inner")
@@ -162,25 +165,34 @@ def load_batch(landed: DataFrame, ledger: DataFrame, loaded_at: Column | None =
     profile_id = hash_key("profile", F.col("path"), F.col("profile_index"))
     levels = decoded_levels(take).withColumn("profile_id", profile_id) \
         .withColumn("id", hash_key("level", F.col("profile_id"), F.col("level_no")))
-    files = (profiles.groupBy("path", "basename")
-             .agg(F.min("file_hash").alias("file_hash"), F.min("date_creation").alias("date_creation"),
-                  F.max("date_update").alias("date_update"))
-             .select(file_id.alias("id"), "basename", "file_hash", "date_creation", "date_update",
-                     loaded_at.alias("db_insertion")))
     profile_rows = profiles.select(
         profile_id.alias("id"), file_id.alias("file_id"), "platform", "cycle", "data_centre",
         "dc_reference", "data_mode", "inst_reference", "datetime", "date_creation", "date_update",
         "latitude", "longitude", F.col("datetime_qc").cast("smallint"),
         F.col("position_qc").cast("smallint"), F.lit(None).cast("boolean").alias("gmaoa_qc"),
-        F.col("path").alias("origin_path"), "profile_index")
-    counts = levels.groupBy("path", "profile_index").agg(F.count(F.lit(1)).cast("int").alias("n_levels"))
-    summary = (profiles.join(counts, ["path", "profile_index"], "left")
-               .select("path", "profile_index", "platform", "cycle", "data_mode", "datetime", "latitude",
-                       "longitude", F.col("position_qc").cast("smallint"),
-                       F.col("datetime_qc").cast("smallint"),
-                       F.coalesce("n_levels", F.lit(0)).cast("int").alias("n_levels")))
-    return {"files": files, "profiles": profile_rows,
-            "levels": levels.select(*LEVEL_FIELDS), "rejects": rejects, "summary": summary}
+        F.col("path").alias("origin_path"), "profile_index", "basename", "file_hash")
+    return {"files": ledger_rows(profile_rows, loaded_at), "profiles": profile_rows,
+            "levels": levels.select(*LEVEL_FIELDS), "rejects": rejects,
+            "summary": load_summary(profile_rows, levels)}
+
+
+def ledger_rows(profile_rows: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """One ledger row per loaded file, from the file's loaded profile rows."""
+    loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
+    return (profile_rows.groupBy("file_id", "basename")
+            .agg(F.min("file_hash").alias("file_hash"), F.min("date_creation").alias("date_creation"),
+                 F.max("date_update").alias("date_update"))
+            .select(F.col("file_id").alias("id"), "basename", "file_hash", "date_creation", "date_update",
+                    loaded_at.alias("db_insertion")))
+
+
+def load_summary(profile_rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """One row per loaded (path, profile index) with its decoded header and level count."""
+    counts = levels.groupBy("profile_id").agg(F.count(F.lit(1)).cast("int").alias("n_levels"))
+    return (profile_rows.join(counts, profile_rows["id"] == counts["profile_id"], "left")
+            .select(F.col("origin_path").alias("path"), "profile_index", "platform", "cycle", "data_mode",
+                    "datetime", "latitude", "longitude", "position_qc", "datetime_qc",
+                    F.coalesce("n_levels", F.lit(0)).cast("int").alias("n_levels")))
 
 
 # DuckDB statements of the file selection rules.

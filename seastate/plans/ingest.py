@@ -89,12 +89,16 @@ def sample_archives(spark: SparkSession, folder: str, n: int = 2, seed: int = 0)
 
 def publish_load(spark: SparkSession, root: str, batch: dict[str, DataFrame],
                  existing_profiles: DataFrame) -> dict[str, DataFrame]:
-    """Write one load under ``root`` (ledger last), then remove superseded real-time profiles."""
+    """Write one load under ``root`` (ledger last), then remove superseded real-time profiles.
+
+    Levels and profiles are written first; the summary and the ledger rows are
+    derived from what was stored, so the landed rows are decoded once per table.
+    """
     out = {"levels": publish(batch["levels"], f"{root}/float_levels_added"),
            "profiles": publish(batch["profiles"], f"{root}/float_profiles_added"),
-           "rejects": publish(batch["rejects"], f"{root}/rejects"),
-           "summary": publish(batch["summary"], f"{root}/loaded")}
-    out["files"] = publish(batch["files"], f"{root}/float_files_added")
+           "rejects": publish(batch["rejects"], f"{root}/rejects")}
+    out["summary"] = publish(ops.load_summary(out["profiles"], out["levels"]), f"{root}/loaded")
+    out["files"] = publish(ops.ledger_rows(out["profiles"]), f"{root}/float_files_added")
     added = out["profiles"].select(*ops.PROFILE_FIELDS)
     whole = existing_profiles.select(*ops.PROFILE_FIELDS).unionByName(added)
     kept = publish(vops.drop_superseded_realtime(whole), f"{root}/float_profiles")
@@ -106,9 +110,11 @@ def publish_load(spark: SparkSession, root: str, batch: dict[str, DataFrame],
 def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Load newly landed files; return one row per loaded (path, profile index)."""
     t = Tables(spark, folder)
-    batch = ops.load_batch(t.landed_profiles, t.float_files)
-    out = publish_load(spark, run_folder(spark, "load_profiles"), batch, t.float_profiles)
-    return out["summary"]
+    root = run_folder(spark, "load_profiles")
+    landed, ledger = t.landed_profiles, t.float_files
+    plan = publish(ops.files_to_load(landed.dropDuplicates(), ledger), f"{root}/load_plan")
+    batch = ops.load_batch(landed, ledger, plan=plan)
+    return publish_load(spark, root, batch, t.float_profiles)["summary"]
 
 
 def archive_listing(spark: SparkSession, folder: str) -> DataFrame:
