@@ -43,13 +43,16 @@ def epoch_seconds(ts) -> Column:
     return F.unix_seconds(_col(ts))
 
 
-def plus_days(ref, days) -> Column:
+def plus_days(ref, days, whole_days: bool = False) -> Column:
     """``ref`` plus fractional ``days``, rounded to the nearest second (halves away from zero).
 
-    NULL when the day count is NULL, NaN or the fill value.
+    NULL when the day count is NULL, NaN or the fill value.  ``whole_days=True``
+    drops the fraction first, as the original single-profile decoder did.
     """
     d = _col(days)
     ok = d.isNotNull() & ~F.isnan(d) & (d != F.lit(JULD_FILL))
+    if whole_days:
+        d = F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)).cast("double")
     secs = F.round(d * F.lit(86400.0), 0).cast("bigint")
     return F.when(ok, F.timestamp_seconds(F.unix_seconds(_col(ref)) + secs))
 

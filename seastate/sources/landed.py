@@ -65,10 +65,11 @@ def parse_timestamps(landed: DataFrame) -> DataFrame:
                          parse_compact(F.col("date_update")).alias("updated"))
 
 
-def julian_to_timestamp(landed: DataFrame) -> DataFrame:
-    """Reference time plus fractional days, to the nearest second."""
+def julian_to_timestamp(landed: DataFrame, whole_days: bool = False) -> DataFrame:
+    """Reference time plus fractional days, to the nearest second (``whole_days`` drops the fraction)."""
+    ref = parse_compact(F.col("reference_date_time"))
     return landed.select("path", "profile_index", "juld",
-                         plus_days(parse_compact(F.col("reference_date_time")), F.col("juld")).alias("datetime"))
+                         plus_days(ref, F.col("juld"), whole_days).alias("datetime"))
 
 
 def mask_fill_values(landed: DataFrame) -> DataFrame:
