@@ -62,8 +62,12 @@ def recent_levels(recent_table: DataFrame, profiles: DataFrame, as_of=DEFAULT_AS
 
 
 def seed_level_flags(levels: DataFrame, flags: DataFrame | None = None) -> DataFrame:
-    """One flag row per level: existing rows kept, new levels get all six flags NULL."""
-    fresh = levels.select("id").distinct().select(
+    """One flag row per level: existing rows kept, new levels get all six flags NULL.
+
+    Level ids are the table's primary key, so no de-duplicating shuffle is
+    needed; ``check_constraints`` reports a table that breaks it.
+    """
+    fresh = levels.select(
         "id", *[F.lit(None).cast("boolean").alias(c) for c in LEVEL_FLAG_COLUMNS])
     if flags is None:
         return fresh
