@@ -47,7 +47,7 @@ def plus_days(ref, days, whole_days: bool = False) -> Column:
     """``ref`` plus fractional ``days``, rounded to the nearest second (halves away from zero).
 
     NULL when the day count is NULL, NaN or the fill value.  ``whole_days=True``
-    drops the fraction first, as the original single-profile decoder did.
+    drops the fraction first, matching tables decoded at whole-day resolution.
     """
     d = _col(days)
     ok = d.isNotNull() & ~F.isnan(d) & (d != F.lit(JULD_FILL))

@@ -1,4 +1,4 @@
-"""Opt-in switches that reproduce the original scripts' behaviour, next to the defaults."""
+"""Opt-in switches for comparing with tables made under older rules, next to the defaults."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def test_zero_as_null_and_kelvin_offset(spark):
     new = weather.weather_units(df).collect()[0]
     old = weather.weather_units(df, kelvin_offset=274.15, zero_as_null=True).collect()[0]
     assert new.precipitation_amount == 0.0 and new.dry_bulb_temperature == pytest.approx(273.15)
-    # The original tested the raw reading, so 0 C is lost as well.
+    # The zero test applies to the raw reading, so 0 C is lost as well.
     assert old.precipitation_amount is None and old.dry_bulb_temperature is None
     assert old.wet_bulb_temperature == pytest.approx(294.15) and old.wind_speed is None
     assert weather.wind_direction(df).collect()[0].wind_from_direction == 0.0
