@@ -23,6 +23,7 @@ from seastate.operators import ingest as ingest_ops
 from seastate.operators import weather as weather_ops
 from seastate.operators.versions import CYCLE_KEY, DELAYED, REALTIME
 from seastate.session import run_folder
+from seastate.sources import weather_reports
 from seastate.sources.tables import Tables
 from seastate.streaming.common import read_batches, run_stream, table_stream, write_batch
 
@@ -106,7 +107,8 @@ def stream_weather_ingest(spark: SparkSession, folder: str, root: str | None = N
         meta = weather_ops.latest_station_state(batch)
         write_batch(meta, root, "stations", batch_id)
 
-    run_stream(table_stream(spark, folder, "weather_reports", max_files), handle, f"{root}/_checkpoint")
+    reports = weather_reports.with_arrival(table_stream(spark, folder, "weather_reports", max_files))
+    run_stream(reports, handle, f"{root}/_checkpoint")
     return weather_ops.latest_records(spark.read.parquet(f"{root}/records").drop("batch_id"))
 
 

@@ -144,5 +144,6 @@ def test_stream_weather_equals_batch(spark, medium):
     paths = _split(medium, "weather_reports", 3, order="fetched_at")
     folder = os.path.dirname(paths[0])
     got = sing.stream_weather_ingest(spark, folder, max_files=1)
-    want = weather_ops.load_weather(Tables(spark, medium).weather_reports)
+    from seastate.sources.weather_reports import with_arrival
+    want = weather_ops.load_weather(with_arrival(spark.read.parquet(*paths)))
     assert _rows(got) == _rows(want)
