@@ -10,7 +10,7 @@ retried task or a rerun writes the same ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastate.functions.timecols import MEASURE_FILL, plus_days
@@ -98,6 +98,24 @@ def sample_archives(landed: DataFrame, ledger: DataFrame, n: int = 2, seed: int
             .limit(n))
 
 
+def one_row_per_profile(landed: DataFrame) -> DataFrame:
+    """One landed row per (path, profile index).
+
+    Repeated identical rows collapse; if a file was landed twice with different
+    contents for the same profile index, the most complete row (fewest NULL
+    fields) is kept, then the first stored (when ``_arrival`` is present).
+    The window is partitioned by (path, profile index), so each group is one
+    profile's few copies.
+    """
+    fields = [c for c in landed.columns if c != "_arrival"]
+    filled = sum(F.col(c).isNotNull().cast("int") for c in fields)
+    order = [F.col("_filled").desc()] + ([F.col("_arrival").asc()] if "_arrival" in landed.columns else [])
+    order += [F.col(c).asc_nulls_last() for c in ("file_hash", "archive")]
+    w = Window.partitionBy("path", "profile_index").orderBy(*order)
+    return (landed.withColumn("_filled", filled).withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") == 1).drop("_filled", "_rank"))
+
+
 def files_to_load(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     """New paths that decode, one per basename (the smallest path), with the failed ones apart.
 
@@ -149,13 +167,13 @@ def load_batch(landed: DataFrame, ledger: DataFrame, loaded_at: Column | None =
                plan: DataFrame | None = None) -> dict[str, DataFrame]:
     """The rows one load adds: ledger, profiles, levels, rejects, and a per-profile summary.
 
-    Repeated identical landed rows count once.  ``plan`` may pass in an
+    Each (path, profile index) counts once (``one_row_per_profile``).  ``plan`` may pass in an
     already stored ``files_to_load`` result so it is not recomputed for every
     output.  Nothing here is written; ``seastate.plans.ingest`` publishes the
     frames in a safe order.
     """
     loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
-    rows = landed.dropDuplicates()
+    rows = one_row_per_profile(landed)
     plan = plan if plan is not None else files_to_load(rows, ledger)
     good = plan.filter(F.col("reason").isNull()).select("path", "basename")
     rejects = plan.filter(F.col("reason").isNotNull()).select("path", "reason")

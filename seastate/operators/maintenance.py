@@ -25,7 +25,7 @@ def cascade_delete(child: DataFrame, link_col: str, deleted_ids: DataFrame) -> D
     ``deleted_ids`` has one column of ids.
     """
     gone = deleted_ids.select(F.col(deleted_ids.columns[0]).alias(link_col)).distinct()
-    return child.join(gone, link_col, "left_anti")
+    return child.join(gone, link_col, "left_anti").select(*child.columns)
 
 
 def qualifying_recent_levels(profiles: DataFrame, levels: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -224,3 +224,16 @@ GROUP BY id, measure HAVING count(*) > 1"""]
                              ("cast_samples", "station_id", "cast_stations", "id"),
                              ("cast_sample_flags", "id", "cast_samples", "id"),
                              ("callsigns", "ship_id", "ships", "imono"))])
+
+
+def _cascade_sql() -> str:
+    from seastate.operators.versions import CLEAN_PROFILES_SQL
+
+    return f"""
+SELECT * FROM float_levels
+WHERE profile_id IS NULL
+   OR profile_id NOT IN (SELECT id FROM float_profiles WHERE id NOT IN (SELECT id FROM ({CLEAN_PROFILES_SQL})))
+"""
+
+
+CASCADE_CHANGES_SQL = _cascade_sql()

@@ -19,7 +19,7 @@ from seastate.operators import versions as vops
 from seastate.plans.io import publish
 from seastate.session import run_folder
 from seastate.sources import landed as dec
-from seastate.sources.tables import Tables
+from seastate.sources.tables import Tables, with_arrival
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +111,8 @@ def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Load newly landed files; return one row per loaded (path, profile index)."""
     t = Tables(spark, folder)
     root = run_folder(spark, "load_profiles")
-    landed, ledger = t.landed_profiles, t.float_files
-    plan = publish(ops.files_to_load(landed.dropDuplicates(), ledger), f"{root}/load_plan")
+    landed, ledger = with_arrival(t.landed_profiles), t.float_files
+    plan = publish(ops.files_to_load(ops.one_row_per_profile(landed), ledger), f"{root}/load_plan")
     batch = ops.load_batch(landed, ledger, plan=plan)
     return publish_load(spark, root, batch, t.float_profiles)["summary"]
 

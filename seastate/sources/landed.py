@@ -183,3 +183,88 @@ SELECT path, CASE WHEN bool_or({_TS.format(c='reference_date_time')} IS NULL) TH
 FROM landed_profiles GROUP BY path
 HAVING reason IS NOT NULL
 """
+
+_DIGIT_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]') THEN CAST({x} AS SMALLINT) END"
+_PLATFORM_SQL = ("CASE WHEN regexp_full_match(trim(platform_number), '[+-]?[0-9]+') "
+                 "THEN TRY_CAST(trim(platform_number) AS INTEGER) END")
+
+
+def _codes_sql(c: str) -> str:
+    d = _DIGIT_SQL.format(x=f"substr({c}, i + 1, 1)")
+    return f"CASE WHEN {c} IS NOT NULL THEN list_transform(range(length({c})), lambda i: {d}) END AS {c}"
+
+
+DECODE_CHAR_FIELDS_SQL = f"""
+SELECT path, profile_index, {_PLATFORM_SQL} AS platform,
+       trim(data_centre) AS data_centre, trim(dc_reference) AS dc_reference, trim(data_mode) AS data_mode,
+       trim(inst_reference) AS inst_reference,
+       {_DIGIT_SQL.format(x='trim(position_qc)')} AS position_qc, {_DIGIT_SQL.format(x='trim(juld_qc)')} AS juld_qc,
+       {_codes_sql('pres_qc')}, {_codes_sql('temp_qc')}, {_codes_sql('psal_qc')}
+FROM landed_profiles
+"""
+
+
+def _level_sql(m: str) -> str:
+    v = f"{m}[level_no + 1]"
+    d = _DIGIT_SQL.format(x=f"substr({m}_qc, level_no + 1, 1)")
+    return f"CASE WHEN NOT isnan({v}) AND {v} <> 99999 THEN {v} END AS {m}, {d} AS {m}_qc"
+
+
+_EXPLODED_SQL = f"""
+WITH l AS (SELECT *, greatest(coalesce(len(pres), 0), coalesce(len(temp), 0), coalesce(len(psal), 0)) AS n
+           FROM landed_profiles),
+x AS (SELECT *, CAST(unnest(range(n)) AS INTEGER) AS level_no FROM l WHERE n > 0),
+e AS (SELECT path, profile_index, level_no, {_level_sql('pres')}, {_level_sql('temp')}, {_level_sql('psal')}
+      FROM x)
+"""
+
+EXPLODE_LEVELS_SQL = _EXPLODED_SQL + "SELECT * FROM e"
+
+DROP_EMPTY_LEVELS_SQL = _EXPLODED_SQL + """
+SELECT path, profile_index, level_no, pres, temp, psal FROM e
+WHERE ends_with(path, '_prof.nc') AND temp IS NOT NULL
+"""
+
+_BAD_FILE_SQL = (f"bool_or({_TS.format(c='reference_date_time')} IS NULL) OR bool_or({_PLATFORM_SQL} IS NULL) "
+                 "OR bool_or(pres IS NULL)")
+
+ARCHIVE_COMPLETION_SQL = f"""
+WITH m AS (SELECT DISTINCT archive, path, regexp_extract(path, '[^/]*$') AS basename
+           FROM landed_profiles WHERE archive IS NOT NULL),
+bad AS (SELECT path, {_BAD_FILE_SQL} AS failed FROM landed_profiles WHERE archive IS NOT NULL GROUP BY path),
+k AS (SELECT DISTINCT basename FROM float_files WHERE basename IS NOT NULL)
+SELECT m.archive, count(*) AS members,
+       CAST(sum(CASE WHEN k.basename IS NULL AND bad.failed THEN 1 ELSE 0 END) AS BIGINT) AS failed,
+       sum(CASE WHEN k.basename IS NULL AND bad.failed THEN 1 ELSE 0 END) = 0 AS complete
+FROM m LEFT JOIN k USING (basename) LEFT JOIN bad USING (path)
+GROUP BY m.archive
+"""
+
+LANDED_COLUMNS = ["path", "archive", "file_hash", "profile_index", "reference_date_time", "date_creation",
+                  "date_update", "platform_number", "cycle_number", "data_centre", "dc_reference", "data_mode",
+                  "juld", "juld_qc", "inst_reference", "latitude", "longitude", "position_qc"] + [
+    f"{m}{s}" for m in MEASURES for s in ("", "_qc", "_adjusted", "_adjusted_qc", "_adjusted_error")]
+_FILLED_SQL = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in LANDED_COLUMNS)
+
+LOAD_PROFILES_SQL = f"""
+WITH base AS (SELECT *, row_number() OVER () AS arrival, {_FILLED_SQL} AS filled FROM landed_profiles),
+rows AS (SELECT * EXCLUDE (arrival, filled, rn) FROM (
+           SELECT *, row_number() OVER (PARTITION BY path, profile_index ORDER BY filled DESC, arrival) AS rn
+           FROM base) WHERE rn = 1),
+files AS (SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS basename FROM rows),
+new AS (SELECT * FROM files WHERE basename NOT IN (SELECT basename FROM float_files WHERE basename IS NOT NULL)),
+first AS (SELECT basename, min(path) AS path FROM new GROUP BY basename),
+bad AS (SELECT path FROM rows WHERE path IN (SELECT path FROM first) GROUP BY path HAVING {_BAD_FILE_SQL}),
+take AS (SELECT * FROM rows WHERE path IN (SELECT path FROM first) AND path NOT IN (SELECT path FROM bad))
+SELECT path, profile_index, {_PLATFORM_SQL} AS platform, cycle_number AS cycle, trim(data_mode) AS data_mode,
+       CASE WHEN juld IS NOT NULL AND NOT isnan(juld) AND juld <> 999999 THEN
+         to_timestamp(epoch({_TS.format(c='reference_date_time')}) + round(juld * 86400)) END AS datetime,
+       CASE WHEN latitude <> 99999 THEN latitude END AS latitude,
+       CASE WHEN longitude <> 99999 THEN longitude END AS longitude,
+       {_DIGIT_SQL.format(x='trim(position_qc)')} AS position_qc, {_DIGIT_SQL.format(x='trim(juld_qc)')} AS datetime_qc,
+       CAST(CASE WHEN ends_with(regexp_extract(path, '[^/]*$'), '_prof.nc')
+                 THEN len(pres) - coalesce(len(list_filter(temp[1:len(pres)], lambda t: t IS NULL OR t = 99999)), 0)
+                      - greatest(len(pres) - coalesce(len(temp), 0), 0)
+                 ELSE len(pres) END AS INTEGER) AS n_levels
+FROM take
+"""

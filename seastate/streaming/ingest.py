@@ -24,7 +24,7 @@ from seastate.operators import weather as weather_ops
 from seastate.operators.versions import CYCLE_KEY, DELAYED, REALTIME
 from seastate.session import run_folder
 from seastate.sources import weather_reports
-from seastate.sources.tables import Tables
+from seastate.sources.tables import Tables, with_arrival
 from seastate.streaming.common import read_batches, run_stream, table_stream, write_batch
 
 STREAM_PROFILE_COLUMNS = ["platform", "cycle", "datetime", "data_mode", "latitude", "longitude",
@@ -93,7 +93,8 @@ def stream_ingest(spark: SparkSession, folder: str, root: str | None = None,
                     "removed_profiles", batch_id)
         batch.unpersist()
 
-    run_stream(table_stream(spark, folder, "landed_profiles", max_files), handle, f"{root}/_checkpoint")
+    landed = with_arrival(table_stream(spark, folder, "landed_profiles", max_files))
+    run_stream(landed, handle, f"{root}/_checkpoint")
     return _profiles_view(spark, initial_profiles, root, None).select(*STREAM_PROFILE_COLUMNS)
 
 
