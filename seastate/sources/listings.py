@@ -60,3 +60,15 @@ WITH d AS (SELECT CAST(day AS DATE) AS day, m AS data_mode,
 p AS (SELECT regexp_extract(path, '[^/]*$') AS basename, min(path) AS path FROM landed_profiles GROUP BY 1)
 SELECT d.day, d.data_mode, d.basename, p.path FROM d JOIN p USING (basename)
 """
+
+ARCHIVE_LISTING_SQL = r"""
+WITH a AS (SELECT page_id, unnest(regexp_extract_all(html, '(?is)<a\s[^>]*>.*?</a>')) AS a FROM pages),
+h AS (SELECT page_id, a FROM a WHERE regexp_matches(a, '(?is)^<a\s[^>]*?\bhref\s*='))
+SELECT page_id,
+       coalesce(NULLIF(regexp_extract(a, '(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 1), ''),
+                NULLIF(regexp_extract(a, '(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 2), ''),
+                NULLIF(regexp_extract(a, '(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 3), ''),
+                '') AS href,
+       trim(regexp_extract(a, '(?is)^<a\s[^>]*>(.*)</a>$', 1)) AS name
+FROM h WHERE regexp_matches(trim(regexp_extract(a, '(?is)^<a\s[^>]*>(.*)</a>$', 1)), '^argo_..[0-9]+\.tgz$')
+"""

@@ -119,3 +119,27 @@ def stored_stations(spark: SparkSession, root: str) -> DataFrame:
     fields = [c for c in rows.columns if c != "code"]
     return (rows.groupBy("code").agg(F.max(F.struct("updated", *fields)).alias("s"))
             .select("code", *[F.col(f"s.{c}").alias(c) for c in fields]))
+
+
+def _stream_ingest_sql() -> str:
+    from seastate.sources.landed import LOAD_PROFILES_SQL
+
+    loaded = LOAD_PROFILES_SQL.replace(
+        "SELECT path, profile_index,", "SELECT path AS origin_path, profile_index,", 1)
+    return f"""
+WITH loaded AS ({loaded}),
+whole AS (
+  SELECT platform, cycle, datetime, data_mode, latitude, longitude, CAST(NULL AS VARCHAR) AS origin_path,
+         id AS profile_id FROM float_profiles
+  UNION ALL
+  SELECT platform, cycle, datetime, data_mode, latitude, longitude, origin_path, CAST(NULL AS BIGINT)
+  FROM loaded)
+SELECT * FROM whole w
+WHERE NOT (coalesce(w.data_mode = 'R', false) AND EXISTS (
+  SELECT 1 FROM whole d WHERE d.data_mode = 'D' AND d.platform = w.platform AND d.datetime = w.datetime
+                          AND d.cycle = w.cycle))
+"""
+
+
+# DuckDB statement of the stream's end state (a single batch of the whole landing).
+STREAM_INGEST_SQL = _stream_ingest_sql()

@@ -92,3 +92,25 @@ def stream_track_speed(spark: SparkSession, folder: str, root: str | None = None
 
     run_stream(table_stream(spark, folder, "ship_tracks", max_files), handle, f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/speeds").select("id", "ship", "datetime", "speed")
+
+
+# DuckDB statement of the arrival rule: the state is a running maximum in id order.
+STREAM_TRACK_SPEED_SQL = """
+WITH s AS (
+  SELECT id, ship, datetime, latitude, longitude,
+         max(CASE WHEN datetime IS NOT NULL THEN {'t': datetime, 'i': id, 'la': latitude, 'lo': longitude} END)
+           OVER (PARTITION BY ship ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st
+  FROM ship_tracks),
+d AS (
+  SELECT id, ship, datetime,
+         datetime IS NOT NULL AND st IS NOT NULL AND (datetime > st.t OR (datetime = st.t AND id > st.i)) AS later,
+         2 * 6371008.8 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) AS dist,
+         epoch(datetime) - epoch(st.t) AS secs
+  FROM (SELECT *, pow(sin((radians(latitude) - radians(st.la)) / 2), 2)
+                  + cos(radians(st.la)) * cos(radians(latitude))
+                  * pow(sin((radians(longitude) - radians(st.lo)) / 2), 2) AS a FROM s))
+SELECT id, ship, datetime,
+       CASE WHEN later THEN round(round(CASE WHEN dist IS NULL OR secs IS NULL THEN NULL WHEN dist = 0 THEN 0.0
+                                        WHEN secs <> 0 THEN dist / secs END, 3), 2) END AS speed
+FROM d
+"""

@@ -60,7 +60,7 @@ def _sort_key(row):
         if v is None:
             out.append((1, ""))
         elif isinstance(v, float):
-            out.append((0, f"{v:.6g}"))
+            out.append((0, str(int(v)) if v.is_integer() and abs(v) < 1e15 else f"{v:.6g}"))
         else:
             out.append((0, str(v)))
     return out
