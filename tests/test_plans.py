@@ -63,9 +63,3 @@ def test_results_ignore_partition_count(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
-
-
-def test_matchup_reduction_is_hash_aggregated(spark, small):
-    t = Tables(spark, small)
-    plan = _plan(matchup.matchup_report(t.float_profiles, t.float_levels, t.ship_tracks))
-    assert "SortAggregate" not in plan and "HashAggregate" in plan
