@@ -80,18 +80,28 @@ def _prior_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | N
 
 def stream_track_speed(spark: SparkSession, folder: str, root: str | None = None,
                        max_files: int | None = None) -> DataFrame:
-    """Run the incremental speed job over the folder's track table; return all speeds written."""
+    """Run the incremental speed job over the folder's track table.
+
+    Each batch writes its fixes, with the speed column replaced, to
+    ``<root>/ship_tracks`` and the ships' latest fixes to ``<root>/state``.
+    Returns (id, ship, datetime, speed) of every fix written.
+    """
     root = root or run_folder(spark, "stream_track_speed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prior = _prior_state(spark, root, batch_id)
-        fixes = batch.select("id", "ship", "datetime", "latitude", "longitude").persist()
-        write_batch(arrival_speeds(fixes, prior), root, "speeds", batch_id)
+        fixes = batch.select("id", "ship", "datetime", "latitude", "longitude")
+        speeds = arrival_speeds(fixes, prior).select("id", F.col("speed").alias("_speed"))
+        columns = batch.columns
+        tracks = (batch.join(speeds, "id", "left").withColumn("speed", F.col("_speed"))
+                  .select(*columns))
+        write_batch(tracks, root, "ship_tracks", batch_id)
         write_batch(batch_state(fixes, prior), root, "state", batch_id)
-        fixes.unpersist()
+        batch.unpersist()
 
     run_stream(table_stream(spark, folder, "ship_tracks", max_files), handle, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/speeds").select("id", "ship", "datetime", "speed")
+    return spark.read.parquet(f"{root}/ship_tracks").select("id", "ship", "datetime", "speed")
 
 
 # DuckDB statement of the arrival rule: the state is a running maximum in id order.
