@@ -34,13 +34,6 @@ def qc_passes(code, accepted=GOOD_MEASURE) -> Column:
     return F.coalesce(qc_in(code, accepted), F.lit(False))
 
 
-def all_qc_in(codes, accepted=GOOD_MEASURE) -> Column:
-    cond = F.lit(True)
-    for c in codes:
-        cond = cond & qc_passes(c, accepted)
-    return cond
-
-
 def nan_to_null(c) -> Column:
     """NaN compares above every number in Spark; most jobs want it treated as missing."""
     c = _col(c)

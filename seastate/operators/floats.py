@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastate.functions.geo import TROPICAL_ATLANTIC, SphericalPolygon, point_wkt, wkt_x, wkt_y
-from seastate.functions.quality import GOOD_MEASURE, GOOD_POSITION_TIME, nan_to_null, qc_in
+from seastate.functions.quality import GOOD_POSITION_TIME, nan_to_null, qc_in
 from seastate.functions.timecols import DEFAULT_AS_OF, MEASURE_FILL, month_before
 
-PROFILE_COLUMNS = ["id", "file_id", "platform", "cycle", "data_centre", "dc_reference", "data_mode",
-                   "inst_reference", "datetime", "date_creation", "date_update", "latitude",
-                   "longitude", "datetime_qc", "position_qc", "gmaoa_qc"]
 MEASURE_COLUMNS = [f"{m}{s}" for m in ("pressure", "temperature", "salinity")
                    for s in ("", "_qc", "_adjusted", "_adjusted_qc", "_adjusted_error")]
-LEVEL_COLUMNS = ["id", "profile_id", "level_no"] + MEASURE_COLUMNS
 HEADER_COLUMNS = ["platform", "date_creation", "date_update", "data_mode", "datetime",
                   "datetime_qc", "latitude", "longitude", "position_qc"]
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from seastate.functions.timecols import JULD_FILL, MEASURE_FILL, parse_compact, plus_days
 
 MEASURES = ("pres", "temp", "psal")
-ARRAY_FIELDS = [f"{m}{s}" for m in MEASURES for s in ("", "_adjusted", "_adjusted_error")]
-QC_FIELDS = [f"{m}{s}" for m in MEASURES for s in ("_qc", "_adjusted_qc")]
 TEXT_FIELDS = ("data_centre", "dc_reference", "data_mode", "inst_reference")
 
 

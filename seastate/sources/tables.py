@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 
 from seastate.session import ensure_utc
 
-FLOAT_TABLES = ("float_files", "float_profiles", "float_levels", "landed_profiles")
-SHIP_TABLES = ("ship_tracks", "ships", "callsigns")
-CAST_TABLES = ("cruises", "cast_stations", "cast_samples", "cast_sample_flags")
-WEATHER_TABLES = ("weather_reports",)
-LISTING_TABLES = ("pages",)
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

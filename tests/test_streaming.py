@@ -7,7 +7,6 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from seastate.functions.geo import EARTH_RADIUS_M
 from seastate.operators import ingest as ingest_ops
