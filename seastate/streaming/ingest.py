@@ -24,6 +24,7 @@ from seastate.operators import weather as weather_ops
 from seastate.operators.versions import CYCLE_KEY, DELAYED, REALTIME
 from seastate.session import run_folder
 from seastate.sources import weather_reports
+from seastate.sources.landed import basename
 from seastate.sources.tables import Tables, with_arrival
 from seastate.streaming.common import read_batches, run_stream, table_stream, write_batch
 
@@ -67,30 +68,77 @@ def _profiles_view(spark: SparkSession, initial: DataFrame, root: str, before: i
     return base
 
 
+# Buckets of the compact name and key tables kept by the stream.  A batch reads only the
+# buckets its own files and platforms fall in (partition pruning on the bucket).
+NAME_BUCKETS = 64
+KEY_BUCKETS = 64
+
+
+def _bucket(c: str, n: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(n))
+
+
+def _write_bucketed(df: DataFrame, root: str, table: str, batch_id: int, bucket: str) -> None:
+    df.write.mode("overwrite").partitionBy(bucket).parquet(f"{root}/{table}/batch_id={batch_id}")
+
+
+def _in_buckets(table: DataFrame, wanted: DataFrame, bucket: str) -> DataFrame:
+    """Rows of ``table`` in the buckets listed by ``wanted``.
+
+    The bucket numbers are read to the driver - at most ``NAME_BUCKETS`` or
+    ``KEY_BUCKETS`` small integers - and filter the partition column, so the
+    scan reads only those partitions.
+    """
+    buckets = sorted(r[0] for r in wanted.select(bucket).distinct().collect())
+    return table.filter(F.col(bucket).isin(buckets))
+
+
 def stream_ingest(spark: SparkSession, folder: str, root: str | None = None,
                   max_files: int | None = None) -> DataFrame:
-    """Load the folder's landed files as a stream; return the profile table after the last batch."""
+    """Load the folder's landed files as a stream; return the profile table after the last batch.
+
+    Besides the per-batch ledger, profile, level, reject and removal parts, the
+    stream keeps two compact tables partitioned by bucket: ``known_names``
+    (ledger names) and ``profile_keys`` (id, key, mode).  The first batch seeds
+    them from the stored ledger and profiles; later batches read only the
+    buckets they touch, so a batch's cost follows its own size, not the table's.
+    """
     root = root or run_folder(spark, "stream_ingest")
     t = Tables(spark, folder)
     initial_ledger, initial_profiles = t.float_files, t.float_profiles
+    key_cols = ["id", *CYCLE_KEY, "data_mode"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        ledger = initial_ledger.select("basename", "file_hash")
-        earlier = read_batches(spark, root, "float_files_added", batch_id)
-        if earlier is not None:
-            ledger = ledger.unionByName(earlier.select("basename", "file_hash"))
+        names = read_batches(spark, root, "known_names", batch_id)
+        if names is None:
+            ledger = initial_ledger.select("basename", "file_hash")
+        else:
+            wanted = batch.select(basename("path").alias("basename")) \
+                .select(_bucket("basename", NAME_BUCKETS).alias("nbucket"))
+            ledger = _in_buckets(names, wanted, "nbucket").select("basename", "file_hash")
         out = ingest_ops.load_batch(batch, ledger)
         write_batch(out["levels"], root, "float_levels_added", batch_id)
         write_batch(out["profiles"], root, "float_profiles_added", batch_id)
         write_batch(out["rejects"], root, "rejects", batch_id)
         write_batch(out["files"], root, "float_files_added", batch_id)
-        existing = _profiles_view(spark, initial_profiles, root, batch_id)
-        added = spark.read.parquet(f"{root}/float_profiles_added/batch_id={batch_id}")
-        cols = ["id", *CYCLE_KEY, "data_mode"]
-        sweep = read_batches(spark, root, "removed_profiles", batch_id) is None
-        write_batch(newly_superseded(existing.select(*cols), added.select(*cols), sweep), root,
-                    "removed_profiles", batch_id)
+        added = spark.read.parquet(f"{root}/float_profiles_added/batch_id={batch_id}").select(*key_cols)
+        new_names = (spark.read.parquet(f"{root}/float_files_added/batch_id={batch_id}")
+                     .select("basename", "file_hash"))
+        keys = read_batches(spark, root, "profile_keys", batch_id)
+        if keys is None:
+            existing, sweep = initial_profiles.select(*key_cols), True
+            new_names = new_names.unionByName(initial_ledger.select("basename", "file_hash"))
+            new_keys = added.unionByName(existing)
+        else:
+            wanted = added.select(_bucket("platform", KEY_BUCKETS).alias("kbucket"))
+            existing, sweep = _in_buckets(keys, wanted, "kbucket").select(*key_cols), False
+            new_keys = added
+        write_batch(newly_superseded(existing, added, sweep), root, "removed_profiles", batch_id)
+        _write_bucketed(new_names.withColumn("nbucket", _bucket("basename", NAME_BUCKETS)), root,
+                        "known_names", batch_id, "nbucket")
+        _write_bucketed(new_keys.withColumn("kbucket", _bucket("platform", KEY_BUCKETS)), root,
+                        "profile_keys", batch_id, "kbucket")
         batch.unpersist()
 
     landed = with_arrival(table_stream(spark, folder, "landed_profiles", max_files))
