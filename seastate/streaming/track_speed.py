@@ -72,9 +72,17 @@ def batch_state(fixes: DataFrame, prior: DataFrame | None) -> DataFrame:
 
 
 def _prior_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """State before ``batch_id``.
+
+    Every batch writes the complete state (one row per ship), so the previous
+    batch's part is enough; only if it is missing are all earlier parts merged.
+    """
     states = read_batches(spark, root, "state", before=batch_id)
     if states is None:
         return None
+    last = states.filter(F.col("batch_id") == batch_id - 1)
+    if batch_id > 0 and not last.isEmpty():
+        return last.select("ship", "state")
     return states.groupBy("ship").agg(F.max("state").alias("state"))
 
 
