@@ -50,15 +50,24 @@ def latest_before(fixes: DataFrame, prior: DataFrame | None = None, id_bucket: i
     return out.withColumn("state", F.greatest(*parts)).drop("_b", "_in", "_carry", "_prior")
 
 
-def arrival_speeds(fixes: DataFrame, prior: DataFrame | None = None, **kw) -> DataFrame:
-    """Speed of each arriving fix from the state it finds (see module doc)."""
-    df = latest_before(fixes.select("id", "ship", *[c for c in _STATE if c != "id"]), prior, **kw)
+def arrival_speeds(fixes: DataFrame, prior: DataFrame | None = None, keep_all: bool = False,
+                   **kw) -> DataFrame:
+    """Speed of each arriving fix from the state it finds (see module doc).
+
+    Returns (id, ship, datetime, speed), or with ``keep_all`` every column of
+    ``fixes`` with ``speed`` replaced.
+    """
+    columns = [c for c in fixes.columns if c != "speed"] if keep_all else None
+    base = fixes if keep_all else fixes.select("id", "ship", *[c for c in _STATE if c != "id"])
+    df = latest_before(base, prior, **kw)
     s = F.col("state")
     later = F.col("datetime").isNotNull() & ((F.col("datetime") > s["datetime"])
                                             | ((F.col("datetime") == s["datetime"]) & (F.col("id") > s["id"])))
     dist = haversine_m(s["latitude"], s["longitude"], "latitude", "longitude")
     secs = (F.unix_micros("datetime") - F.unix_micros(s["datetime"])) / F.lit(1e6)
     speed = F.when(later, speed_between(dist, secs))
+    if keep_all:
+        return df.withColumn("speed", speed).select(*columns, "speed").select(*fixes.columns)
     return df.select("id", "ship", "datetime", speed.alias("speed"))
 
 
@@ -99,13 +108,8 @@ def stream_track_speed(spark: SparkSession, folder: str, root: str | None = None
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         prior = _prior_state(spark, root, batch_id)
-        fixes = batch.select("id", "ship", "datetime", "latitude", "longitude")
-        speeds = arrival_speeds(fixes, prior).select("id", F.col("speed").alias("_speed"))
-        columns = batch.columns
-        tracks = (batch.join(speeds, "id", "left").withColumn("speed", F.col("_speed"))
-                  .select(*columns))
-        write_batch(tracks, root, "ship_tracks", batch_id)
-        write_batch(batch_state(fixes, prior), root, "state", batch_id)
+        write_batch(arrival_speeds(batch, prior, keep_all=True), root, "ship_tracks", batch_id)
+        write_batch(batch_state(batch, prior), root, "state", batch_id)
         batch.unpersist()
 
     run_stream(table_stream(spark, folder, "ship_tracks", max_files), handle, f"{root}/_checkpoint")
