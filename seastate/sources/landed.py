@@ -116,10 +116,17 @@ def is_multi_profile(path) -> Column:
     return F.col(path).endswith("_prof.nc") if isinstance(path, str) else path.endswith("_prof.nc")
 
 
-def drop_empty_levels(landed: DataFrame) -> DataFrame:
-    """Levels of multi-profile files, without those whose temperature is missing."""
+def drop_empty_levels(landed: DataFrame, tested: tuple[str, ...] = ("temp",)) -> DataFrame:
+    """Levels of multi-profile files, without those where every ``tested`` measure is missing.
+
+    By default a level without temperature is dropped even if it has salinity;
+    ``tested=("temp", "psal")`` keeps salinity-only levels.
+    """
+    present = F.lit(False)
+    for m in tested:
+        present = present | F.col(m).isNotNull()
     return (explode_levels(landed.filter(is_multi_profile("path")))
-            .filter(F.col("temp").isNotNull())
+            .filter(present)
             .select("path", "profile_index", "level_no", "pres", "temp", "psal"))
 
 
