@@ -23,6 +23,7 @@ def test_month_before_clamps_the_day(spark, as_of, want):
     assert _one(spark, timecols.month_before(as_of)) == want
 
 
+# Made-up date strings, some deliberately malformed, for the test.
 @pytest.mark.parametrize("text,want", [
     ("20240229235959", dt.datetime(2024, 2, 29, 23, 59, 59)), ("20230229000000", None),
     ("2024010100000", None), ("202401010000000", None), (" 20240101000000", None), ("2024010100000x", None),

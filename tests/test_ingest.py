@@ -71,6 +71,7 @@ def test_explode_levels_brute_force(spark, odd):
 
 
 def test_decode_char_fields_cases(spark):
+    # Made-up landed row with blank and non-digit codes for the test.
     rows = [("a/x.nc", 0, " 6900123 ", "IF ", "1", " ", "1 2x", "12")]
     df = spark.createDataFrame(rows, "path string, profile_index int, platform_number string, data_centre string, "
                                      "position_qc string, juld_qc string, pres_qc string, temp_qc string")
