@@ -78,13 +78,14 @@ def _members(name: str, data: bytes, depth: int = 0):
 
 
 def _expand(batches):
+    """One output batch per archive, so a batch of archives (at most
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` of input) never has to be
+    held expanded all at once."""
     for batch in batches:
-        out = []
         for archive, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             name = archive.rsplit("/", 1)[-1]
-            for member, blob in _members(name, content):
-                out.append({"archive": name, "path": member, "content": blob})
-        yield pa.RecordBatch.from_pylist(out, schema=MEMBER_ARROW)
+            out = [{"archive": name, "path": member, "content": blob} for member, blob in _members(name, content)]
+            yield pa.RecordBatch.from_pylist(out, schema=MEMBER_ARROW)
 
 
 def archive_members(archives: DataFrame, partitions: int | None = None) -> DataFrame:
