@@ -116,10 +116,27 @@ TROPICAL_ATLANTIC = SphericalPolygon([(20, -23), (20, 23), (-70, 23), (-70, -23)
 
 
 def plain_decimal(c) -> Column:
-    """Decimal text of a double without exponent, reading back to the same value."""
-    text = _col(c).cast("decimal(38,24)").cast("string")
-    text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(text, r"\.$", "")
+    """Decimal text of a double without exponent, reading back to the same value.
+
+    Starts from Spark's shortest text for the double (``d.dddE±n`` for large or
+    small magnitudes) and moves the decimal point by the exponent; NaN and
+    infinities keep their names.
+    """
+    text = _col(c).cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.concat(F.regexp_extract(text, pattern, 2),
+                      F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
+    exp = F.regexp_extract(text, pattern, 4).try_cast("int")
+    width = F.length(digits)
+    whole = F.rpad(digits, F.greatest(exp + 1, width), "0")
+    big = F.concat(F.substring(whole, 1, exp + 1),
+                   F.when(width > exp + 1, F.concat(F.lit("."), F.substring(digits, exp + 2, 1000)))
+                   .otherwise(F.lit("")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    expanded = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
+    plain = F.regexp_replace(text, r"\.0$", "")
+    return F.when(text.rlike(pattern), expanded).otherwise(plain)
 
 
 def point_wkt(lon, lat) -> Column:

@@ -67,3 +67,20 @@ def test_quality_predicates_and_nan(spark):
     assert _one(spark, qc_passes(F.lit(None).cast("smallint"))) is False
     assert _one(spark, qc_in(F.lit(2))) is True and _one(spark, qc_in(F.lit(3))) is False
     assert _one(spark, nan_to_null(F.lit(float("nan")))) is None
+
+
+def test_plain_decimal_reads_back_exactly(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = [0.0, -0.0, 1.0, -25.5, 3.5505, 1e-30, -1.5e300, 99999.0, 1e7, 123456789.125, 0.1 + 0.2,
+              5e-324, 1.7976931348623157e308, 1e22, 1e21, 0.001, 0.0001]
+    values += [rnd.uniform(-180, 180) for _ in range(200)] + [10 ** rnd.uniform(-40, 40) for _ in range(200)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", geo.plain_decimal("x").alias("t")).collect()
+    for r in rows:
+        assert "E" not in r.t and "e" not in r.t, r.t
+        assert float(r.t) == r.x, (r.x, r.t)
+    special = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,)], "x double")
+    texts = [r.t for r in special.select(geo.plain_decimal("x").alias("t")).collect()]
+    assert texts[0] == "NaN" and texts[1] == "Infinity" and texts[2] is None
