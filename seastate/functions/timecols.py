@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = _dt.datetime(2024, 2, 1, 0, 0, 0)
 # Fill value of the fractional-day time in float files.
 JULD_FILL = 999999.0
+# Largest day count turned into a time.
+MAX_DAYS = 1e8
 # Fill value of positions and level measures in float files.
 MEASURE_FILL = 99999.0
 
@@ -50,10 +52,12 @@ def plus_days(ref, days, whole_days: bool = False) -> Column:
     drops the fraction first, matching tables decoded at whole-day resolution.
     """
     d = _col(days)
-    ok = d.isNotNull() & ~F.isnan(d) & (d != F.lit(JULD_FILL))
+    # Day counts beyond +-MAX_DAYS (about 270,000 years) cannot be a time; they give NULL
+    # instead of overflowing the timestamp arithmetic.
+    ok = d.isNotNull() & ~F.isnan(d) & (d != F.lit(JULD_FILL)) & (F.abs(d) < F.lit(MAX_DAYS))
     if whole_days:
         d = F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)).cast("double")
-    secs = F.round(d * F.lit(86400.0), 0).cast("bigint")
+    secs = F.round(F.when(ok, d) * F.lit(86400.0), 0).cast("bigint")
     return F.when(ok, F.timestamp_seconds(F.unix_seconds(_col(ref)) + secs))
 
 

@@ -72,7 +72,7 @@ def parse_cnv(files: DataFrame, defaults: dict | None = None) -> DataFrame:
     def series(idx: Column) -> Column:
         def value(cs):
             v = F.get(cs, idx).try_cast("double")
-            return F.when(v.isNull() | (bad.isNotNull() & (v == bad)), F.lit(None)).otherwise(v).cast("float")
+            return F.when(v.isNull() | (bad.isNotNull() & (v == bad)), F.lit(None)).otherwise(v).try_cast("float")
         return F.when(idx.isNotNull(), F.transform(cells, value))
 
     def with_default(col: Column, key: str, cast: str | None = None) -> Column:

@@ -165,7 +165,7 @@ FROM landed_profiles
 
 JULIAN_TO_TIMESTAMP_SQL = f"""
 SELECT path, profile_index, juld,
-       CASE WHEN juld IS NOT NULL AND NOT isnan(juld) AND juld <> 999999 THEN
+       CASE WHEN juld IS NOT NULL AND NOT isnan(juld) AND juld <> 999999 AND abs(juld) < 1e8 THEN
          to_timestamp(epoch({_TS.format(c='reference_date_time')}) + round(juld * 86400)) END AS datetime
 FROM landed_profiles
 """
@@ -262,7 +262,7 @@ first AS (SELECT basename, min(path) AS path FROM new GROUP BY basename),
 bad AS (SELECT path FROM rows WHERE path IN (SELECT path FROM first) GROUP BY path HAVING {_BAD_FILE_SQL}),
 take AS (SELECT * FROM rows WHERE path IN (SELECT path FROM first) AND path NOT IN (SELECT path FROM bad))
 SELECT path, profile_index, {_PLATFORM_SQL} AS platform, cycle_number AS cycle, trim(data_mode) AS data_mode,
-       CASE WHEN juld IS NOT NULL AND NOT isnan(juld) AND juld <> 999999 THEN
+       CASE WHEN juld IS NOT NULL AND NOT isnan(juld) AND juld <> 999999 AND abs(juld) < 1e8 THEN
          to_timestamp(epoch({_TS.format(c='reference_date_time')}) + round(juld * 86400)) END AS datetime,
        CASE WHEN latitude <> 99999 THEN latitude END AS latitude,
        CASE WHEN longitude <> 99999 THEN longitude END AS longitude,

@@ -84,3 +84,10 @@ def test_plain_decimal_reads_back_exactly(spark):
     special = spark.createDataFrame([(float("nan"),), (float("inf"),), (None,)], "x double")
     texts = [r.t for r in special.select(geo.plain_decimal("x").alias("t")).collect()]
     assert texts[0] == "NaN" and texts[1] == "Infinity" and texts[2] is None
+
+
+def test_absurd_day_counts_give_null_not_an_error(spark):
+    # Made-up out-of-range day counts for the test.
+    df = spark.createDataFrame([(1e300,), (-1e20,), (float("inf"),), (27028.75,)], "j double")
+    got = [r.t for r in df.select(timecols.plus_days(timecols.as_timestamp("1950-01-01"), "j").alias("t")).collect()]
+    assert got[:3] == [None, None, None] and got[3] == dt.datetime(2024, 1, 1, 18)
