@@ -63,7 +63,11 @@ def cascade_changes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     levels = publish(mops.cascade_delete(t.float_levels, "profile_id", gone_profiles), f"{root}/float_levels")
     recent = mops.refresh_recent_levels(None, t.float_profiles, t.float_levels, as_of)
     publish(mops.cascade_delete(recent, "profile_id", gone_profiles), f"{root}/levels_recent")
-    gone_levels = vops.removed_ids(t.float_levels, levels)
+    # Levels removed are those of removed profiles: a semi-join with the small removed list,
+    # not an anti-join of two level-sized tables.
+    gone_levels = (t.float_levels.select("id", "profile_id")
+                   .join(gone_profiles.withColumnRenamed("id", "profile_id"), "profile_id", "left_semi")
+                   .select("id"))
     flags = mops.seed_level_flags(t.float_levels)
     publish(mops.cascade_delete(flags, "id", gone_levels), f"{root}/level_flags")
     return levels
