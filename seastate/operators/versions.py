@@ -45,6 +45,29 @@ def drop_superseded_realtime(profiles: DataFrame) -> DataFrame:
     return profiles.join(delayed, cond, "left_anti")
 
 
+def _keys_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose (platform, datetime, cycle) equals a key by plain equality (NULL never matches)."""
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in CYCLE_KEY]).distinct()
+    cond = [rows[c] == k[f"_k_{c}"] for c in CYCLE_KEY]
+    return rows.join(k, cond, "left_semi")
+
+
+def superseded_ids(existing: DataFrame, added: DataFrame, sweep: bool = False) -> DataFrame:
+    """Ids of real-time rows superseded once ``added`` joins ``existing`` (both id + key + mode).
+
+    Only keys ``added`` touches are checked: existing real-time rows against the
+    new delayed-mode keys, new real-time rows against every delayed-mode key.
+    With ``sweep`` the existing rows are also checked against each other, which
+    gives the same ids as ``drop_superseded_realtime`` over the union.
+    """
+    whole = existing.unionByName(added)
+    new_d = added.filter(F.col("data_mode") == DELAYED)
+    all_d = whole.filter(F.col("data_mode") == DELAYED)
+    old_r = _keys_match(existing.filter(F.col("data_mode") == REALTIME), all_d if sweep else new_d)
+    new_r = _keys_match(added.filter(F.col("data_mode") == REALTIME), all_d)
+    return old_r.select("id").unionByName(new_r.select("id")).distinct()
+
+
 def update_time(profiles: DataFrame, files: DataFrame) -> DataFrame:
     """Adds ``_updated``: the file's update time if known, else the profile's own."""
     f = files.select(F.col("id").alias("_file_id"), F.col("date_update").alias("_file_update"))

@@ -89,24 +89,32 @@ def sample_archives(spark: SparkSession, folder: str, n: int = 2, seed: int = 0)
 
 def publish_load(spark: SparkSession, root: str, batch: dict[str, DataFrame],
                  existing_profiles: DataFrame) -> dict[str, DataFrame]:
-    """Write one load under ``root`` (ledger last), then remove superseded real-time profiles.
+    """Write one load under ``root`` (ledger last), then record superseded real-time profiles.
 
     Levels and profiles are written first; the summary and the ledger rows are
     derived from what was stored, so the landed rows are decoded once per table.
+    Superseded profiles are written as ids (``removed_profiles``) rather than by
+    rewriting the profile table; ``current_profiles`` reads the result.
     """
     out = {"levels": publish(batch["levels"], f"{root}/float_levels_added"),
            "profiles": publish(batch["profiles"], f"{root}/float_profiles_added"),
            "rejects": publish(batch["rejects"], f"{root}/rejects")}
     out["summary"] = publish(ops.load_summary(out["profiles"], out["levels"]), f"{root}/loaded")
     out["files"] = publish(ops.ledger_rows(out["profiles"]), f"{root}/float_files_added")
-    added = out["profiles"].select(*ops.PROFILE_FIELDS)
-    whole = existing_profiles.select(*ops.PROFILE_FIELDS).unionByName(added)
-    kept = publish(vops.drop_superseded_realtime(whole), f"{root}/float_profiles")
-    out["kept"] = kept
-    out["removed_profiles"] = publish(vops.removed_ids(whole, kept), f"{root}/removed_profiles")
+    keys = ["id", *vops.CYCLE_KEY, "data_mode"]
+    removed = vops.superseded_ids(existing_profiles.select(*keys), out["profiles"].select(*keys), sweep=True)
+    out["removed_profiles"] = publish(removed, f"{root}/removed_profiles")
     return out
 
 
+def current_profiles(spark: SparkSession, root: str, existing_profiles: DataFrame) -> DataFrame:
+    """The profile table after a load written under ``root``: stored rows plus added, minus removed."""
+    added = spark.read.parquet(f"{root}/float_profiles_added").select(*ops.PROFILE_FIELDS)
+    removed = spark.read.parquet(f"{root}/removed_profiles")
+    return (existing_profiles.select(*ops.PROFILE_FIELDS).unionByName(added)
+            .join(removed.select("id"), "id", "left_anti"))
+
+
 def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Load newly landed files; return one row per loaded (path, profile index)."""
     t = Tables(spark, folder)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seastate.operators import ingest as ingest_ops
 from seastate.operators import weather as weather_ops
-from seastate.operators.versions import CYCLE_KEY, DELAYED, REALTIME
+from seastate.operators.versions import CYCLE_KEY, superseded_ids
 from seastate.session import run_folder
 from seastate.sources import weather_reports
 from seastate.sources.landed import basename
@@ -32,27 +32,6 @@ STREAM_PROFILE_COLUMNS = ["platform", "cycle", "datetime", "data_mode", "latitud
                           "origin_path", "profile_id"]
 
 
-def _keys_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows whose (platform, datetime, cycle) equals a key by plain equality (NULL never matches)."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in CYCLE_KEY]).distinct()
-    cond = [rows[c] == k[f"_k_{c}"] for c in CYCLE_KEY]
-    return rows.join(k, cond, "left_semi")
-
-
-def newly_superseded(existing: DataFrame, added: DataFrame, sweep: bool = False) -> DataFrame:
-    """Ids of real-time rows superseded once ``added`` joins ``existing`` (both id + key + mode).
-
-    With ``sweep`` the existing rows are also checked against each other (the
-    first batch does this once for the table as it was before the stream).
-    """
-    whole = existing.unionByName(added)
-    new_d = added.filter(F.col("data_mode") == DELAYED)
-    all_d = whole.filter(F.col("data_mode") == DELAYED)
-    old_r = _keys_match(existing.filter(F.col("data_mode") == REALTIME), all_d if sweep else new_d)
-    new_r = _keys_match(added.filter(F.col("data_mode") == REALTIME), all_d)
-    return old_r.select("id").unionByName(new_r.select("id")).distinct()
-
-
 def _profiles_view(spark: SparkSession, initial: DataFrame, root: str, before: int | None) -> DataFrame:
     """Profile rows (id, key, mode, position, origin) as stored before batch ``before``, removals applied."""
     base = initial.select("id", *CYCLE_KEY, "data_mode", "latitude", "longitude",
@@ -134,7 +113,7 @@ def stream_ingest(spark: SparkSession, folder: str, root: str | None = None,
             wanted = added.select(_bucket("platform", KEY_BUCKETS).alias("kbucket"))
             existing, sweep = _in_buckets(keys, wanted, "kbucket").select(*key_cols), False
             new_keys = added
-        write_batch(newly_superseded(existing, added, sweep), root, "removed_profiles", batch_id)
+        write_batch(superseded_ids(existing, added, sweep), root, "removed_profiles", batch_id)
         _write_bucketed(new_names.withColumn("nbucket", _bucket("basename", NAME_BUCKETS)), root,
                         "known_names", batch_id, "nbucket")
         _write_bucketed(new_keys.withColumn("kbucket", _bucket("platform", KEY_BUCKETS)), root,

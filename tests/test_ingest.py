@@ -148,3 +148,18 @@ def test_archive_completion_and_sampling(spark, medium):
     picked = [r.archive for r in ops.sample_archives(t.landed_profiles, t.float_files, 2, seed=7).collect()]
     again = [r.archive for r in ops.sample_archives(t.landed_profiles, t.float_files, 2, seed=7).collect()]
     assert picked == again and len(set(picked)) == len(picked) <= 2
+
+
+def test_load_records_superseded_profiles_as_ids(spark, medium):
+    from seastate.operators import versions as vops
+    from seastate.session import run_folder
+
+    t = Tables(spark, medium)
+    root = run_folder(spark, "load_test")
+    batch = ops.load_batch(t.landed_profiles, t.float_files)
+    jobs.publish_load(spark, root, batch, t.float_profiles)
+    current = jobs.current_profiles(spark, root, t.float_profiles)
+    whole = t.float_profiles.select(*ops.PROFILE_FIELDS).unionByName(
+        spark.read.parquet(f"{root}/float_profiles_added").select(*ops.PROFILE_FIELDS))
+    want = vops.drop_superseded_realtime(whole)
+    assert sorted(r.id for r in current.select("id").collect()) == sorted(r.id for r in want.select("id").collect())
