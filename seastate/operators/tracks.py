@@ -110,17 +110,26 @@ def speed_resume_point(tracks: DataFrame) -> DataFrame:
                             F.min("datetime")).alias("resume_at")))
 
 
-def track_slice(tracks: DataFrame, n: int = SLICE_SIZE) -> DataFrame:
+def track_slice(tracks: DataFrame, n: int = SLICE_SIZE, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per ship, the first ``n`` fixes at or after its resume point, in (datetime, id) order.
 
-    ``row_number() <= n`` is planned with a per-partition group limit before the
-    shuffle, so a long track sends at most ``n`` rows per partition onward.
+    The ranking window would otherwise see a ship's whole remaining track, so it
+    is fed only the day buckets that can hold the first ``n`` fixes: per
+    (ship, bucket) counts (a partial aggregate), a running total over the small
+    count table, and a semi-join keeping buckets that start before ``n`` fixes
+    have gone by.  A ship's window then holds at most ``n`` plus one bucket.
     """
     start = speed_resume_point(tracks)
-    w = Window.partitionBy("ship").orderBy("datetime", "id")
-    return (tracks.select("id", "ship", "datetime", "latitude", "longitude")
+    rest = (tracks.select("id", "ship", "datetime", "latitude", "longitude")
             .join(start, "ship", "inner")
             .filter(F.col("datetime") >= F.col("resume_at"))
+            .withColumn("_bucket", F.floor(F.unix_seconds("datetime") / F.lit(bucket_seconds)).cast("bigint")))
+    counts = rest.groupBy("ship", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("ship").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .filter(F.col("_before") < n).select("ship", "_bucket"))
+    w = Window.partitionBy("ship").orderBy("datetime", "id")
+    return (rest.join(needed, ["ship", "_bucket"], "left_semi")
             .withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)
             .select("id", "ship", "rank", "datetime", "latitude", "longitude"))

@@ -56,3 +56,12 @@ def test_one_degree_on_the_equator(spark):
     rows = [(1, 5, dt.datetime(2023, 1, 1), 0.0, 0.0), (2, 5, dt.datetime(2023, 1, 2), 0.0, 1.0)]
     got = {r.id: r.distance_m for r in ops.great_circle_distance(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[1] is None and got[2] == pytest.approx(111195.08, abs=0.01)
+
+
+def test_slice_buckets_do_not_change_the_result(spark, small):
+    tracks = spark.read.parquet(f"{small}/ship_tracks.parquet")
+    a = sorted(tuple(r) for r in ops.track_slice(tracks, n=50).collect())
+    b = sorted(tuple(r) for r in ops.track_slice(tracks, n=50, bucket_seconds=600).collect())
+    c = sorted(tuple(r) for r in ops.track_slice(tracks, n=50, bucket_seconds=10 ** 9).collect())
+    assert a == b == c and len(a) > 0
+    assert all(r[2] <= 50 for r in a)
