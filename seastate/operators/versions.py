@@ -8,7 +8,7 @@ aggregations on the business key, which is close to unique, so no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["platform", "datetime", "cycle", "data_mode"]
@@ -80,16 +80,17 @@ def keep_latest_version(profiles: DataFrame, files: DataFrame) -> DataFrame:
     """Per complete business key, the most recently updated row (NULL times last, then larger id).
 
     Rows with a NULL key part are not versions of anything and all stay.
+    The winner of each key is a ``max`` over (has an update time, update time,
+    id): an aggregate that combines map-side, so even a key repeated on a large
+    share of the table never gathers in one task; the kept rows are then taken
+    by id.
     """
-    cols = profiles.columns
     complete = F.col("platform").isNotNull() & F.col("datetime").isNotNull() \
         & F.col("cycle").isNotNull() & F.col("data_mode").isNotNull()
-    stamped = update_time(profiles, files)
-    w = Window.partitionBy(*KEY).orderBy(F.col("_updated").desc_nulls_last(), F.col("id").desc())
-    latest = (stamped.filter(complete)
-              .withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_rn") == 1)
-              .select(*cols))
+    stamped = update_time(profiles.filter(complete).select("id", "file_id", "date_update", *KEY), files)
+    rank = F.struct(F.col("_updated").isNotNull().alias("has"), F.col("_updated").alias("t"), F.col("id"))
+    winners = stamped.groupBy(*KEY).agg(F.max(rank).alias("_w")).select(F.col("_w.id").alias("id"))
+    latest = profiles.filter(complete).join(winners, "id", "left_semi")
     return latest.unionByName(profiles.filter(~complete))
 
 
