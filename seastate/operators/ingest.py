@@ -101,18 +101,22 @@ def sample_archives(landed: DataFrame, ledger: DataFrame, n: int = 2, seed: int
 def one_row_per_profile(landed: DataFrame) -> DataFrame:
     """One landed row per (path, profile index).
 
-    Repeated identical rows collapse; if a file was landed twice with different
-    contents for the same profile index, the most complete row (fewest NULL
-    fields) is kept, then the first stored (when ``_arrival`` is present).
-    The window is partitioned by (path, profile index), so each group is one
-    profile's few copies.
+    Identical copies collapse first in an aggregate over all fields, which
+    combines map-side however often a file was landed; if different contents
+    remain for one profile index, the most complete (fewest NULL fields) is
+    kept, then the first stored (when ``_arrival`` is present).  The window is
+    partitioned by (path, profile index) and sees only those distinct variants.
     """
     fields = [c for c in landed.columns if c != "_arrival"]
+    if "_arrival" in landed.columns:
+        variants = landed.groupBy(*fields).agg(F.min("_arrival").alias("_arrival"))
+    else:
+        variants = landed.dropDuplicates(fields)
     filled = sum(F.col(c).isNotNull().cast("int") for c in fields)
     order = [F.col("_filled").desc()] + ([F.col("_arrival").asc()] if "_arrival" in landed.columns else [])
     order += [F.col(c).asc_nulls_last() for c in ("file_hash", "archive")]
     w = Window.partitionBy("path", "profile_index").orderBy(*order)
-    return (landed.withColumn("_filled", filled).withColumn("_rank", F.row_number().over(w))
+    return (variants.withColumn("_filled", filled).withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1).drop("_filled", "_rank"))
 
 
