@@ -8,6 +8,8 @@ partial aggregate before the one shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ ISOTHERM_MIN_LEVELS = 10
 ISOTHERM_C = 20.0
 # Near-surface limit for match-up levels, decibar.
 SURFACE_PRESSURE = 10.0
+# Width of the pressure bands that split a profile's ordered scan, decibar.
+PRESSURE_BAND = 50.0
+# Pressures beyond this magnitude share an end band (keeps band numbers finite).
+PRESSURE_BAND_LIMIT = 1.0e12
 
 
 def good_profiles(profiles: DataFrame) -> DataFrame:
@@ -64,7 +70,8 @@ def isotherm_candidates(profiles: DataFrame, levels: DataFrame) -> DataFrame:
     return good_profiles(profiles).join(spanning, "id", "left_semi")
 
 
-def isotherm_depth(profiles: DataFrame, levels: DataFrame, isotherm: float = ISOTHERM_C) -> DataFrame:
+def isotherm_depth(profiles: DataFrame, levels: DataFrame, isotherm: float = ISOTHERM_C,
+                   band: float = PRESSURE_BAND) -> DataFrame:
     """Depth (decibar) of the ``isotherm`` C crossing for each isotherm candidate.
 
     The crossing is the first pair of consecutive usable good levels, in
@@ -79,8 +86,8 @@ def isotherm_depth(profiles: DataFrame, levels: DataFrame, isotherm: float = ISO
                       F.col("temperature").cast("double").alias("t"))
               .filter(F.col("p").isNotNull() & ~F.isnan("p") & F.col("t").isNotNull()
                       & ~F.isnan("t") & (F.col("t") < MEASURE_FILL)))
-    w = Window.partitionBy("profile_id").orderBy("p", "id")
-    pairs = (usable.withColumn("p2", F.lead("p").over(w)).withColumn("t2", F.lead("t").over(w))
+    nxt = _with_next_level(usable, band)
+    pairs = (nxt.withColumn("p2", F.col("_next.p")).withColumn("t2", F.col("_next.t"))
              .filter((F.col("t") >= isotherm) & (F.col("t2") < isotherm))
              .withColumn("z20", F.col("p") + (F.col("t") - isotherm) * (F.col("p2") - F.col("p"))
                          / (F.col("t") - F.col("t2")))
@@ -91,6 +98,30 @@ def isotherm_depth(profiles: DataFrame, levels: DataFrame, isotherm: float = ISO
             .join(pairs, "id", "left"))
 
 
+def _with_next_level(levels: DataFrame, band: float = PRESSURE_BAND) -> DataFrame:
+    """Adds struct ``_next`` (p, id, t): the next level of the profile in (p, id) order.
+
+    A window per profile would hold a whole profile in one task; instead the
+    window runs inside (profile, pressure band) groups, and the last level of a
+    band takes the first level of the next non-empty band from a small
+    per-band table.
+    """
+    p = F.col("p")
+    edge = math.floor(PRESSURE_BAND_LIMIT / band) + 1
+    bk = (F.when(F.abs(p) < PRESSURE_BAND_LIMIT, F.floor(p / F.lit(band)))
+          .when(p > 0, F.lit(edge)).otherwise(F.lit(-edge - 1)).cast("bigint"))
+    keys = ["profile_id", "_bk"]
+    b = levels.withColumn("_bk", bk)
+    row = F.struct("p", "id", "t")
+    firsts = b.groupBy(*keys).agg(F.min(row).alias("_first"))
+    carry = firsts.select(*keys, F.lead("_first").over(
+        Window.partitionBy("profile_id").orderBy("_bk")).alias("_carry"))
+    inner = Window.partitionBy(*keys).orderBy("p", "id")
+    return (b.join(carry, keys, "left")
+            .withColumn("_next", F.coalesce(F.lead(row).over(inner), F.col("_carry")))
+            .drop("_bk", "_carry"))
+
+
 def recent_profiles(profiles: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Profiles after one calendar month before ``as_of``, with epoch time, ordered by id."""
     return (profiles.filter(F.col("datetime") > month_before(as_of))

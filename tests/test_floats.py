@@ -73,3 +73,13 @@ def test_isotherm_depth_hand_case(spark):
     row = ops.isotherm_depth(profiles, levels).collect()[0]
     # 20.0 at 70 dbar then 18 at 80 dbar: the crossing pair is (70, 80), z = 70 + 0 * ... = 70.
     assert row.z20 == pytest.approx(70.0)
+
+
+def test_isotherm_depth_bands_do_not_change_the_result(spark, medium):
+    from seastate.sources.tables import Tables
+
+    t = Tables(spark, medium)
+    a = sorted(tuple(r) for r in ops.isotherm_depth(t.float_profiles, t.float_levels).collect())
+    b = sorted(tuple(r) for r in ops.isotherm_depth(t.float_profiles, t.float_levels, band=3.0).collect())
+    c = sorted(tuple(r) for r in ops.isotherm_depth(t.float_profiles, t.float_levels, band=1e6).collect())
+    assert a == b == c and len(a) > 0
