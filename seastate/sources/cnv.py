@@ -4,7 +4,7 @@ A file is one cast: header lines starting with ``*`` or ``#`` up to ``*END*``,
 then one whitespace-separated row of values per scan.  ``# name i = short: long``
 lines say which column holds which quantity, ``# bad_flag = v`` gives the
 missing-value marker, and header lines carry the file name, cruise, station,
-NMEA position and time.  Each file is read whole (``wholetext``) into one row,
+NMEA position and time (the NMEA time, else ``System UTC``, else ``start_time``).  Each file is read whole (``wholetext``) into one row,
 and every field - including the scan series, built with ``transform`` over the
 file's lines - is a column expression on that row, so a cast never leaves the
 task that read it and no Python runs per row.
@@ -81,7 +81,9 @@ def parse_cnv(files: DataFrame, defaults: dict | None = None) -> DataFrame:
         lit = F.lit(defaults[key])
         return F.coalesce(col, lit.cast(cast) if cast else lit)
 
-    when = F.try_to_timestamp(_header_value(head, r"NMEA UTC \(Time\)"), F.lit(NMEA_TIME_FORMAT))
+    start_time = F.regexp_extract(head, r"(?m)^#\s*start_time\s*=\s*([A-Za-z]{3} \d{2} \d{4} \d{2}:\d{2}:\d{2})", 1)
+    when = F.coalesce(*[F.try_to_timestamp(t, F.lit(NMEA_TIME_FORMAT)) for t in (
+        _header_value(head, r"NMEA UTC \(Time\)"), _header_value(head, "System UTC"), F.nullif(start_time, F.lit("")))])
     out = files.select(
         F.md5(text).alias("file_hash"),
         F.coalesce(_header_value(head, "FileName"), F.substring_index("path", "/", -1)).alias("filename"),
