@@ -115,11 +115,18 @@ def current_profiles(spark: SparkSession, root: str, existing_profiles: DataFram
             .join(removed.select("id"), "id", "left_anti"))
 
 
-def load_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Load newly landed files; return one row per loaded (path, profile index)."""
+def load_profiles(spark: SparkSession, folder: str, ledger: DataFrame | None = None,
+                  root: str | None = None) -> DataFrame:
+    """Load newly landed files; return one row per loaded (path, profile index).
+
+    ``ledger`` defaults to the folder's ``float_files``; pass the ledger with the
+    rows earlier loads added (``<root>/float_files_added``) so a rerun loads nothing
+    twice.  Outputs go under ``root`` (a fresh run folder by default).
+    """
     t = Tables(spark, folder)
-    root = run_folder(spark, "load_profiles")
-    landed, ledger = with_arrival(t.landed_profiles), t.float_files
+    root = root or run_folder(spark, "load_profiles")
+    landed = with_arrival(t.landed_profiles)
+    ledger = ledger if ledger is not None else t.float_files
     plan = publish(ops.files_to_load(ops.one_row_per_profile(landed), ledger), f"{root}/load_plan")
     batch = ops.load_batch(landed, ledger, plan=plan)
     return publish_load(spark, root, batch, t.float_profiles)["summary"]

@@ -163,3 +163,14 @@ def test_load_records_superseded_profiles_as_ids(spark, medium):
         spark.read.parquet(f"{root}/float_profiles_added").select(*ops.PROFILE_FIELDS))
     want = vops.drop_superseded_realtime(whole)
     assert sorted(r.id for r in current.select("id").collect()) == sorted(r.id for r in want.select("id").collect())
+
+
+def test_second_scheduled_load_adds_nothing(spark, small):
+    from seastate.session import run_folder
+
+    t = Tables(spark, small)
+    root = run_folder(spark, "load_twice")
+    first = jobs.load_profiles(spark, small, root=root)
+    ledger = t.float_files.unionByName(spark.read.parquet(f"{root}/float_files_added"))
+    second = jobs.load_profiles(spark, small, ledger=ledger)
+    assert first.count() > 0 and second.count() == 0
