@@ -143,8 +143,9 @@ def stream_weather_ingest(spark: SparkSession, folder: str, root: str | None = N
 def stored_stations(spark: SparkSession, root: str) -> DataFrame:
     """Station table of a weather stream: per code, the row of the latest fetch."""
     rows = spark.read.parquet(f"{root}/stations").drop("batch_id")
-    fields = [c for c in rows.columns if c != "code"]
-    return (rows.groupBy("code").agg(F.max(F.struct("updated", *fields)).alias("s"))
+    order = [c for c in ("fetched_at", "_arrival") if c in rows.columns]
+    fields = [c for c in weather_ops.STATION_COLUMNS if c != "code"]
+    return (rows.groupBy("code").agg(F.max(F.struct(*order, *fields)).alias("s"))
             .select("code", *[F.col(f"s.{c}").alias(c) for c in fields]))
 
 

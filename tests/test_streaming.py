@@ -146,3 +146,15 @@ def test_stream_weather_equals_batch(spark, medium):
     from seastate.sources.weather_reports import with_arrival
     want = weather_ops.load_weather(with_arrival(spark.read.parquet(*paths)))
     assert _rows(got) == _rows(want)
+
+
+def test_stream_station_table_equals_batch_upsert(spark, medium):
+    from seastate.sources.weather_reports import with_arrival
+
+    paths = _split(medium, "weather_reports", 3, order="fetched_at")
+    folder = os.path.dirname(paths[0])
+    root = tempfile.mkdtemp(prefix="seastate-stream-out-")
+    sing.stream_weather_ingest(spark, folder, root=root, max_files=1)
+    got = sing.stored_stations(spark, root).select(*weather_ops.STATION_COLUMNS)
+    want = weather_ops.upsert_stations(with_arrival(spark.read.parquet(*paths)))
+    assert _rows(got) == _rows(want)
