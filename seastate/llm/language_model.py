@@ -5,9 +5,10 @@ model spells each token bit by bit, with a closing byte.  Four predictors look t
 up in hashed tables of bit counts, by different contexts: the previous byte, two bytes,
 four bytes, and the whole token so far.  Their log-odds are added with weights that depend
 on how often the longest context was seen (the gate), and a last table corrects the result
-by what really followed such predictions.  The weights are learned online, one Newton step
-per batch of tokens, with each token's own occurrence taken out of the counts first; tasks
-learn side by side and their weights are averaged by how much each has seen.
+by what really followed such predictions.  The bit counts cover all training tokens.  The
+weights, a hundred numbers, are learned online from ``LEARN_TOKENS`` distinct ones: one Newton
+step per batch of tokens, with each token's own occurrence taken out of the counts first;
+tasks learn side by side and their weights are averaged by how much each has seen.
 
 No context reaches beyond a token, so equal tokens cost the same: tokens are counted over the
 whole corpus first, each distinct one is learned and scored once, and documents add up the
@@ -17,8 +18,6 @@ others are joined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,18 +34,39 @@ PRIOR = 0.03  # added to both counts of a context
 GATES = 24
 STEPS = 32  # of the correction table
 SLICE_BYTES = 1 << 23
-_BATCH = 1 << 15  # tokens scored at once
-_STEP = 1 << 11  # tokens a learning step
+_BATCH = 1 << 13  # tokens handled at once, few enough for the processor's cache
 _CLOSE = 32
+_FINE = 4096  # steps of the log-odds when scoring
+LEARN_TOKENS = 200_000  # distinct tokens, by hash, that teach the mixing weights; the bit counts cover all
 
 
-@dataclass
 class BitMixer:
-    """Bit counts per context table, mixing weights per gate, and the correction table."""
-
-    counts: list[np.ndarray]
-    weights: np.ndarray
-    correction: np.ndarray
+    """The learned model, ready to look bits up: log-odds of every context, and the final log10 probabilities."""
+
+    def __init__(self, counts: list[np.ndarray], weights: np.ndarray, correction: np.ndarray):
+        self.odds = [np.log((one + np.float32(PRIOR)) / (zero + np.float32(PRIOR))) for zero, one in counts]
+        self.gate = _gate(*counts[-1]).astype(np.uint8)
+        self.weights = [np.ascontiguousarray(w) for w in weights.T.astype(np.float32)]
+        x = (np.arange(_FINE) + 0.5) * (32 / _FINE) - 16
+        p = np.tile(1 / (1 + np.exp(-x)), (GATES, 1))
+        hits, seen = correction[:, :, _step_of(x)]
+        p = np.clip((p + (hits + 50 * p) / (seen + 50)) / 2, 1e-9, 1 - 1e-9)
+        self.log10 = np.stack((np.log10(1 - p), np.log10(p))).reshape(-1)
+
+    def bits(self, slots: list[np.ndarray], ones: np.ndarray) -> np.ndarray:
+        """The log10 probability of each bit."""
+        gate = self.gate[slots[-1]]
+        x = self.weights[0][gate] * self.odds[0][slots[0]]
+        for weight, odds, slot in zip(self.weights[1:], self.odds[1:], slots[1:]):
+            x += weight[gate] * odds[slot]
+        fine = np.clip((x + np.float32(16)) * np.float32(_FINE / 32), 0, _FINE - 1).astype(np.int32)
+        return self.log10[fine + gate * np.int32(_FINE) + ones * np.int32(GATES * _FINE)]
+
+
+def _gate(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Which weights to use: by how often a context was seen, and whether always with the same bit."""
+    often = np.minimum(np.log2(zero + one + 1).astype(np.int64), GATES // 2 - 1)
+    return often * 2 + (np.minimum(zero, one) == 0)
 
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
@@ -79,9 +99,9 @@ def _slots(contexts: list[np.ndarray], flat: np.ndarray, bit: int) -> tuple[list
     return slots, (flat >> (7 - bit)) & 1
 
 
-def _token_slices(batches, rows: int = _BATCH):
+def _token_slices(batches):
     """Token tables as ``(batch, bytes, starts, ends)``."""
-    for batch, data, offsets in text_slices(batches, "token", rows=rows):
+    for batch, data, offsets in text_slices(batches, "token", rows=_BATCH):
         yield batch, data, offsets[:-1], offsets[1:]
 
 
@@ -96,10 +116,11 @@ def _fit_counts(tokens: DataFrame) -> list[np.ndarray]:
             seen += batch.num_rows
             n = batch.column("n").to_numpy().astype(float)
             flat, token, contexts = _spelled(data, starts, ends)
+            own = n[token]
             for bit in range(8):
                 slots, ones = _slots(contexts, flat, bit)
                 for table, slot in zip(sums, slots):
-                    np.add.at(table, (ones, slot), n[token])
+                    np.add.at(table.reshape(-1), slot + ones * np.int64(table.shape[1]), own)
         if seen:
             for number, table in enumerate(sums):
                 for at in range(0, table.shape[1], part):
@@ -121,16 +142,13 @@ def _fit_counts(tokens: DataFrame) -> list[np.ndarray]:
     return out
 
 
-def _evidence(counts: list[np.ndarray], slots: list[np.ndarray], ones: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of a one by each predictor, and the gate.  ``ones``: bits whose own occurrence is taken out."""
+def _evidence(counts: list[np.ndarray], slots: list[np.ndarray], ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of a one by each predictor, and the gate, with the bits' own occurrences taken out."""
     odds = np.empty((len(slots), len(slots[0])))
     for k, (table, slot) in enumerate(zip(counts, slots)):
-        zero, one = table[0][slot], table[1][slot]
-        if ones is not None:
-            zero, one = np.maximum(zero - (1 - ones), 0), np.maximum(one - ones, 0)
+        zero, one = np.maximum(table[0][slot] - (1 - ones), 0), np.maximum(table[1][slot] - ones, 0)
         odds[k] = np.log((one + PRIOR) / (zero + PRIOR))
-    often = np.minimum(np.log2(zero + one + 1).astype(np.int64), GATES // 2 - 1)
-    return odds, often * 2 + (np.minimum(zero, one) == 0)
+    return odds, _gate(zero, one)
 
 
 def _mixed(weights: np.ndarray, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -149,7 +167,7 @@ def _fit_weights(tokens: DataFrame, counts) -> tuple[np.ndarray, np.ndarray]:
     def learn(batches):
         weights, seen = first.copy(), np.tile(np.eye(k) * 1e-3, (GATES, 1, 1))
         actual = np.zeros((2, GATES, STEPS))
-        for batch, data, starts, ends in _token_slices(batches, _STEP):
+        for batch, data, starts, ends in _token_slices(batches):
             n = batch.column("n").to_numpy().astype(float)
             flat, token, contexts = _spelled(data, starts, ends)
             slope = np.zeros((GATES, k))
@@ -188,12 +206,7 @@ def token_log10(model: BitMixer, data: np.ndarray, starts: np.ndarray, ends: np.
     total = np.zeros(len(flat))
     for bit in range(8):
         slots, ones = _slots(contexts, flat, bit)
-        odds, gate = _evidence(model.counts, slots)
-        x = _mixed(model.weights, odds, gate)
-        p = 1 / (1 + np.exp(-x))
-        hits, seen = model.correction[:, gate, _step_of(x)]
-        p = (p + (hits + 50 * p) / (seen + 50)) / 2
-        total += np.log10(np.clip(np.where(ones, p, 1 - p), 1e-12, 1))
+        total += model.bits(slots, ones)
     return np.bincount(token, total, len(starts))
 
 
@@ -236,9 +249,9 @@ def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROAD
     tokens = publish_new(spark, "token_counts", count_tokens(docs))
     total, kinds = tokens.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     known = tokens.filter("n > 0")
-    tables = _fit_counts(known)
-    shared = spark.sparkContext.broadcast(tables)
-    weights, correction = _fit_weights(known, shared)
+    shared = spark.sparkContext.broadcast(_fit_counts(known))
+    share = max(1, kinds // LEARN_TOKENS)
+    weights, correction = _fit_weights(known.filter(F.pmod(F.xxhash64("token"), F.lit(share)) == 0), shared)
 
     def score(batches):
         model = BitMixer(shared.value, weights, correction)

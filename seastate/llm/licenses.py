@@ -50,10 +50,16 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
-def words(text: Column) -> Column:
-    """Lower-cased words of a text; NULL counts as empty."""
-    spaced = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _BETWEEN, " ")
-    return F.array_remove(F.split(spaced, " "), "")
+def spaced_words(text: Column) -> Column:
+    """The lower-cased words of a text with one space before and after each; NULL counts as empty."""
+    between = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _BETWEEN, " ")
+    return F.concat(F.lit(" "), F.ltrim(F.rtrim(between)), F.lit(" "))
+
+
+def _with_words(docs: DataFrame) -> DataFrame:
+    """``doc_id, spaced``; the array in between makes Spark compute the words once, however often they are used."""
+    once = F.array(F.struct("doc_id", spaced_words(F.col("text")).alias("spaced")))
+    return docs.select(F.inline(once))
 
 
 def _count_spaces(text: Column) -> Column:
@@ -127,11 +133,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """
     spark = docs.sparkSession
     vocabulary = sorted({w for text in notices.values() for w in text.split()})
-    split = docs.select("doc_id", words(F.col("text")).alias("words"))
-    rare = F.array(*map(F.lit, vocabulary))
-    told = split.select("doc_id", F.size("words").cast("long").alias("n_words"),
-                        F.array_intersect("words", rare).alias("present"),
-                        F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("spaced"))
+    told = _with_words(docs).withColumns({
+        "n_words": F.when(F.col("spaced") == "  ", 0).otherwise(_count_spaces(F.col("spaced")) - 1).cast("long"),
+        "present": F.array_intersect(F.split("spaced", " "), F.array(*map(F.lit, vocabulary)))})
     told = phrase_places(told, phrases).drop("spaced")
     told = publish_new(spark, "license_phrases", told)
 
@@ -142,7 +146,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     for _, ordered, needed in templates:
         enough |= F.size(F.array_intersect("present", F.array(*map(F.lit, ordered)))) >= needed
     texts = docs.select("doc_id", "text").join(likely.filter(enough).select("doc_id"), "doc_id", "left_semi")
-    matches = notice_matches(texts.select("doc_id", words(F.col("text")).alias("words")), templates)
+    told_words = _with_words(texts).select("doc_id", F.split(F.trim("spaced"), " ").alias("words"))
+    matches = notice_matches(told_words, templates)
     matches = matches.groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
 
     both = F.array_sort(F.array_union("base_labels", F.coalesce("more", F.array().cast("array<string>"))))

@@ -137,24 +137,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     banded = banded.join(shared, "key")
     degree = banded.groupBy("doc_id").agg(F.sum("members").alias("degree"))
     facts = firsts.drop("bands", "set_a", "set_b").join(degree, "doc_id")
+    facts = publish_new(spark, "candidate_facts", facts)
     members = publish_new(spark, "band_members", banded.select("key", "doc_id").join(facts, "doc_id"))
-    candidates = members.select("doc_id").distinct()
+    candidates = facts.select("doc_id")
     sets = publish_new(spark, "shingle_sets", _sets(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")))
 
-    one = F.struct("doc_id", "n_shingles", "s0", "s1", "s2", "s3")
-    hubs = members.groupBy("key").agg(F.min(one).alias("low"), F.max(F.struct("degree", one.alias("one"))).alias("top"))
-    hubs = hubs.select("key", F.explode(F.array("low", "top.one")).alias("hub")).select("key", "hub.*")
+    hubs = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max_by("doc_id", "degree").alias("top"))
+    hubs = hubs.select("key", F.explode(F.array_distinct(F.array("low", "top"))).alias("doc_id")).join(facts, "doc_id")
     pairs = (members.alias("x").join(hubs.alias("y"), F.col("x.key") == F.col("y.key"))
              .filter((F.col("x.doc_id") != F.col("y.doc_id")) & _alike(similarity))
              .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
+    pairs = publish_new(spark, "near_pairs", pairs)
     links = publish_new(spark, "near_links", _confirmed(pairs, sets, similarity))
     grouped = connected_components(links)
 
     labelled = members.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    heads = labelled.groupBy("key").agg(F.min(F.struct("doc_id", "component")).alias("head"),
+    heads = labelled.groupBy("key").agg(F.min_by("component", "doc_id").alias("head"),
                                         F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = labelled.join(heads.filter("low <> high").select("key", F.col("head.component").alias("head")), "key")
+    open_members = labelled.join(heads.filter("low <> high").select("key", "head"), "key")
     open_members = publish_new(spark, "open_members", open_members)
     apart = open_members.filter("component <> head")
     more = (apart.alias("x").join(open_members.alias("y"), F.col("x.key") == F.col("y.key"))

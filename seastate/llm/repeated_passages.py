@@ -221,16 +221,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     """
     spark = docs.sparkSession
     blocks = publish_new(spark, "text_blocks", text_blocks(docs, length))
-    place = F.struct("doc_id", "low", "high")
-    kinds = blocks.groupBy("gram", "block").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at"))
+    kinds = blocks.groupBy("gram", "block").agg(  # equal blocks have equally many windows
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"), F.min_by("low", "doc_id").alias("low"),
+        F.min(F.col("high") - F.col("low")).alias("more"))
     sizes = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("all")).filter("all > 1").drop("all")
     kinds = publish_new(spark, "block_kinds", kinds.join(sizes, "gram"))
 
     whole = blocks.join(kinds.filter("copies > 1").select("gram", "block"), ["gram", "block"], "left_semi").select("doc_id", "low", "high")
 
     # the bytes of one copy of each block that has company, fetched from its text
-    mixed = kinds.filter("kinds > 1").select("at.*", "gram", "copies", "kinds")
-    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "low", "high", "copies", "kinds")).alias("wanted"))
+    mixed = kinds.filter("kinds > 1").withColumn("high", F.col("low") + F.col("more"))
+    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "low", "high", "kinds")).alias("wanted"))
 
     def fetch(batches):
         for batch, data, offsets in text_slices(batches):
@@ -247,11 +248,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
                 texts = pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(flat)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column("gram")[part]), batch.column("doc_id").take(pa.array(own[part])), pa.array(low[part]), pa.array(anchor),
-                     pa.array(column("copies")[part]), pa.array(column("kinds")[part]), texts],
-                    ["gram", "doc_id", "low", "anchor", "copies", "kinds", "bytes"])
+                     pa.array(column("kinds")[part]), texts],
+                    ["gram", "doc_id", "low", "anchor", "kinds", "bytes"])
 
     fetched = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        fetch, "gram long, doc_id long, low long, anchor long, copies long, kinds long, bytes binary")
+        fetch, "gram long, doc_id long, low long, anchor long, kinds long, bytes binary")
     fetched = publish_new(spark, "block_bytes", fetched)
 
     usual = fetched.filter(F.col("kinds") <= group).repartition("gram").sortWithinPartitions("gram")

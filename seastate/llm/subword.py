@@ -31,7 +31,7 @@ from seastate.plans.io import publish_new
 
 CHUNK = 1 << 17
 ATOM_BYTES = 40  # longer atoms are solved one by one
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 23
 _NEVER = -1e300
 
 
@@ -46,21 +46,18 @@ class Vocabulary:
 
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=1)
-        data = np.frombuffer(b"".join(self.scores), np.uint8)
-        ends = np.cumsum([len(p) for p in self.scores])
-        keys = word_hashes(data, ends - [len(p) for p in self.scores], ends)
-        self.index = HashIndex(keys)
-        self.piece_scores = np.array([s for s, _ in self.scores.values()] + [_NEVER])
-        self.piece_ids = np.array([i for _, i in self.scores.values()] + [0], np.int32)
+        starts = {p[:n]: (_NEVER, 0) for p in self.scores for n in range(1, len(p))}  # a string that starts no piece ends a search
+        known = starts | self.scores
+        ends = np.cumsum([len(p) for p in known])
+        keys = word_hashes(np.frombuffer(b"".join(known), np.uint8), ends - [len(p) for p in known], ends)
+        self.index = HashIndex(keys, 20)
+        self.single = np.array([bytes([b]) in self.scores for b in range(256)])
+        self.known_scores = np.array([s for s, _ in known.values()])
+        self.known_ids = np.array([i for _, i in known.values()], np.int32)
         self.lengths = np.array([len(t) for t in self.texts])
         self.bytes = np.frombuffer(b"".join(self.texts), np.uint8)
         self.begins = np.cumsum(self.lengths) - self.lengths
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Score and id of each hashed piece; a score of about -1e300 where there is none."""
-        place = self.index.find(keys)
-        return self.piece_scores[place], self.piece_ids[place]
-
 
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read the pieces of a SentencePiece model with byte fallback.
@@ -150,17 +147,23 @@ def _solve_atoms(v: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.n
             if not len(live):
                 continue
             spot = at[live] + i
-            step = np.minimum(width[data[spot]], size[live] - i)
-            _improve(best, back, made, live, i, step, best[i, live] + v.unknown, np.full(len(live), -1, np.int32))
+            bare = np.flatnonzero(~v.single[data[spot]])  # the others have a piece of their own, which is always better
+            column = live[bare]
+            step = np.minimum(width[data[spot[bare]]], size[column] - i)
+            _improve(best, back, made, column, i, step, best[i, column] + v.unknown, np.full(len(column), -1, np.int32))
             for n in range(1, min(v.longest, high - i) + 1):
-                fit = size[live] >= i + n
-                if not fit.any():
-                    break
-                some, from_ = live[fit], spot[fit]
-                key = mix((h[from_ + n] - h[from_]) * down[from_] + np.uint64(n))
-                score, ids = v.find(key)
+                key = mix((h[spot + n] - h[spot]) * down[spot] + np.uint64(n))
+                place = v.index.find(key)
+                on = np.flatnonzero(place >= 0)
+                live, spot, place = live[on], spot[on], place[on]
+                score = v.known_scores[place]
                 hit = score > _NEVER / 2
-                _improve(best, back, made, some[hit], i, n, best[i, some[hit]] + score[hit], ids[hit])
+                column = live[hit]
+                _improve(best, back, made, column, i, n, best[i, column] + score[hit], v.known_ids[place[hit]])
+                on = np.flatnonzero(size[live] > i + n)
+                live, spot = live[on], spot[on]
+                if not len(live):
+                    break
         # read the choices from the end, one piece of every atom at a time
         where, place, atoms, order, found = size.copy(), np.arange(len(own)), [], [], []
         turn = 0
