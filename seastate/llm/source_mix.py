@@ -25,6 +25,7 @@ SHARE = 1.5
 MOST_REPEATS = 2
 SHARDS = 256
 SEED = 17
+SLOTS_PER_TASK = 1 << 18
 _BUCKETS = 256
 
 
@@ -154,7 +155,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, block_wo
                          pa.array(slot), pa.array((slot // size).astype(np.int32)), pa.array(block)],
                         ["shard", "source_no", "slot", "round", "block"])
 
-    slots = plan.repartition("shard", "source_no").mapInArrow(
+    tasks = min(len(names) * shards, 1 + int(totals.sum()) // SLOTS_PER_TASK)
+    slots = plan.repartition(tasks, "shard", "source_no").mapInArrow(
         fill, "shard int, source_no int, slot long, round int, block long")
     spans = (_document_starts(sizes.filter("size > 0"))
              .join(F.broadcast(facts.select("s", "source_no")), F.col("source").eqNullSafe(F.col("s")))
@@ -165,7 +167,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, block_wo
     high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     spans = spans.select("source_no", "block", "doc_id", (low - F.col("start")).alias("first_word"),
                          (high - low).alias("n_words"))
-    pieces = slots.join(spans, ["source_no", "block"]).select(
+    # Spark sizes the slots by the small plan they are made from and would broadcast them
+    pieces = slots.hint("merge").join(spans, ["source_no", "block"]).select(
         "shard", "slot", "round", "doc_id", "first_word", "n_words")
     return full.select("doc_id", "source", "size", "source_size", "target"), pieces
 
