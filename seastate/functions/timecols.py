@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = _dt.datetime(2024, 2, 1, 0, 0, 0)
 # Fill value of the fractional-day time in float files.
 JULD_FILL = 999999.0
-# Largest day count turned into a time.
-MAX_DAYS = 1e8
+# Seconds from 1970 that a timestamp can hold, either way.
+MAX_SECONDS = (2**63 - 1) // 10**6
 # Fill value of positions and level measures in float files.
 MEASURE_FILL = 99999.0
 
@@ -27,6 +27,8 @@ def as_timestamp(value) -> Column:
         value = _dt.datetime.fromisoformat(value)
     if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
         value = _dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc)
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
 
 
@@ -52,27 +54,16 @@ def plus_days(ref, days, whole_days: bool = False) -> Column:
     drops the fraction first, matching tables decoded at whole-day resolution.
     """
     d = _col(days)
-    # Day counts beyond +-MAX_DAYS (about 270,000 years) cannot be a time; they give NULL
-    # instead of overflowing the timestamp arithmetic.
-    ok = d.isNotNull() & ~F.isnan(d) & (d != F.lit(JULD_FILL)) & (F.abs(d) < F.lit(MAX_DAYS))
+    given = d.isNotNull() & ~F.isnan(d) & (d != F.lit(JULD_FILL))
     if whole_days:
         d = F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)).cast("double")
-    secs = F.round(F.when(ok, d) * F.lit(86400.0), 0).cast("bigint")
-    return F.when(ok, F.timestamp_seconds(F.unix_seconds(_col(ref)) + secs))
+    secs = F.round(F.when(given, d) * F.lit(86400.0), 0)
+    start = F.unix_seconds(_col(ref))
+    # A time that no timestamp can hold gives NULL instead of an overflow.
+    fits = F.abs(start + secs) < F.lit(float(MAX_SECONDS))
+    return F.when(fits, F.timestamp_seconds(start + F.when(fits, secs).cast("bigint")))
 
 
 def whole_hours_half_up(seconds) -> Column:
     """Signed seconds to whole hours, halves toward +infinity (-5400 s gives -1, 5400 s gives 2)."""
     return F.floor((_col(seconds) + F.lit(1800)) / F.lit(3600)).cast("int")
-
-
-def round_half_away(x, digits: int = 0) -> Column:
-    """Round the binary value of a double to ``digits`` decimals, halves away from zero.
-
-    Spark's ``round`` rounds the shortest decimal text of a double, so 5.015
-    (stored as 5.01499999...) would give 5.02; scaling and rounding the stored
-    value gives 5.01, as C, Python and most databases do.
-    """
-    m = F.lit(10.0 ** digits)
-    v = _col(x)
-    return F.signum(v) * F.floor(F.abs(v) * m + F.lit(0.5)) / m

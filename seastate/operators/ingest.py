@@ -171,17 +171,17 @@ def load_batch(landed: DataFrame, ledger: DataFrame, loaded_at: Column | None =
                plan: DataFrame | None = None) -> dict[str, DataFrame]:
     """The rows one load adds: ledger, profiles, levels, rejects, and a per-profile summary.
 
-    Each (path, profile index) counts once (``one_row_per_profile``).  ``plan`` may pass in an
+    Failures are judged on all landed rows, and rows of recorded or failing files are dropped
+    before copies are reduced to one per (path, profile index).  ``plan`` may pass in an
     already stored ``files_to_load`` result so it is not recomputed for every
     output.  Nothing here is written; ``seastate.plans.ingest`` publishes the
     frames in a safe order.
     """
     loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
-    rows = one_row_per_profile(landed)
-    plan = plan if plan is not None else files_to_load(rows, ledger)
+    plan = plan if plan is not None else files_to_load(landed, ledger)
     good = plan.filter(F.col("reason").isNull()).select("path", "basename")
     rejects = plan.filter(F.col("reason").isNotNull()).select("path", "reason")
-    take = rows.join(good, "path", "inner")
+    take = one_row_per_profile(landed.join(good, "path", "inner"))
     profiles = decoded_profiles(take)
     file_id = hash_key("file", F.col("basename"))
     profile_id = hash_key("profile", F.col("path"), F.col("profile_index"))

@@ -83,14 +83,11 @@ def _violations(table: str, rule: str, column: str, key: F.Column, rows: DataFra
 
 
 def primary_key_violations(df: DataFrame, table: str, col: str) -> DataFrame:
-    """NULL keys, and keys held by more than one row."""
-    nulls = _violations(table, "primary_key", col, F.lit(None).cast("string"),
-                        df.filter(F.col(col).isNull()))
-    dups = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"),
-                    F.lit(col).alias("column_name"), F.col(col).cast("string").alias("key_value"), "n"))
-    return nulls.unionByName(dups)
+    """NULL keys, and keys held by more than one row, from one count per key."""
+    return (df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+            .filter((F.col("n") > 1) | F.col(col).isNull())
+            .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(col).alias("column_name"),
+                    F.coalesce(F.col(col).cast("string"), F.lit("")).alias("key_value"), "n"))
 
 
 def not_null_violations(df: DataFrame, table: str, col: str) -> DataFrame:
@@ -156,13 +153,14 @@ def get_or_create_keys(dimension: DataFrame, incoming: DataFrame, attrs: list[st
     """Find each incoming attribute combination's id, adding dimension rows where none matches.
 
     NULL attributes match NULL (null-safe equality).  Returns the new dimension
-    contents and the incoming rows with ``id_col`` attached.
+    contents and the incoming rows with ``id_col`` attached.  If the dimension holds a
+    combination more than once, its smallest id is used.
     """
     wanted = incoming.select(*attrs).distinct()
     cond = reduce(lambda a, b: a & b, [wanted[c].eqNullSafe(dimension[c]) for c in attrs])
     missing = wanted.join(dimension, cond, "left_anti").withColumn(id_col, new_key(attrs))
     new_dim = dimension.unionByName(missing, allowMissingColumns=True)
-    lookup = new_dim.select(id_col, *[F.col(c).alias(f"_k_{c}") for c in attrs])
+    lookup = new_dim.groupBy(*[F.col(c).alias(f"_k_{c}") for c in attrs]).agg(F.min(id_col).alias(id_col))
     cond2 = reduce(lambda a, b: a & b, [incoming[c].eqNullSafe(lookup[f"_k_{c}"]) for c in attrs])
     keyed = incoming.join(lookup, cond2, "left").drop(*[f"_k_{c}" for c in attrs])
     return new_dim, keyed

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seastate.functions.geo import haversine_m
-from seastate.functions.timecols import round_half_away
 
 # Width of the time buckets of the two-level scan, seconds.
 BUCKET_SECONDS = 86400
@@ -84,14 +83,20 @@ def speed_between(distance: Column, seconds: Column) -> Column:
     """
     raw = (F.when(distance.isNull() | seconds.isNull(), F.lit(None))
            .when(distance == 0, F.lit(0.0)).when(seconds != 0, distance / seconds))
-    return round_half_away(round_half_away(raw, 3), 2)
+    return F.round(F.round(raw, 3), 2)
 
 
 def track_speed(tracks: DataFrame, **kw) -> DataFrame:
     """Per fix, speed from the previous fix of its ship; the stored speed is ignored."""
-    df = with_previous_fix(tracks.select("id", "ship", "datetime", "latitude", "longitude"), **kw)
+    return with_speed(tracks.select("id", "ship", "datetime", "latitude", "longitude"), **kw).select(
+        "id", "ship", "datetime", "speed")
+
+
+def with_speed(tracks: DataFrame, **kw) -> DataFrame:
+    """The track table with ``speed`` derived anew; all its columns go through the one ordered scan."""
+    df = with_previous_fix(tracks, **kw)
     seconds = (F.unix_micros("datetime") - F.unix_micros(F.col("prev.datetime"))) / F.lit(1e6)
-    return df.select("id", "ship", "datetime", speed_between(step_distance(df), seconds).alias("speed"))
+    return df.withColumn("speed", speed_between(step_distance(df), seconds)).drop("prev")
 
 
 def backfill_datetime(tracks: DataFrame, date_col: str = "date", time_col: str = "time",
@@ -155,7 +160,8 @@ TRACK_SPEED_SQL = _PREV_SQL + f"""
 , d AS (SELECT id, ship, datetime, {_HAV_SQL} AS dist,
                epoch(datetime) - epoch(ptime) AS secs FROM o)
 SELECT id, ship, datetime,
-       round(round(CASE WHEN dist IS NULL OR secs IS NULL THEN NULL WHEN dist = 0 THEN 0.0 WHEN secs <> 0 THEN dist / secs END, 3), 2) AS speed
+       CAST(round(CAST(round(CASE WHEN dist IS NULL OR secs IS NULL THEN NULL WHEN dist = 0 THEN 0.0 WHEN secs <> 0 THEN dist / secs END, 3)
+                       AS DECIMAL(38, 3)), 2) AS DOUBLE) AS speed
 FROM d
 """
 

@@ -127,7 +127,7 @@ def load_profiles(spark: SparkSession, folder: str, ledger: DataFrame | None = N
     root = root or run_folder(spark, "load_profiles")
     landed = with_arrival(t.landed_profiles)
     ledger = ledger if ledger is not None else t.float_files
-    plan = publish(ops.files_to_load(ops.one_row_per_profile(landed), ledger), f"{root}/load_plan")
+    plan = publish(ops.files_to_load(landed, ledger), f"{root}/load_plan")
     batch = ops.load_batch(landed, ledger, plan=plan)
     return publish_load(spark, root, batch, t.float_profiles)["summary"]
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seastate.operators import tracks as ops
 from seastate.plans.io import publish_new
@@ -17,11 +16,7 @@ def great_circle_distance(spark: SparkSession, folder: str) -> DataFrame:
 def track_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Derive every fix's speed and write it onto a new version of the track table."""
     tracks = Tables(spark, folder).ship_tracks
-    speeds = ops.track_speed(tracks).select("id", F.col("speed").alias("_speed"))
-    updated = (tracks.join(speeds, "id", "left")
-               .withColumn("speed", F.col("_speed")).drop("_speed")
-               .select(*tracks.columns))
-    stored = publish_new(spark, "track_speed", updated)
+    stored = publish_new(spark, "track_speed", ops.with_speed(tracks).select(*tracks.columns))
     return stored.select("id", "ship", "datetime", "speed")
 
 

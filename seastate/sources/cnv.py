@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Short column names that may hold each series, in order of preference.
 SERIES_NAMES = {
-    "time_s": ["timeS", "timeJ", "timeQ"],
+    "time_s": ["timeS"],  # days of the year (timeJ) and clock counts (timeQ) aren't elapsed seconds
     "pressure": ["prDM", "prdM", "prSM", "pr"],
     "temperature": ["t090C", "t068C", "tv290C", "t090"],
     "salinity": ["sal00", "sal11"],

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import tarfile
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seastate.sources import netcdf
 
-MEMBER_SCHEMA = "archive string, path string, content binary"
+MEMBER_SCHEMA = "archive string, path string, content binary, error string"
 MEASURES = ("pres", "temp", "psal")
 
 
@@ -64,7 +65,7 @@ def read_binary_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
             .option("pathGlobFilter", glob).load(path).select("path", "content"))
 
 
-def _members(name: str, data: bytes, depth: int = 0):
+def _members(name: str, data: bytes):
     """(member path, bytes) of every ``.nc`` file in a tar archive, descending into nested archives."""
     with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tar:
         for m in tar:
@@ -73,8 +74,8 @@ def _members(name: str, data: bytes, depth: int = 0):
             blob = tar.extractfile(m).read()
             if m.name.endswith(".nc"):
                 yield m.name, blob
-            elif depth < 8 and m.name.endswith((".tgz", ".tar.gz", ".tar")):
-                yield from _members(m.name, blob, depth + 1)
+            elif m.name.endswith((".tgz", ".tar.gz", ".tar")):
+                yield from _members(m.name, blob)
 
 
 def _expand(batches):
@@ -84,13 +85,20 @@ def _expand(batches):
     for batch in batches:
         for archive, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             name = archive.rsplit("/", 1)[-1]
-            out = [{"archive": name, "path": member, "content": blob} for member, blob in _members(name, content)]
+            out = []
+            try:
+                for member, blob in _members(name, content):
+                    out.append({"archive": name, "path": member, "content": blob})
+            except (tarfile.TarError, EOFError, OSError, zlib.error) as exc:
+                out.append({"archive": name, "error": f"{type(exc).__name__}: {exc}"})
             yield pa.RecordBatch.from_pylist(out, schema=MEMBER_ARROW)
 
 
 def archive_members(archives: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per NetCDF member of each archive: archive name, member path and bytes.
 
+    An archive that cannot be read to its end gives the members before the damage and a row
+    with ``error`` set, without path or bytes.
     The members are repartitioned (to ``partitions`` if given) so decoding is
     not bound to the tasks that held the archives.
     """
@@ -154,6 +162,12 @@ def decode_profiles(path: str, data: bytes, mask: bool = False) -> list[dict]:
         row["cycle_number"] = None if nums["cycle_number"][i] is None else int(nums["cycle_number"][i])
         for c in ("juld", "latitude", "longitude"):
             row[c] = None if nums[c][i] is None else float(nums[c][i])
+        if mask:
+            for c in PROFILE_NUMBERS:
+                fill = v[c].attrs.get("_FillValue") if c in v else None
+                fills = {FILL, 999999.0} | ({float(np.asarray(fill).ravel()[0])} if fill is not None else set())
+                if row[c] is not None and (row[c] != row[c] or row[c] in fills):
+                    row[c] = None
         for m in MEASURES:
             for name in (m, f"{m}_adjusted", f"{m}_adjusted_error"):
                 row[name] = _values(_levels(v[name], n_prof)[i], v[name], mask) if name in v else None
@@ -187,6 +201,8 @@ def scan_files(files: DataFrame, mask: bool = False) -> DataFrame:
     A file that cannot be read gives one row with ``error`` set, so it can be
     quarantined and retried instead of failing the job.
     """
+    if "error" in files.columns:
+        files = files.filter(F.col("error").isNull())
     if "archive" not in files.columns:
         files = files.withColumn("archive", F.lit(None).cast("string"))
     prepared = files.select("path", "archive", F.md5("content").alias("file_hash"), "content")

@@ -17,7 +17,7 @@ from seastate.sources.landed import basename
 # An <a ...>text</a> element (any case, text may span lines).
 ANCHOR = r"(?is)<a\s[^>]*>.*?</a>"
 # Its href attribute value, quoted or bare.
-HREF = r"""(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
+HREF = r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 # Link text between the opening tag and </a>.
 TEXT = r"(?is)^<a\s[^>]*>(.*)</a>$"
 # Float data archive names: argo_, two characters, digits, .tgz.
@@ -32,7 +32,7 @@ def archive_listing(pages: DataFrame) -> DataFrame:
     """One row per archive link of any page: page id, href as written, trimmed link text."""
     anchors = pages.select("page_id", F.explode(F.regexp_extract_all("html", F.lit(ANCHOR), 0)).alias("a"))
     href = F.coalesce(*[F.nullif(F.regexp_extract("a", HREF, g), F.lit("")) for g in (1, 2, 3)])
-    has_href = F.col("a").rlike(r"(?is)^<a\s[^>]*?\bhref\s*=")
+    has_href = F.col("a").rlike(r"(?is)^<a\s(?:[^>]*?\s)?href\s*=")
     return (anchors.filter(has_href)
             .select("page_id", F.coalesce(href, F.lit("")).alias("href"),
                     F.trim(F.regexp_extract("a", TEXT, 1)).alias("name"))
@@ -63,11 +63,11 @@ SELECT d.day, d.data_mode, d.basename, p.path FROM d JOIN p USING (basename)
 
 ARCHIVE_LISTING_SQL = r"""
 WITH a AS (SELECT page_id, unnest(regexp_extract_all(html, '(?is)<a\s[^>]*>.*?</a>')) AS a FROM pages),
-h AS (SELECT page_id, a FROM a WHERE regexp_matches(a, '(?is)^<a\s[^>]*?\bhref\s*='))
+h AS (SELECT page_id, a FROM a WHERE regexp_matches(a, '(?is)^<a\s(?:[^>]*?\s)?href\s*='))
 SELECT page_id,
-       coalesce(NULLIF(regexp_extract(a, '(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 1), ''),
-                NULLIF(regexp_extract(a, '(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 2), ''),
-                NULLIF(regexp_extract(a, '(?is)^<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 3), ''),
+       coalesce(NULLIF(regexp_extract(a, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 1), ''),
+                NULLIF(regexp_extract(a, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 2), ''),
+                NULLIF(regexp_extract(a, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|''([^'']*)''|([^\s>]+))', 3), ''),
                 '') AS href,
        trim(regexp_extract(a, '(?is)^<a\s[^>]*>(.*)</a>$', 1)) AS name
 FROM h WHERE regexp_matches(trim(regexp_extract(a, '(?is)^<a\s[^>]*>(.*)</a>$', 1)), '^argo_..[0-9]+\.tgz$')

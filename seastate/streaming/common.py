@@ -35,10 +35,18 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, table: str, before: int | None = None,
                  schema: str | None = None) -> DataFrame | None:
-    """All written batches of ``table`` (only those before ``before`` if given); None if none yet."""
+    """All written batches of ``table`` (only those before ``before`` if given); None if none yet.
+
+    Batches are numbered from 0, so a first batch that is run again finds nothing before it,
+    whatever its first attempt left.  A table that is there but can't be read is an error.
+    """
+    if before == 0:
+        return None
     try:
         df = spark.read.parquet(f"{root}/{table}")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < before)

@@ -78,7 +78,7 @@ def stream_ingest(spark: SparkSession, folder: str, root: str | None = None,
 
     Besides the per-batch ledger, profile, level, reject and removal parts, the
     stream keeps two compact tables partitioned by bucket: ``known_names``
-    (ledger names) and ``profile_keys`` (id, key, mode).  The first batch seeds
+    (ledger names, with the path and profile index of rows the stream loaded) and ``profile_keys`` (id, key, mode).  The first batch seeds
     them from the stored ledger and profiles; later batches read only the
     buckets they touch, so a batch's cost follows its own size, not the table's.
     """
@@ -91,23 +91,30 @@ def stream_ingest(spark: SparkSession, folder: str, root: str | None = None,
         batch = batch.persist()
         names = read_batches(spark, root, "known_names", batch_id)
         if names is None:
-            ledger = initial_ledger.select("basename", "file_hash")
+            ledger, fresh = initial_ledger.select("basename", "file_hash"), batch
         else:
             wanted = batch.select(basename("path").alias("basename")) \
                 .select(_bucket("basename", NAME_BUCKETS).alias("nbucket"))
-            ledger = _in_buckets(names, wanted, "nbucket").select("basename", "file_hash")
-        out = ingest_ops.load_batch(batch, ledger)
+            known = _in_buckets(names, wanted, "nbucket").select("basename", "file_hash", "path", "profile_index")
+            # A file whose profiles arrive over several batches goes on loading: its name is
+            # recorded, but from the same path, so only the profiles that it already gave are skipped.
+            here = known.join(batch.select("path").distinct(), "path", "left_semi")
+            fresh = batch.join(here.select("path", "profile_index"), ["path", "profile_index"], "left_anti")
+            ledger = known.join(here.select("basename").distinct(), "basename", "left_anti")
+        out = ingest_ops.load_batch(fresh, ledger)
+        if names is not None:
+            out["files"] = out["files"].join(known.select("basename"), "basename", "left_anti").select(out["files"].columns)
         write_batch(out["levels"], root, "float_levels_added", batch_id)
         write_batch(out["profiles"], root, "float_profiles_added", batch_id)
         write_batch(out["rejects"], root, "rejects", batch_id)
         write_batch(out["files"], root, "float_files_added", batch_id)
         added = spark.read.parquet(f"{root}/float_profiles_added/batch_id={batch_id}").select(*key_cols)
-        new_names = (spark.read.parquet(f"{root}/float_files_added/batch_id={batch_id}")
-                     .select("basename", "file_hash"))
+        new_names = (spark.read.parquet(f"{root}/float_profiles_added/batch_id={batch_id}")
+                     .select("basename", "file_hash", F.col("origin_path").alias("path"), "profile_index"))
         keys = read_batches(spark, root, "profile_keys", batch_id)
         if keys is None:
             existing, sweep = initial_profiles.select(*key_cols), True
-            new_names = new_names.unionByName(initial_ledger.select("basename", "file_hash"))
+            new_names = new_names.unionByName(initial_ledger.select("basename", "file_hash"), allowMissingColumns=True)
             new_keys = added.unionByName(existing)
         else:
             wanted = added.select(_bucket("platform", KEY_BUCKETS).alias("kbucket"))

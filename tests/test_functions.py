@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from seastate.operators.tracks import speed_between
 from seastate.functions import geo, timecols
 from seastate.functions.quality import nan_to_null, qc_in, qc_passes
 
@@ -37,10 +38,20 @@ def test_whole_hours_round_halves_up(spark, secs, hours):
     assert _one(spark, timecols.whole_hours_half_up(F.lit(secs))) == hours
 
 
-@pytest.mark.parametrize("x,d,want", [(5.015, 2, 5.01), (2.5, 0, 3.0), (-2.5, 0, -3.0), (0.125, 2, 0.13),
-                                      (1.0049999, 2, 1.0), (0.0, 2, 0.0)])
-def test_round_half_away_on_binary_value(spark, x, d, want):
-    assert _one(spark, timecols.round_half_away(F.lit(x), d)) == pytest.approx(want)
+@pytest.mark.parametrize("metres,want", [(5.015, 5.02), (2.675, 2.68), (5.0149, 5.02), (5.0144, 5.01), (0.0, 0.0)])
+def test_speeds_round_halves_away_from_zero(spark, metres, want):
+    assert _one(spark, speed_between(F.lit(metres), F.lit(1.0))) == want
+
+
+def test_day_counts_up_to_the_range_of_timestamps(spark):
+    start = F.lit("1950-01-01 00:00:00").cast("timestamp")
+    later = lambda days: _one(spark, F.unix_seconds(timecols.plus_days(start, F.lit(days))))
+    assert later(1.05e8) == 105_000_000 * 86400 - 631152000
+    assert later(1.1e8) is None and later(float("nan")) is None and later(999999.0) is None
+
+
+def test_as_of_with_a_time_zone(spark):
+    assert _one(spark, F.unix_seconds(timecols.as_timestamp("2024-02-01T02:00:00+02:00"))) == 1706745600
 
 
 def test_haversine_symmetry_and_nulls(spark):

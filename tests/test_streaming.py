@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from seastate.functions.geo import EARTH_RADIUS_M
 from seastate.operators import ingest as ingest_ops
@@ -52,9 +55,8 @@ def _brute_speeds(tracks: pd.DataFrame) -> dict:
                 if d == 0:
                     speed = 0.0
                 elif secs != 0:
-                    v = d / secs
-                    v = math.copysign(math.floor(abs(v) * 1000 + 0.5) / 1000, v)
-                    speed = math.copysign(math.floor(abs(v) * 100 + 0.5) / 100, v)
+                    v = Decimal(repr(d / secs)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+                    speed = float(v.quantize(Decimal("0.01"), ROUND_HALF_UP))
         if dt_ is not None and (s is None or (dt_, r.id) > (s[0], s[1])):
             state[r.ship] = (dt_, r.id, r.latitude, r.longitude)
         out[r.id] = speed
@@ -158,3 +160,59 @@ def test_stream_station_table_equals_batch_upsert(spark, medium):
     got = sing.stored_stations(spark, root).select(*weather_ops.STATION_COLUMNS)
     want = weather_ops.upsert_stations(with_arrival(spark.read.parquet(*paths)))
     assert _rows(got) == _rows(want)
+
+
+def _ingest_folder(small, landed):
+    """A folder with the ledger and profiles of ``small`` and the given landed tables as separate files."""
+    folder = tempfile.mkdtemp(prefix="seastate-stream-in-")
+    for name in ("float_files", "float_profiles"):
+        pq.write_table(pq.read_table(os.path.join(small, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+    for i, table in enumerate(landed):
+        path = os.path.join(folder, f"landed_profiles_{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+def _state(spark, df, root):
+    names = spark.read.parquet(f"{root}/known_names").select("basename", "path", "profile_index")
+    keys = spark.read.parquet(f"{root}/profile_keys").select("id", "data_mode")
+    return _rows(df), _rows(names), _rows(keys)
+
+
+def test_stream_ingest_survives_a_stop_after_each_write_of_its_first_batch(spark, small, monkeypatch):
+    folder = _ingest_folder(small, [pq.read_table(os.path.join(small, "landed_profiles.parquet"))])
+    root = tempfile.mkdtemp(prefix="seastate-stream-out-")
+    want = _state(spark, sing.stream_ingest(spark, folder, root=root), root)
+    writers = {"write_batch": sing.write_batch, "_write_bucketed": sing._write_bucketed}
+    for stop in (3, 5, 6, 7):
+        done = []
+
+        def stopping(write):
+            def run(*args):
+                write(*args)
+                done.append(1)
+                if len(done) == stop:
+                    raise RuntimeError("stopped by the test")
+            return run
+
+        root = tempfile.mkdtemp(prefix="seastate-stream-out-")
+        for name, write in writers.items():
+            monkeypatch.setattr(sing, name, stopping(write))
+        with pytest.raises(StreamingQueryException):
+            sing.stream_ingest(spark, folder, root=root)
+        for name, write in writers.items():
+            monkeypatch.setattr(sing, name, write)
+        assert _state(spark, sing.stream_ingest(spark, folder, root=root), root) == want
+
+
+def test_profiles_of_one_file_may_arrive_in_two_batches(spark, medium):
+    import pyarrow.compute as pc
+
+    landed = pq.read_table(os.path.join(medium, "landed_profiles.parquet"))
+    later = pc.greater(landed["profile_index"], 0)
+    assert pc.sum(later).as_py() > 0
+    parts = [landed.filter(pc.invert(later)), landed.filter(later)]
+    whole = sing.stream_ingest(spark, _ingest_folder(medium, [landed]))
+    split = sing.stream_ingest(spark, _ingest_folder(medium, parts), max_files=1)
+    assert _rows(split) == _rows(whole)
