@@ -10,7 +10,8 @@ it has fewer).  Documents are linked when the Jaccard similarity of their sets i
 3. Documents that share a band key are candidates.  Two sketches differ in at most two bits
    per differing MinHash value, so a pair that differs in more than ``SKETCH_BITS`` is
    dropped; a linked pair is lost that way with a chance under 1e-8, and by sharing no band
-   with one under 1e-6.
+   with one under 1e-6.  A second odd sketch, of all shingles, differs in no more bits than the
+   sets differ in shingles, so it drops near misses and never a linked pair.
 4. Candidates are confirmed on their full sets.  First each member of a band bucket is
    compared with two hubs of the bucket (its smallest id and its best-connected document);
    that joins a group of copies in a linear number of pairs.  Then the members that are still
@@ -19,6 +20,9 @@ it has fewer).  Documents are linked when the Jaccard similarity of their sets i
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +36,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.85
 BANDS, ROWS = 20, 4
 SKETCH_BITS = 68
+SET_BITS = 512
+SKETCH = [f"s{i}" for i in range(4)]
+SET_SKETCH = [f"e{i}" for i in range(SET_BITS // 64)]
 _RNG = np.random.default_rng(2024)
 _FACTORS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
@@ -61,7 +68,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int = SHINGLE_WORDS)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b`` (a 128-bit hash of the set), ``bands`` and the sketch ``s0`` to ``s3``."""
+    """``doc_id, n_shingles, set_a, set_b`` (a 128-bit hash of the set), ``bands`` and the two sketches in 64-bit words."""
     def sign(batches):
         for batch, data, offsets in text_slices(batches):
             sets, firsts = shingle_sets(data, offsets)
@@ -81,16 +88,20 @@ def signatures(docs: DataFrame) -> DataFrame:
                 place = mix(least[k] * _PLACES[5] + np.uint64(k)) & np.uint64(255)
                 for part in range(4):
                     sketch[part] ^= np.where(place >> np.uint64(6) == part, np.uint64(1) << (place & np.uint64(63)), np.uint64(0))
+            place = np.repeat(np.arange(len(sizes)), sizes) * SET_BITS + (mix(sets ^ _PLACES[7]) & np.uint64(SET_BITS - 1)).astype(np.int64)
+            odd = (np.bincount(place, minlength=len(sizes) * SET_BITS) & 1).astype(np.uint8).reshape(-1, SET_BITS)
+            sketch = [*sketch, *np.packbits(odd, axis=1, bitorder="little").view(np.uint64).T]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS),
                                              pa.array(bands.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), pa.array(per_text(mix(sets), firsts).view(np.int64)),
                  pa.array(per_text(mix(sets ^ _PLACES[6]), firsts).view(np.int64)), lists,
-                 *(pa.array(s.view(np.int64)) for s in sketch)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "s0", "s1", "s2", "s3"])
+                 *(pa.array(np.ascontiguousarray(s).view(np.int64)) for s in sketch)],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", *SKETCH, *SET_SKETCH])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, s0 long, s1 long, s2 long, s3 long")
+        sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
+        + ", ".join(f"{name} long" for name in (*SKETCH, *SET_SKETCH)))
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -106,10 +117,13 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 def _alike(similarity: float):
     """Pairs whose sizes and sketches allow the similarity."""
-    bits = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(1, 4)),
-               F.bit_count(F.col("x.s0").bitwiseXOR(F.col("y.s0"))))
+    def differing(words):
+        return reduce(add, (F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words))
+
+    percent = round(similarity * 100)
     small, large = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (small * 100 >= large * round(similarity * 100)) & (bits <= SKETCH_BITS)
+    return ((small * 100 >= large * percent) & (differing(SKETCH) <= SKETCH_BITS)
+            & (differing(SET_SKETCH) * (100 + percent) <= (small + large) * (100 - percent)))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
