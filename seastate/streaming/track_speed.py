@@ -132,7 +132,7 @@ d AS (
                   + cos(radians(st.la)) * cos(radians(latitude))
                   * pow(sin((radians(longitude) - radians(st.lo)) / 2), 2) AS a FROM s))
 SELECT id, ship, datetime,
-       CASE WHEN later THEN round(round(CASE WHEN dist IS NULL OR secs IS NULL THEN NULL WHEN dist = 0 THEN 0.0
-                                        WHEN secs <> 0 THEN dist / secs END, 3), 2) END AS speed
+       CASE WHEN later THEN CAST(round(CAST(round(CASE WHEN dist IS NULL OR secs IS NULL THEN NULL WHEN dist = 0 THEN 0.0
+                                        WHEN secs <> 0 THEN dist / secs END, 3) AS DECIMAL(38, 3)), 2) AS DOUBLE) END AS speed
 FROM d
 """
