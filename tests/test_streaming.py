@@ -206,13 +206,13 @@ def test_stream_ingest_survives_a_stop_after_each_write_of_its_first_batch(spark
         assert _state(spark, sing.stream_ingest(spark, folder, root=root), root) == want
 
 
-def test_profiles_of_one_file_may_arrive_in_two_batches(spark, medium):
-    import pyarrow.compute as pc
-
-    landed = pq.read_table(os.path.join(medium, "landed_profiles.parquet"))
-    later = pc.greater(landed["profile_index"], 0)
-    assert pc.sum(later).as_py() > 0
-    parts = [landed.filter(pc.invert(later)), landed.filter(later)]
-    whole = sing.stream_ingest(spark, _ingest_folder(medium, [landed]))
-    split = sing.stream_ingest(spark, _ingest_folder(medium, parts), max_files=1)
+def test_profiles_of_one_file_may_arrive_in_two_batches(spark, small):
+    """Every file gets a made-up second profile, which comes a batch later."""
+    import pyarrow as pa
+
+    first = pq.read_table(os.path.join(small, "landed_profiles.parquet"))
+    at = first.schema.get_field_index("profile_index")
+    second = first.set_column(at, first.schema.field(at), pa.array([1] * len(first), first.schema.field(at).type))
+    whole = sing.stream_ingest(spark, _ingest_folder(small, [pa.concat_tables([first, second])]))
+    split = sing.stream_ingest(spark, _ingest_folder(small, [first, second]), max_files=1)
     assert _rows(split) == _rows(whole)
