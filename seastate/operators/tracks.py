@@ -31,10 +31,13 @@ BUCKET_SECONDS = 86400
 ID_BUCKET = 1 << 16
 # Fixes per resumable slice of the speed computation.
 SLICE_SIZE = 10000
+# A pause of this many seconds between two fixes ends a leg.
+LEG_PAUSE = 1800
 # Timestamp layout of the logged date and time strings.
 LOGGED_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _FIX = ["datetime", "id", "latitude", "longitude"]
+BUCKET_KEYS = ["ship", "_tail", "_bucket"]
 
 
 def _bucketed(tracks: DataFrame, bucket_seconds: int, id_bucket: int) -> DataFrame:
@@ -47,12 +50,13 @@ def _bucketed(tracks: DataFrame, bucket_seconds: int, id_bucket: int) -> DataFra
 
 
 def with_previous_fix(tracks: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
-                      id_bucket: int = ID_BUCKET) -> DataFrame:
+                      id_bucket: int = ID_BUCKET, keep_buckets: bool = False) -> DataFrame:
     """Adds struct ``prev`` (datetime, id, latitude, longitude) of the ship's previous fix.
 
-    ``prev`` is NULL for the ship's first fix.
+    ``prev`` is NULL for the ship's first fix.  ``keep_buckets`` leaves the columns ``BUCKET_KEYS``
+    in place, by which the result is partitioned.
     """
-    keys = ["ship", "_tail", "_bucket"]
+    keys = BUCKET_KEYS
     b = _bucketed(tracks, bucket_seconds, id_bucket)
     fix = F.struct(*[F.col(c) for c in _FIX])
     last = b.groupBy(*keys).agg(F.max(fix).alias("_last"))
@@ -61,7 +65,7 @@ def with_previous_fix(tracks: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
     inner = Window.partitionBy(*keys).orderBy("datetime", "id")
     return (b.join(carry, keys, "left")
             .withColumn("prev", F.coalesce(F.lag(fix).over(inner), F.col("_carry")))
-            .drop("_carry", "_tail", "_bucket"))
+            .drop("_carry", *([] if keep_buckets else ["_tail", "_bucket"])))
 
 
 def step_distance(df: DataFrame) -> Column:
@@ -140,6 +144,40 @@ def track_slice(tracks: DataFrame, n: int = SLICE_SIZE, bucket_seconds: int = BU
             .select("id", "ship", "rank", "datetime", "latitude", "longitude"))
 
 
+def track_legs(tracks: DataFrame, pause: int = LEG_PAUSE) -> DataFrame:
+    """One row per continuous leg: time, end points, metres sailed and mean surface values.
+
+    A leg begins at a ship's first fix and at every fix ``pause`` seconds or more after the one
+    before.  Missing times are filled from the logged strings; fixes without time or position
+    are left out.  Each day of a ship is reduced to pieces of legs first; only these few rows are
+    then put in order per ship and joined to whole legs.
+    """
+    fixes = (backfill_datetime(tracks).filter("datetime IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+             .select("ship", *_FIX, "temperature", "salinity"))
+    steps = with_previous_fix(fixes, keep_buckets=True)
+    waited = F.unix_micros("datetime") - F.unix_micros(F.col("prev.datetime"))
+    begins = F.coalesce(waited >= pause * 1_000_000, F.lit(True))
+    so_far = (Window.partitionBy(*BUCKET_KEYS).orderBy("datetime", "id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    steps = (steps.withColumn("step", F.when(begins, 0.0).otherwise(step_distance(steps)))
+             .withColumn("started", F.last(F.when(begins, F.col("datetime")), ignorenulls=True).over(so_far)))
+    fix = F.struct(*_FIX)
+    measures = ("temperature", "salinity")
+    pieces = steps.groupBy(*BUCKET_KEYS, "started").agg(
+        F.min(fix).alias("first"), F.max(fix).alias("last"), F.count(F.lit(1)).alias("n"), F.sum("step").alias("metres"),
+        *[f(m).alias(f"{name}_{m}") for m in measures for name, f in (("sum", F.sum), ("count", F.count))])
+    earlier = Window.partitionBy("ship").orderBy("first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    legs = (pieces.withColumn("started", F.last("started", ignorenulls=True).over(earlier)).groupBy("ship", "started")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n_fixes"),
+                 F.sum("metres").alias("distance"),
+                 *[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"count_{m}")).alias(m) for m in measures]))
+    return legs.select(
+        "ship", "started", F.col("last.datetime").alias("ended"), "n_fixes",
+        F.col("first.latitude").alias("start_latitude"), F.col("first.longitude").alias("start_longitude"),
+        F.col("last.latitude").alias("end_latitude"), F.col("last.longitude").alias("end_longitude"),
+        "distance", *measures)
+
+
 _HAV_A = """(pow(sin((radians(latitude) - radians(plat)) / 2), 2)
     + cos(radians(plat)) * cos(radians(latitude)) * pow(sin((radians(longitude) - radians(plon)) / 2), 2))"""
 _HAV_SQL = f"2 * 6371008.8 * asin(sqrt(CASE WHEN {_HAV_A} > 1 THEN 1.0 ELSE {_HAV_A} END))"
@@ -185,3 +223,21 @@ s AS (
   FROM ship_tracks t JOIN r ON r.ship = t.ship WHERE t.datetime >= r.resume_at)
 SELECT * FROM s WHERE rank <= {SLICE_SIZE}
 """
+
+TRACK_LEGS_SQL = f"""
+WITH b AS ({BACKFILL_DATETIME_SQL}),
+f AS (SELECT t.id, t.ship, b.datetime, latitude, longitude, temperature, salinity FROM ship_tracks t JOIN b ON b.id = t.id
+      WHERE b.datetime IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+o AS (SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+             coalesce(epoch(datetime) - epoch(lag(datetime) OVER w) >= {LEG_PAUSE}, true) AS begins
+      FROM f WINDOW w AS (PARTITION BY ship ORDER BY datetime, id)),
+g AS (SELECT *, CASE WHEN begins THEN 0 ELSE {_HAV_SQL} END AS step,
+             sum(CAST(begins AS INTEGER)) OVER (PARTITION BY ship ORDER BY datetime, id ROWS UNBOUNDED PRECEDING) AS leg,
+             row_number() OVER (PARTITION BY ship ORDER BY datetime, id) AS rn
+      FROM o)
+SELECT ship, min(datetime) AS started, max(datetime) AS ended, count(*) AS n_fixes,
+       arg_min(latitude, rn) AS start_latitude, arg_min(longitude, rn) AS start_longitude,
+       arg_max(latitude, rn) AS end_latitude, arg_max(longitude, rn) AS end_longitude,
+       sum(step) AS distance, avg(temperature) AS temperature, avg(salinity) AS salinity
+FROM g GROUP BY ship, leg
+"""

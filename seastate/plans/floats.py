@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seastate.functions.timecols import DEFAULT_AS_OF
+from seastate.operators import climatology
 from seastate.operators import floats as ops
+from seastate.operators.versions import clean_profiles
+from seastate.plans.io import publish_new
 from seastate.sources.tables import Tables
 
 
@@ -51,3 +54,10 @@ def profiles_in_region(spark: SparkSession, folder: str) -> DataFrame:
 def levels_in_region(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ops.levels_in_region(t.float_profiles, t.float_levels)
+
+
+def monthly_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly climatology of all good, current float profiles."""
+    t = Tables(spark, folder)
+    current = clean_profiles(t.float_profiles, t.float_files)
+    return publish_new(spark, "monthly_climatology", climatology.monthly_climatology(current, t.float_levels))

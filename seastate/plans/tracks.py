@@ -32,3 +32,8 @@ def speed_resume_point(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_slice(spark: SparkSession, folder: str) -> DataFrame:
     return ops.track_slice(Tables(spark, folder).ship_tracks)
+
+
+def track_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous legs of each ship's track."""
+    return ops.track_legs(Tables(spark, folder).ship_tracks)

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = ["float_files", "float_profiles", "float_levels", "landed_profiles", "ship_tracks", "ships",
           "callsigns", "cruises", "cast_stations", "cast_samples", "cast_sample_flags",
-          "weather_reports", "pages"]
+          "weather_reports", "weather_stations", "weather_records", "pages"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
