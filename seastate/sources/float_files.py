@@ -11,6 +11,7 @@ the landed-profile table, ready for ``load_profiles``.
 
 from __future__ import annotations
 
+import gzip
 import io
 import tarfile
 import zlib
@@ -43,6 +44,8 @@ PROFILE_TEXT = ("platform_number", "data_centre", "dc_reference", "data_mode", "
                 "position_qc")
 PROFILE_NUMBERS = ("cycle_number", "juld", "latitude", "longitude")
 FILL = 99999.0
+# Some files spell the measures out.
+LONG_NAMES = {"pressure": "pres", "temperature": "temp", "salinity": "psal"}
 
 
 def _arrow_type(ddl: str) -> pa.DataType:
@@ -67,6 +70,8 @@ def read_binary_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
 
 def _members(name: str, data: bytes):
     """(member path, bytes) of every ``.nc`` file in a tar archive, descending into nested archives."""
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)  # checks the whole archive, also behind its last member
     with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tar:
         for m in tar:
             if not m.isfile():
@@ -107,7 +112,12 @@ def archive_members(archives: DataFrame, partitions: int | None = None) -> DataF
 
 
 def _lookup(variables: dict) -> dict:
-    return {k.lower(): v for k, v in variables.items()}
+    """Variables by lower-case name, the measures under their short names."""
+    named = {}
+    for name, variable in variables.items():
+        first, mark, rest = name.lower().partition("_")
+        named[LONG_NAMES.get(first, first) + mark + rest] = variable
+    return named
 
 
 def _n_prof(v: dict) -> int:
