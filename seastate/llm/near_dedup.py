@@ -63,7 +63,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int = SHINGLE_WORDS)
     keyed = np.sort(h | (owner[use].astype(np.uint64) << np.uint64(52)))
     if len(keyed):
         keyed = keyed[np.concatenate(([True], keyed[1:] != keyed[:-1]))]
-    bounds = np.searchsorted(keyed, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(52))
+    bounds = np.searchsorted(keyed >> np.uint64(52), np.arange(len(counts) + 1, dtype=np.uint64))
     return keyed & np.uint64((1 << 52) - 1), bounds
 
 

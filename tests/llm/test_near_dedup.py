@@ -35,6 +35,10 @@ def test_matches_all_pairs_version_on_odd_texts(spark):
     check(documents(spark, ODD_TEXTS * 2))
 
 
+def test_many_short_texts_in_one_partition(spark):
+    check(documents(spark, [f"short text number {i // 2}" for i in range(5000)]).coalesce(1))
+
+
 def test_matches_all_pairs_version_on_stored_documents(spark, medium):
     check(Tables(spark, medium).documents)
 
