@@ -5,9 +5,9 @@ model spells each token bit by bit, with a closing byte.  Four predictors look t
 up in hashed tables of bit counts, by different contexts: the previous byte, two bytes,
 four bytes, and the whole token so far.  Their log-odds are added with weights that depend
 on how often the longest context was seen (the gate), and a last table corrects the result
-by what really followed such predictions.  The bit counts cover all training tokens.  The
-weights, a hundred numbers, are learned online from ``LEARN_TOKENS`` distinct ones: one Newton
-step per batch of tokens, with each token's own occurrence taken out of the counts first;
+by what really followed such predictions.  The bit counts and
+the weights, a hundred numbers, cover all training tokens.  The weights are learned online: one
+Newton step per batch of tokens, with each token's own occurrence taken out of the counts first;
 tasks learn side by side and their weights are averaged by how much each has seen.
 
 No context reaches beyond a token, so equal tokens cost the same: tokens are counted over the
@@ -37,7 +37,6 @@ SLICE_BYTES = 1 << 22
 _BATCH = 1 << 13  # tokens handled at once, few enough for the processor's cache
 _CLOSE = 32
 _FINE = 4096  # steps of the log-odds when scoring
-LEARN_TOKENS = 200_000  # distinct tokens, by hash, that teach the mixing weights; the bit counts cover all
 
 
 class BitMixer:
@@ -250,8 +249,7 @@ def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROAD
     total, kinds = tokens.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     known = tokens.filter("n > 0")
     shared = spark.sparkContext.broadcast(_fit_counts(known))
-    share = max(1, kinds // LEARN_TOKENS)
-    weights, correction = _fit_weights(known.filter(F.pmod(F.xxhash64("token"), F.lit(share)) == 0), shared)
+    weights, correction = _fit_weights(known, shared)
 
     def score(batches):
         model = BitMixer(shared.value, weights, correction)

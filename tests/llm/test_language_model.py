@@ -5,6 +5,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
+from seastate.llm import language_model
 from seastate.llm.language import held_out
 from seastate.llm.language_model import score_texts
 from seastate.sources.tables import Tables
@@ -48,3 +49,16 @@ def test_model_generalises_to_held_out_texts(spark, medium):
 def test_empty_tables(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
     assert score_texts(documents(spark, ["a b", None]), F.lit(False)).count() == 2
+
+
+def test_weights_learn_from_every_word(spark, monkeypatch):
+    learned, fit = [], language_model._fit_weights
+
+    def counted(tokens, counts):
+        learned.append(tokens.count())
+        return fit(tokens.limit(100), counts)
+
+    monkeypatch.setattr(language_model, "_fit_weights", counted)
+    texts = [" ".join(f"{i:x}" for i in range(at, at + 5000)) for at in range(0, 420_000, 5000)]
+    score_texts(documents(spark, texts), F.lit(True))
+    assert learned == [420_001]
