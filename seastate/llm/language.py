@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seastate.llm.textarrays import lower, per_text, text_slices
 
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 20_000  # of each language
 SEGMENT = 32
 MOST_LANGUAGES = 3
 PENALTY = 6.0  # log-likelihood that a further language must gain, besides log(segments)
@@ -47,13 +47,16 @@ def _grams(data: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows with a NULL in either are ignored.
 
-    Reads about ``sample`` rows, chosen by a hash of ``doc_id``.  The counts that reach the
-    driver are bounded by the number of languages times 32,768 trigrams.
+    Reads all rows of a language that has no more than ``sample``, and about ``sample`` of any
+    other, chosen by a hash of ``doc_id``.  The counts that reach the driver are bounded by the
+    number of languages times 32,768 trigrams.
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    total = labelled.count()
-    if total > sample:
-        labelled = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(sample / total * (1 << 20)) + 1)
+    totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    large = {lang: int(sample / total * (1 << 30)) + 1 for lang, total in totals.items() if total > sample}
+    if large:
+        most = F.create_map(*(F.lit(x) for pair in large.items() for x in pair))[F.col("lang")]
+        labelled = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.coalesce(most, F.lit(1 << 30)))
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -68,7 +71,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Langua
                                              ["lang", "gram", "n"])
 
     counts = labelled.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(set(labelled.select("lang").distinct().toArrow().column("lang").to_pylist()))
+    languages = sorted(totals)
     table = np.full((len(languages), _GRAMS), 0.5)
     place = {lang: i for i, lang in enumerate(languages)}
     rows = np.array([place[x] for x in counts.column("lang").to_pylist()], dtype=np.int64)

@@ -25,6 +25,15 @@ def test_mixed_text_gets_both_languages(spark, medium):
     assert row[1].lang_pred == "fr" and row[1].score > 0.9
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    """Made-up words stand for two languages, one of them rare."""
+    common = documents(spark, ["lorem ipsum dolor"] * 3000, lang="aa")
+    rare = documents(spark, ["zyx wvu tsr"] * 3, lang="bb").withColumn("doc_id", F.col("doc_id") + 3000)
+    model, alone = fit_languages(common.unionByName(rare), sample=20), fit_languages(rare)
+    assert model.languages == ["aa", "bb"]
+    assert (model.log_p[1] == alone.log_p[0]).all()
+
+
 def test_odd_texts(spark, medium):
     model = fit_languages(Tables(spark, medium).documents)
     texts = ODD_TEXTS + ["123 !?", "é", "a"]
