@@ -10,10 +10,17 @@ the weights, a hundred numbers, cover all training tokens.  The weights are lear
 Newton step per batch of tokens, with each token's own occurrence taken out of the counts first;
 tasks learn side by side and their weights are averaged by how much each has seen.
 
-No context reaches beyond a token, so equal tokens cost the same: tokens are counted over the
+These contexts end with the token, so equal tokens cost the same: tokens are counted over the
 whole corpus first, each distinct one is learned and scored once, and documents add up the
 scores.  Scores of frequent tokens are broadcast (at most ``BROADCAST_TOKENS``), those of the
 others are joined.
+
+The token before counts too.  With ``q`` for the spelled probability of ``w``, ``w`` follows
+``u`` with probability ``(n(u, w) + prior * q) / (n(u) + prior)``; the end token stands before the
+first word.  The logarithm is a sum of ``q``'s, a term of ``u`` alone, and a
+gain that only pairs seen in training have.  Pairs of two of the ``HOT_TOKENS`` most frequent
+tokens are counted in a small table, which also tells the prior; all others meet by the hash of the pair, in packed
+buckets that hold about ``BUCKET_PAIRS`` places each, so their number grows with the corpus.
 """
 
 from __future__ import annotations
@@ -28,12 +35,15 @@ from seastate.llm.textarrays import (HashIndex, lower, mix, per_text, powers, pr
 from seastate.plans.io import publish_new
 
 END = "\n"  # the end token: no word holds white space
+_END_HASH = word_hashes(np.frombuffer(END.encode(), np.uint8), np.array([0]), np.array([1]))[0]
 BROADCAST_TOKENS = 1 << 18
 TABLE_BITS = (16, 18, 20, 21)
 PRIOR = 0.03  # added to both counts of a context
 GATES = 24
 STEPS = 32  # of the correction table
 SLICE_BYTES = 1 << 22
+HOT_TOKENS = 512
+BUCKET_PAIRS = 1 << 22
 _BATCH = 1 << 13  # tokens handled at once, few enough for the processor's cache
 _CLOSE = 32
 _FINE = 4096  # steps of the log-odds when scoring
@@ -235,6 +245,107 @@ def _frequent(tokens: DataFrame, most: int) -> DataFrame:
     return tokens.filter(bucket >= least) if least is not None else tokens.limit(0)
 
 
+def _followed(data: np.ndarray, offsets: np.ndarray):
+    """Every token of a slice with the one before it: word bounds, hashes, the hashes before, texts, and which are words."""
+    starts, ends, firsts = word_bounds(data, offsets)
+    texts = len(offsets) - 1
+    owner = np.repeat(np.arange(texts), np.diff(firsts) + 1)
+    words = np.ones(len(owner), bool)
+    words[firsts[1:] + np.arange(texts)] = False
+    tokens = np.full(len(owner), _END_HASH)
+    tokens[words] = word_hashes(data, starts, ends)
+    return starts, ends, tokens, np.concatenate(([_END_HASH], tokens[:-1])), owner, words
+
+
+def _gain(n: np.ndarray, log10_q: np.ndarray, prior: float) -> np.ndarray:
+    """What ``n`` earlier occurrences of a pair add to the log10 probability of its second token."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(0, np.log(n / prior) - log10_q * np.log(10)) / np.log(10)
+
+
+def _hot_pairs(docs: DataFrame, hot: np.ndarray) -> np.ndarray:
+    """How often each of the ``hot`` tokens follows each other one in the training documents."""
+    size = len(hot)
+
+    def count(batches):
+        index, sums = HashIndex(hot), np.zeros(size * size, np.int64)
+        for _, data, offsets in text_slices(batches, limit=SLICE_BYTES):
+            token = index.find(_followed(lower(data), offsets)[2]).astype(np.int64)
+            before = np.concatenate((index.find(np.array([_END_HASH])), token[:-1]))
+            sums += np.bincount((before * size + token)[(before >= 0) & (token >= 0)], minlength=size * size)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["pair", "n"])
+
+    out = np.zeros(size * size, np.int64)
+    found = docs.filter("training").select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    return out
+
+
+def _follow_prior(pairs: np.ndarray, log10_q: np.ndarray) -> float:
+    """The prior under which the pairs of hot tokens are likeliest, each occurrence judged by all others."""
+    n, q = pairs.reshape(len(log10_q), len(log10_q)), 10.0 ** log10_q
+    before, after = np.nonzero(n)
+    n, total = n[before, after], n.sum(axis=1)[before]
+    choices = 10 ** np.arange(1, 9.1, 0.25)
+    fits = [(n * np.log((n - 1 + prior * q[after]) / (total - 1 + prior * q.sum()))).sum() for prior in choices]
+    return float(choices[np.argmax(fits)])
+
+
+def _order_gains(docs: DataFrame, frequent, pairs: np.ndarray, prior: float, end_log10: float, mixer, buckets: int) -> DataFrame:
+    """``doc_id, gain``: what the pairs of neighbouring tokens add to each text's score.
+
+    ``frequent`` has the hashes of frequent tokens, those of ``pairs`` first, and their spelled
+    log10 probabilities; ``mixer`` makes the model that spells the others.
+    """
+    size = round(len(pairs) ** 0.5)
+    pairs = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def deal(batches):
+        keys, known = frequent.value
+        index, known, model = HashIndex(keys, 20), np.append(known, 0.0), mixer()
+        for batch, data, offsets in text_slices(batches, limit=SLICE_BYTES):
+            data = lower(data)
+            starts, ends, token, before, owner, words = _followed(data, offsets)
+            place = index.find(token).astype(np.int64)
+            log10_q = known[place]
+            rare = np.flatnonzero((place < 0) & words)
+            if len(rare):
+                _, first, which = np.unique(token[rare], return_index=True, return_inverse=True)
+                word = (np.cumsum(words) - 1)[rare[first]]
+                log10_q[rare] = np.concatenate([token_log10(model, data, starts[w], ends[w]) for w in np.split(word, range(_BATCH, len(word), _BATCH))])[which]
+            log10_q[~words] = end_log10
+            last = np.concatenate((index.find(np.array([_END_HASH])), place[:-1]))
+            both = (place >= 0) & (place < size) & (last >= 0) & (last < size)
+            gain = np.bincount(owner[both], _gain(pairs.value[last[both] * size + place[both]], log10_q[both], prior), batch.num_rows)
+            ids, training = batch.column("doc_id").to_numpy(), batch.column("training").to_numpy(zero_copy_only=False)
+            key = mix(before[~both] * np.uint64(0x9E3779B97F4A7C15) + token[~both])
+            bucket = (key % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            key, log10_q = key[order], log10_q[~both][order].astype(np.float32)
+            sizes = np.bincount(bucket * len(ids) + owner[~both], minlength=buckets * len(ids)).reshape(buckets, -1)
+            bounds = np.concatenate(([0], np.cumsum(sizes.sum(axis=1))))
+            rows = [(int(ids[0]) % buckets, b"", b"", b"", b"", b"", ids.tobytes(), gain.tobytes())]
+            for b in np.flatnonzero(np.diff(bounds)):
+                at, held = slice(bounds[b], bounds[b + 1]), np.flatnonzero(sizes[b])
+                rows.append((b, ids[held].tobytes(), sizes[b][held].astype(np.int32).tobytes(), training[held].tobytes(), key[at].tobytes(), log10_q[at].tobytes(), b"", b""))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 7)],
+                                             ["bucket", "ids", "sizes", "training", "keys", "log10_q", "hot_ids", "hot_gains"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        def joined(name, kind):
+            return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+
+        ids, sizes = joined("ids", np.int64), joined("sizes", np.int32)
+        which = np.unique(joined("keys", np.uint64), return_inverse=True)[1]
+        n = np.bincount(which, np.repeat(joined("training", bool), sizes))[which]
+        gain = np.bincount(np.repeat(np.arange(len(ids)), sizes), _gain(n, joined("log10_q", np.float32).astype(float), prior), len(ids))
+        return pa.table({"doc_id": np.concatenate((ids, joined("hot_ids", np.int64))), "gain": np.concatenate((gain, joined("hot_gains", float)))})
+
+    dealt = docs.mapInArrow(deal, "bucket long, ids binary, sizes binary, training binary, keys binary, log10_q binary, hot_ids binary, hot_gains binary")
+    return dealt.groupBy("bucket").applyInArrow(meet, "doc_id long, gain double").groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+
+
 def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
     """Scores of every text under a model learned from the ``training`` documents.
 
@@ -259,15 +370,21 @@ def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROAD
                                              ["token", "n", "base", "log10_p"])
 
     scored = publish_new(spark, "token_scores", tokens.mapInArrow(score, "token string, n long, base double, log10_p double"))
-    top = _frequent(scored, broadcast_tokens).toArrow()
+    top = _frequent(scored, broadcast_tokens).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
     end = scored.filter(F.col("token") == END).select("n", "base", "log10_p").first()
     end = (end.n, end.base, end.log10_p) if end else (0, 0.0, 0.0)
     text = top.column("token").combine_chunks().cast(pa.large_string()) if top.num_rows else pa.array([], pa.large_string())
     bounds = np.frombuffer(text.buffers()[1] or bytes(8), np.int64)[text.offset:text.offset + len(text) + 1]
     data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+    hashes = word_hashes(data, bounds[:-1], bounds[1:]) if len(text) else np.zeros(0, np.uint64)
+    spelled = top.column("log10_p").to_numpy()
+    pairs = _hot_pairs(docs, hashes[:HOT_TOKENS])
+    prior = _follow_prior(pairs, spelled[:HOT_TOKENS])
+    end_before = -np.log10(1 + end[0] / prior)
     frequent = spark.sparkContext.broadcast((
-        word_hashes(data, bounds[:-1], bounds[1:]) if len(text) else np.zeros(0, np.uint64),
-        top.column("base").to_numpy(), top.column("log10_p").to_numpy()))
+        hashes, top.column("base").to_numpy(), spelled - np.log10(1 + top.column("n").to_numpy() / prior)))
+    gains = _order_gains(docs, spark.sparkContext.broadcast((hashes, spelled)), pairs, prior, end[2],
+                         lambda: BitMixer(shared.value, weights, correction), total // BUCKET_PAIRS + 1)
 
     def add_up(batches):
         """Per text the sums over its frequent tokens and its end, and a row for each other token."""
@@ -282,7 +399,7 @@ def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROAD
             owner = np.repeat(np.arange(len(n)), n)[rare]
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.nulls(len(n), pa.string()), pa.array(n + 1), pa.array(per_text((place >= 0).astype(np.int64), firsts) + int(end[0] > 0)),
-                 pa.array(per_text(base[place], firsts) + end[1]), pa.array(per_text(log10_p[place], firsts) + end[2]), pa.array(size)], names)
+                 pa.array(per_text(base[place], firsts) + end[1]), pa.array(per_text(log10_p[place], firsts) + end[2] + end_before), pa.array(size)], names)
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(owner)), take_strings(data, starts[rare], ends[rare]), *([pa.nulls(len(rare), pa.int64())] * 2),
                  *([pa.nulls(len(rare), pa.float64())] * 2), pa.nulls(len(rare), pa.int64())], names)
@@ -291,9 +408,11 @@ def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROAD
     parts = publish_new(spark, "text_scores", docs.select("doc_id", "text").mapInArrow(
         add_up, "doc_id long, token string, n_tokens long, n_known long, base double, log10_p double, size long"))
     rare = parts.filter("token IS NOT NULL").select("doc_id", "token").join(scored, "token").groupBy("doc_id").agg(
-        F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum("base").alias("more_base"), F.sum("log10_p").alias("more_log10_p"))
+        F.count(F.when(F.col("n") > 0, 1)).alias("more_known"), F.sum("base").alias("more_base"),
+        F.sum(F.col("log10_p") - F.log10(1 + F.col("n") / prior)).alias("more_log10_p"))
     plus = lambda name: F.col(name) + F.coalesce(F.col(f"more_{name.removeprefix('n_')}"), F.lit(0))
-    return parts.filter("token IS NULL").join(rare, "doc_id", "left").select(
+    log10_text = plus("log10_p") + F.coalesce("gain", F.lit(0.0))
+    return parts.filter("token IS NULL").join(rare, "doc_id", "left").join(gains, "doc_id", "left").select(
         "doc_id", "n_tokens", plus("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        plus("base").alias("base_score"), plus("log10_p").alias("score"),
-        (plus("log10_p") * -np.log2(10) / F.greatest("size", F.lit(1))).alias("bits_per_byte"))
+        plus("base").alias("base_score"), log10_text.alias("score"),
+        (log10_text * -np.log2(10) / F.greatest("size", F.lit(1))).alias("bits_per_byte"))

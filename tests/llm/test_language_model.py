@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from zlib import crc32
 
@@ -62,3 +63,14 @@ def test_weights_learn_from_every_word(spark, monkeypatch):
     texts = [" ".join(f"{i:x}" for i in range(at, at + 5000)) for at in range(0, 420_000, 5000)]
     score_texts(documents(spark, texts), F.lit(True))
     assert learned == [420_001]
+
+
+@pytest.mark.parametrize("most", [50, 1 << 18])
+def test_word_order_counts(spark, most):
+    """Made-up sentences: the same words score worse when shuffled."""
+    rng = random.Random(0)
+    parts = [[f"{kind}{i}" for i in range(30)] for kind in ("who", "does", "what", "where")]
+    texts = [" ".join(rng.choice(p) for _ in range(50) for p in parts) for _ in range(60)]
+    shuffled = [" ".join(rng.sample(t.split(), 200)) for t in texts[50:]]
+    scores = {r.doc_id: r.score for r in score_texts(documents(spark, texts + shuffled), F.col("doc_id") < 50, most).collect()}
+    assert all(scores[i + 10] < 1.1 * scores[i] for i in range(50, 60))
