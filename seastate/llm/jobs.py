@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seastate.llm import (embedding_dedup, exact_dedup, language, language_model, licenses, near_dedup,
-                          repeated_passages, source_mix, subword)
+from seastate.llm import (embedding_dedup, exact_dedup, fingerprints, language, language_model, licenses, near_dedup,
+                          phrases, repeated_passages, source_mix, subword, whitening)
 from seastate.sources.tables import Tables
 
 
@@ -63,3 +64,23 @@ def subword_encoding(spark: SparkSession, folder: str, model_file: str | None =
     """Subword pieces of each document, with digests of them and of the text they decode to."""
     vocabulary = subword.load_vocabulary(model_file or tokenizer_file())
     return subword.encoding_report(Tables(spark, folder).documents, vocabulary)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading components of each vector in standard deviations.
+
+    ``deviation`` is NULL where it exceeds 64 bits; ``exact_deviation`` always has it.
+    """
+    found = whitening.whitened_components(Tables(spark, folder).embeddings)
+    return found.select("vec_id", "component", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+                        "explained", "identity_error", F.col("deviation").alias("exact_deviation"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrases.collocations(Tables(spark, folder).documents)
+
+
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy."""
+    return fingerprints.fingerprint_edits(Tables(spark, folder).documents)
