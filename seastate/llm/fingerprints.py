@@ -114,10 +114,11 @@ def edited_texts(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = publish_new(docs.sparkSession, "next_documents", following_ids(docs))
     wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), F.expr("int(n_chars div 4)").alias("quarter"))
-    starts = (texts.join(wanted, "doc_id").groupBy(F.col("before").alias("doc_id"))
-              .agg(F.min(F.left("text", F.col("quarter"))).alias("start"), F.first(F.col("doc_id")).alias("next_id")))
+    # Both joins take NULL for a value like others, so that they can share one shuffle of the texts.
+    starts = (texts.join(wanted, texts.doc_id.eqNullSafe(wanted.doc_id)).groupBy("before")
+              .agg(F.min(F.left("text", F.col("quarter"))).alias("start"), F.first(wanted.doc_id).alias("next_id")))
     quarter = F.expr("int(char_length(text) div 4)")
-    return texts.join(starts, "doc_id", "left").select(
+    return texts.join(starts, texts.doc_id.eqNullSafe(starts.before), "left").select(
         "doc_id", "next_id", "text",
         F.concat(F.left("text", F.char_length("text") - quarter), F.left(F.coalesce("start", F.lit("")), quarter)).alias("edited"))
 
