@@ -155,7 +155,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, block_wo
                          pa.array(slot), pa.array((slot // size).astype(np.int32)), pa.array(block)],
                         ["shard", "source_no", "slot", "round", "block"])
 
-    tasks = min(len(names) * shards, 1 + int(totals.sum()) // SLOTS_PER_TASK)
+    tasks = max(1, min(len(names) * shards, 1 + int(totals.sum()) // SLOTS_PER_TASK))
     slots = plan.repartition(tasks, "shard", "source_no").mapInArrow(
         fill, "shard int, source_no int, slot long, round int, block long")
     spans = (_document_starts(sizes.filter("size > 0"))
