@@ -11,6 +11,7 @@ from seastate.operators.versions import CLEAN_PROFILES_SQL
 
 CELL = 5
 LAYER = 100
+DEEPEST = 1e6
 
 
 def monthly_climatology(profiles: DataFrame, levels: DataFrame) -> DataFrame:
@@ -18,12 +19,13 @@ def monthly_climatology(profiles: DataFrame, levels: DataFrame) -> DataFrame:
 
     ``profiles`` should hold one version of each profile.  A profile counts once in a layer, with
     the mean of its good values there, however finely it was sampled.  Levels are reduced to
-    those means before they meet their profiles.
+    those means before they meet their profiles.  A pressure beyond ``DEEPEST`` decibar, an infinite
+    one included, belongs to no layer.
     """
     means = (levels.filter(qc_in("pressure_qc"))
              .select("profile_id", valid("pressure").alias("pressure"),
                      *[F.when(qc_in(f"{m}_qc"), valid(m)).alias(m) for m in ("temperature", "salinity")])
-             .filter("pressure IS NOT NULL AND (temperature IS NOT NULL OR salinity IS NOT NULL)")
+             .filter(F.col("pressure").between(-DEEPEST, DEEPEST) & (F.col("temperature").isNotNull() | F.col("salinity").isNotNull()))
              .groupBy("profile_id", (F.floor(F.col("pressure") / LAYER) * LAYER).cast("int").alias("layer"))
              .agg(F.avg("temperature").alias("t"), F.avg("salinity").alias("s")))
     edge = lambda c: (F.floor(F.col(c) / CELL) * CELL).cast("int")

@@ -36,13 +36,17 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def load_plan(landed: DataFrame) -> DataFrame:
-    """``path, basename, reason``: the first good file of each name, and every failing file with its reason."""
-    errors = landed.groupBy("path").agg(F.max("error").alias("error"))
+    """``path, basename, reason``: the first good file of each name, and every failing file with its reason.
+
+    The first is that of the smallest archive name, then path.
+    """
+    errors = landed.groupBy("path").agg(F.max("error").alias("error"), F.min("archive").alias("archive"))
     judged = dec.failure_reason(landed).join(errors, "path").select(
-        "path", dec.basename("path").alias("basename"), F.coalesce("error", "reason").alias("reason"))
-    good = judged.filter("reason IS NULL").groupBy("basename").agg(F.min("path").alias("path"))
+        "path", "archive", dec.basename("path").alias("basename"), F.coalesce("error", "reason").alias("reason"))
+    good = judged.filter("reason IS NULL").groupBy("basename").agg(F.min(F.struct("archive", "path")).alias("first"))
+    good = good.select(F.col("first.path").alias("path"), "basename")
     return (good.select("path", "basename", F.lit(None).cast("string").alias("reason"))
-            .unionByName(judged.filter("reason IS NOT NULL")))
+            .unionByName(judged.filter("reason IS NOT NULL").drop("archive")))
 
 
 def complete_archives(names: DataFrame, files: DataFrame, recorded: DataFrame) -> DataFrame:

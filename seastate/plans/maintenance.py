@@ -59,25 +59,6 @@ def clean_profiles(spark: SparkSession, folder: str) -> DataFrame:
                                         vops.clean_profiles(t.float_profiles, t.float_files))
 
 
-def cascade_changes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Carry the cleaning's profile deletions to levels, recent levels and level flags."""
-    t = Tables(spark, folder)
-    root = run_folder(spark, "cascade_changes")
-    kept = vops.clean_profiles(t.float_profiles, t.float_files)
-    gone_profiles = publish(vops.removed_ids(t.float_profiles, kept), f"{root}/removed_profiles")
-    levels = publish(mops.cascade_delete(t.float_levels, "profile_id", gone_profiles), f"{root}/float_levels")
-    recent = mops.refresh_recent_levels(None, t.float_profiles, t.float_levels, as_of)
-    publish(mops.cascade_delete(recent, "profile_id", gone_profiles), f"{root}/levels_recent")
-    # Levels removed are those of removed profiles: a semi-join with the small removed list,
-    # not an anti-join of two level-sized tables.
-    gone_levels = (t.float_levels.select("id", "profile_id")
-                   .join(gone_profiles.withColumnRenamed("id", "profile_id"), "profile_id", "left_semi")
-                   .select("id"))
-    flags = mops.seed_level_flags(t.float_levels)
-    publish(mops.cascade_delete(flags, "id", gone_levels), f"{root}/level_flags")
-    return levels
-
-
 def refresh_recent_levels(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                           current: DataFrame | None = None) -> DataFrame:
     """Rebuild the recent-levels table and replace it with the new contents."""

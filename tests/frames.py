@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["float_files", "float_profiles", "float_levels", "landed_profiles", "ship_tracks", "ships",
-          "callsigns", "cruises", "cast_stations", "cast_samples", "cast_sample_flags",
+          "callsigns", "cruises", "cast_files", "cast_stations", "cast_samples", "cast_sample_flags",
           "weather_reports", "weather_stations", "weather_records", "pages"]
 
 

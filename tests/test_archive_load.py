@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from seastate.plans.archive_load import load_float_archives
+from seastate.plans.archive_load import load_float_archives, load_plan
 from seastate.sources import netcdf
 from seastate.sources.tables import Tables
 
@@ -59,3 +59,12 @@ def test_loads_each_new_file_once(spark, request, tmp_path, which):
     ledger = spark.read.parquet(f"{tmp_path}/float_files")
     assert ledger.filter("basename LIKE '%.nc'").select("run").distinct().count() == 1
     assert ledger.groupBy("basename").count().filter("count > 1").isEmpty()
+
+
+def test_first_archive_wins_by_name_not_by_joined_path(spark):
+    # Made-up archive names, of which one begins with the other.
+    row = {"reference_date_time": "19500101000000", "platform_number": "1", "pres": [1.0], "error": None}
+    rows = [(f"{a}/x.nc", a, *row.values()) for a in ("a.tgz-2", "a.tgz")]
+    landed = spark.createDataFrame(rows, "path string, archive string, reference_date_time string, platform_number string, "
+                                         "pres array<float>, error string")
+    assert [tuple(r) for r in load_plan(landed).collect()] == [("a.tgz/x.nc", "x.nc", None)]

@@ -7,7 +7,7 @@ import pytest
 from frames import assert_frames_match, duck
 from seastate.operators import maintenance as mops
 from seastate.plans import ingest as jobs
-from seastate.plans import maintenance as mjobs
+from seastate.plans import key_changes as kjobs
 from seastate.sources import landed as dec
 
 CASES = [
@@ -16,7 +16,7 @@ CASES = [
     ("drop_empty_levels", jobs.drop_empty_levels, dec.DROP_EMPTY_LEVELS_SQL),
     ("archive_completion", jobs.archive_completion, dec.ARCHIVE_COMPLETION_SQL),
     ("load_profiles", jobs.load_profiles, dec.LOAD_PROFILES_SQL),
-    ("cascade_changes", mjobs.cascade_changes, mops.CASCADE_CHANGES_SQL),
+    ("cascade_changes", kjobs.cascade_changes, mops.CASCADE_CHANGES_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ from frames import assert_frames_match, duck
 from seastate.operators import maintenance as mops
 from seastate.operators import versions as vops
 from seastate.plans import maintenance as jobs
+from seastate.plans.key_changes import cascade_changes
 from seastate.sources.tables import Tables
 
 CASES = [
@@ -40,7 +41,7 @@ def test_clean_is_idempotent(spark, odd):
 
 def test_cascade_keeps_null_and_dangling_links(spark, odd):
     t = Tables(spark, odd)
-    levels = jobs.cascade_changes(spark, odd)
+    levels = cascade_changes(spark, odd)
     kept = vops.clean_profiles(t.float_profiles, t.float_files)
     gone = vops.removed_ids(t.float_profiles, kept)
     want = t.float_levels.join(gone.withColumnRenamed("id", "profile_id"), "profile_id", "left_anti")
