@@ -107,3 +107,55 @@ def read_cnv_files(spark: SparkSession, path: str, glob: str = "*.cnv") -> DataF
 def scan_ctd_casts(spark: SparkSession, path: str, defaults: dict | None = None) -> DataFrame:
     """One row per cast file under ``path``: hash, name, cruise, time, position and scan series."""
     return parse_cnv(read_cnv_files(spark, path), defaults)
+
+
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+#: Short names of the columns that every received cast must have.
+RECEIVED_SERIES = {"time_s": "timeS", "pressure": "prDM", "temperature": "t090C", "salinity": "sal00"}
+
+
+def parse_received(files: DataFrame) -> DataFrame:
+    """Casts from received files (``path, file_hash, content``), each with the reason why it can't load, if any.
+
+    ``reason`` is the first that applies: no_end, no_cruise, no_datetime, no_position, no_column, or
+    bad_scans where the scans are not as many as announced or lack a number in a column.
+    """
+    text = F.decode("content", "ISO-8859-1")
+    end = r"(?m)^\*END\*[ \t]*$"
+    head = F.when(text.rlike(end), F.split(text, end, 2)[0])
+
+    def after(label: str) -> Column:
+        """Text behind a label, never that of the next line."""
+        return F.nullif(F.regexp_extract(head, rf"(?m)^[*#]+[ \t]*{label}[ \t]*[:=][ \t]*(.*?)[ \t]*$", 1), F.lit(""))
+
+    numbers = F.transform(F.regexp_extract_all(head, F.lit(r"(?m)^#[ \t]*name[ \t]+(\d+)[ \t]*="), 1), lambda n: n.try_cast("int"))
+    codes = F.regexp_extract_all(head, F.lit(r"(?m)^#[ \t]*name[ \t]+\d+[ \t]*=[ \t]*([^:\s]*)"), 1)
+    lines = F.filter(F.transform(F.split(F.split(text, end, 2)[1], r"\r?\n"), lambda l: F.trim(F.translate(l, "\t", " "))),
+                     lambda l: l != "")
+    cut = files.select(
+        "path", "file_hash", head.isNotNull().alias("whole"), after("Cruise").alias("cruise"),
+        F.try_to_timestamp(after(r"NMEA UTC \(Time\)"), F.lit(NMEA_TIME_FORMAT)).alias("datetime"),
+        _coordinate(after("NMEA Latitude")).alias("latitude"), _coordinate(after("NMEA Longitude")).alias("longitude"),
+        after("nvalues").try_cast("long").alias("announced"), after("bad_flag").try_cast("double").alias("bad"),
+        numbers.alias("numbers"), codes.alias("codes"), F.when(head.isNotNull(), lines).alias("lines"))
+    places = [F.get("numbers", F.array_position("codes", F.lit(code)).cast("int") - 1).alias(f"{name}_at")
+              for name, code in RECEIVED_SERIES.items()]
+    good = ((F.size("lines") == F.col("announced")) & F.forall("lines", lambda l: l.rlike(rf"^{NUMBER}( +{NUMBER})*$")
+                                                               & (F.size(F.split(l, " +")) == F.size("codes"))))
+    judged = cut.withColumns({
+        "cells": F.transform("lines", lambda l: F.split(l, " +")), "good": F.coalesce(good, F.lit(False)),
+        **{f"{name}_at": place for name, place in zip(RECEIVED_SERIES, places)}})
+    complete = F.greatest(*[F.col(f"{name}_at").isNull() for name in RECEIVED_SERIES])
+
+    def series(name: str) -> Column:
+        def value(cells: Column) -> Column:
+            v = F.get(cells, F.col(f"{name}_at")).try_cast("double")
+            return F.when(F.col("bad").isNull() | (v != F.col("bad")), v).cast("float")
+        return F.when(F.col("good"), F.transform("cells", value)).alias(name)
+
+    reason = (F.when(~F.col("whole"), "no_end").when(F.col("cruise").isNull(), "no_cruise")
+              .when(F.col("datetime").isNull(), "no_datetime")
+              .when(F.col("latitude").isNull() | F.col("longitude").isNull(), "no_position")
+              .when(complete, "no_column").when(~F.col("good"), "bad_scans"))
+    return judged.select("path", "file_hash", "cruise", "datetime", "latitude", "longitude",
+                         *[series(name) for name in RECEIVED_SERIES], reason.alias("reason"))
