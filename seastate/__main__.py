@@ -16,11 +16,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from seastate.plans import casts, floats, ingest, maintenance, matchup, tracks, weather
+from seastate.plans import archive_load, casts, floats, ingest, key_changes, maintenance, matchup, received_casts, tracks, weather
 from seastate.streaming import ingest as stream_ingest
 from seastate.streaming import track_speed as stream_speed
 
-JOB_MODULES = [floats, matchup, tracks, maintenance, casts, ingest, weather, stream_ingest, stream_speed]
+JOB_MODULES = [floats, matchup, tracks, maintenance, key_changes, casts, received_casts, ingest, archive_load, weather,
+               stream_ingest, stream_speed]
 
 
 def jobs() -> dict:
@@ -30,8 +31,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "folder"] and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return found
 

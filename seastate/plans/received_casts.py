@@ -7,26 +7,17 @@ of the ledger and are tried again.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seastate.operators.ingest import hash_key
 from seastate.operators.maintenance import new_key
 from seastate.plans.io import publish_new
-from seastate.plans.table_store import TableStore
-from seastate.session import checkpoint_root
+from seastate.plans.table_store import folder_store
 from seastate.sources.cnv import RECEIVED_SERIES, parse_received
 from seastate.sources.tables import Tables
 
 
-def folder_store(spark: SparkSession, job: str, folder: str, root: str | None = None) -> TableStore:
-    """The tables that all runs of a job keep for one data folder."""
-    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return TableStore(spark, root or f"{checkpoint_root(spark)}/{job}/{name}")
-
-
 def new_receipts(files: DataFrame, recorded: DataFrame) -> DataFrame:
     """``path, file_hash, loads`` of received files that no ledger has; of equal bytes the smallest path loads."""
     known = recorded.select(F.lower(F.trim("file_hash")).alias("file_hash")).filter("file_hash IS NOT NULL").distinct()

@@ -216,3 +216,26 @@ def test_profiles_of_one_file_may_arrive_in_two_batches(spark, small):
     whole = sing.stream_ingest(spark, _ingest_folder(small, [pa.concat_tables([first, second])]))
     split = sing.stream_ingest(spark, _ingest_folder(small, [first, second]), max_files=1)
     assert _rows(split) == _rows(whole)
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_file_fails_as_a_whole_over_two_batches(spark, small, order):
+    """Every delayed-mode file gets a made-up second profile without a platform, which comes before or after it."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    landed = pq.read_table(os.path.join(small, "landed_profiles.parquet"))
+    failing = landed.filter(pc.equal(pc.utf8_trim_whitespace(landed["data_mode"]), "D"))
+    for column, values in (("profile_index", pa.array([1] * len(failing), landed.schema.field("profile_index").type)),
+                           ("platform_number", pa.array([" "] * len(failing)))):
+        at = failing.schema.get_field_index(column)
+        failing = failing.set_column(at, failing.schema.field(at), values)
+    parts = [landed, failing]
+    whole = sing.stream_ingest(spark, _ingest_folder(small, [pa.concat_tables(parts)]))
+    root = tempfile.mkdtemp(prefix="seastate-stream-out-")
+    split = sing.stream_ingest(spark, _ingest_folder(small, [parts[i] for i in order]), root=root, max_files=1)
+    assert _rows(split) == _rows(whole)
+    assert split.filter("origin_path IS NOT NULL AND data_mode = 'D'").isEmpty()
+    names = {r.basename for r in sing.loaded_files(spark, root).collect()}
+    assert names == {r.origin_path.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{root}/float_profiles_added").join(
+        spark.read.parquet(f"{root}/withdrawn"), "id", "left_anti").collect()}
