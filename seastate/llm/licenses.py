@@ -11,17 +11,19 @@ with A-Z lower-cased.  Two searches run over every document:
   filter), at least ``ceil(t * n)`` template words in all (length filter), and enough
   of the template's words from the first shared one on (positional filter).
 
-Blocks are ``2 * STRIDE`` words long and start every ``STRIDE`` words, so every passage
-of at most ``STRIDE`` words lies whole inside one of them.
+Each notice has blocks of its own, twice as long as the notice and starting every notice length,
+so a copy of it lies whole inside one of them wherever it begins.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seastate.llm.license_notices import NOTICES
 from seastate.plans.io import publish_new
 
 PHRASES = {
@@ -30,21 +32,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening sentences of common public licence notices, as words.
-NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-           "and associated documentation files to deal in the software without restriction",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
-    "apache-2": "licensed under the apache license version 2 0 you may not use this file except in "
-                "compliance with the license",
-    "gpl": "this work is licensed under the gnu general public license version 3",
-    "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of "
-                  "the gnu general public license as published by the free software foundation",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-}
 CONTAINMENT = 0.8
-STRIDE = 64
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
@@ -56,6 +44,11 @@ def spaced_words(text: Column) -> Column:
     return F.concat(F.lit(" "), F.ltrim(F.rtrim(between)), F.lit(" "))
 
 
+def notice_words(notice: str) -> list[str]:
+    """The words of a notice by the rule of :func:`spaced_words`."""
+    return re.findall("[a-z0-9]+", notice.lower())
+
+
 def _with_words(docs: DataFrame) -> DataFrame:
     """``doc_id, spaced``; the array in between makes Spark compute the words once, however often they are used."""
     once = F.array(F.struct("doc_id", spaced_words(F.col("text")).alias("spaced")))
@@ -86,7 +79,7 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def ordered_templates(present: DataFrame, notices: dict[str, str], containment: float) -> list[tuple]:
-    """``(label, words from rare to frequent, words a match needs)`` per notice.
+    """``(label, words from rare to frequent, words a match needs, length)`` per notice.
 
     ``present`` has one row per document and template word it holds.  The result is as
     large as the notices, however many documents there are.
@@ -94,26 +87,31 @@ def ordered_templates(present: DataFrame, notices: dict[str, str], containment:
     held = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}
     out = []
     for label, text in notices.items():
-        ordered = sorted(set(text.split()), key=lambda w: (held.get(w, 0), w))
-        out.append((label, ordered, math.ceil(containment * len(ordered) - 1e-9)))
+        words = notice_words(text)
+        ordered = sorted(set(words), key=lambda w: (held.get(w, 0), w))
+        out.append((label, ordered, _needed(ordered, containment), len(words)))
     return out
 
 
-def notice_matches(docs: DataFrame, templates: list[tuple], stride: int = STRIDE) -> DataFrame:
-    """``doc_id, label, containment`` of each notice that some block of the document matches."""
+def _needed(distinct, containment: float) -> int:
+    return math.ceil(containment * len(distinct) - 1e-9)
+
+
+def notice_matches(docs: DataFrame, templates: list[tuple]) -> DataFrame:
+    """``doc_id, label, containment`` of each notice that some block of the document matches.
+
+    ``docs`` has ``doc_id, words``.
+    """
     spark = docs.sparkSession
-    ranked = [(label, word, place, len(ordered), needed)
-              for label, ordered, needed in templates for place, word in enumerate(ordered)]
-    terms = spark.createDataFrame(ranked, "label string, word string, place int, size int, needed int")
-    vocabulary = sorted({word for _, word, *_ in ranked})
-    prefix = sorted({w for _, ordered, needed in templates for w in ordered[:len(ordered) - needed + 1]})
+    ranked = [(label, word, place, len(ordered), needed, length)
+              for label, ordered, needed, length in templates for place, word in enumerate(ordered)]
+    terms = spark.createDataFrame(ranked, "label string, word string, place int, size int, needed int, length int")
+    prefix = sorted({w for _, ordered, needed, _ in templates for w in ordered[:len(ordered) - needed + 1]})
 
     spots = (docs.filter(F.arrays_overlap("words", F.array(*map(F.lit, prefix))))
-             .select("doc_id", F.posexplode("words").alias("at", "word"))
-             .filter(F.col("word").isin(vocabulary)))
-    block = F.floor(F.col("at") / stride)
-    spots = spots.select("doc_id", "word", F.explode(F.array(block - 1, block)).alias("block"))
-    held = spots.distinct().join(F.broadcast(terms), "word")
+             .select("doc_id", F.posexplode("words").alias("at", "word")).join(F.broadcast(terms), "word"))
+    block = F.floor(F.col("at") / F.col("length"))
+    held = spots.select("doc_id", "label", "place", "size", "needed", F.explode(F.array(block - 1, block)).alias("block")).distinct()
     shared = held.groupBy("doc_id", "block", "label").agg(
         F.count(F.lit(1)).alias("overlap"), F.min("place").alias("first"),
         F.first("size").alias("size"), F.first("needed").alias("needed"))
@@ -129,25 +127,24 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     Columns: ``doc_id, n_words, n_base`` (places of phrases), ``first_word, last_word``
     (their smallest and largest start, NULL without one), ``base_labels`` and ``labels``
     (sorted, comma-joined; ``labels`` has those of matched notices too) and ``score``: 1
-    with a phrase, else the best containment of a matched notice, else 0.
+    with a phrase, else the best containment of a matched notice, else 0.  ``doc_id`` must be unique.
+
+    Texts are read once.  Only a text that holds enough words of some notice keeps its words for the join.
     """
     spark = docs.sparkSession
-    vocabulary = sorted({w for text in notices.values() for w in text.split()})
+    templates = {label: sorted(set(notice_words(text))) for label, text in notices.items()}
+    vocabulary = sorted(set().union(*templates.values()))
     told = _with_words(docs).withColumns({
         "n_words": F.when(F.col("spaced") == "  ", 0).otherwise(_count_spaces(F.col("spaced")) - 1).cast("long"),
         "present": F.array_intersect(F.split("spaced", " "), F.array(*map(F.lit, vocabulary)))})
-    told = phrase_places(told, phrases).drop("spaced")
+    enough = F.lit(False)
+    for words in templates.values():
+        enough |= F.size(F.array_intersect("present", F.array(*map(F.lit, words)))) >= _needed(words, containment)
+    told = phrase_places(told, phrases).withColumn("words", F.when(enough, F.split(F.trim("spaced"), " "))).drop("spaced")
     told = publish_new(spark, "license_phrases", told)
 
-    templates = ordered_templates(told.select(F.explode("present").alias("word")), notices, containment)
-    least = min(needed for _, _, needed in templates)
-    likely = told.filter(F.size("present") >= least).select("doc_id", "present")
-    enough = F.lit(False)
-    for _, ordered, needed in templates:
-        enough |= F.size(F.array_intersect("present", F.array(*map(F.lit, ordered)))) >= needed
-    texts = docs.select("doc_id", "text").join(likely.filter(enough).select("doc_id"), "doc_id", "left_semi")
-    told_words = _with_words(texts).select("doc_id", F.split(F.trim("spaced"), " ").alias("words"))
-    matches = notice_matches(told_words, templates)
+    ordered = ordered_templates(told.select(F.explode("present").alias("word")), notices, containment)
+    matches = notice_matches(told.filter("words IS NOT NULL").select("doc_id", "words"), ordered)
     matches = matches.groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
 
     both = F.array_sort(F.array_union("base_labels", F.coalesce("more", F.array().cast("array<string>"))))

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seastate.llm.bit_table import bit_table
 from seastate.llm.components import connected_components
 from seastate.llm.textarrays import lower, mix, per_text, text_slices, word_bounds, word_hashes
 from seastate.plans.io import publish_new
@@ -104,15 +105,22 @@ def signatures(docs: DataFrame) -> DataFrame:
         + ", ".join(f"{name} long" for name in (*SKETCH, *SET_SKETCH)))
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the candidates, and of a few others that their bit table lets pass."""
+    table = bit_table(candidates.select(F.xxhash64("doc_id").alias("key")), ["key"])
+
+    def chosen(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(table.value.find(batch.column("key").to_numpy().view(np.uint64))))
+
     def build(batches):
-        for batch, data, offsets in text_slices(batches):
+        for batch, data, offsets in text_slices(chosen(batches)):
             sets, firsts = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(sets.view(np.int64)))],
                 ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(build, "doc_id long, shingles array<long>")
 
 
 def _alike(similarity: float):
@@ -153,8 +161,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     facts = firsts.drop("bands", "set_a", "set_b").join(degree, "doc_id")
     facts = publish_new(spark, "candidate_facts", facts)
     members = publish_new(spark, "band_members", banded.select("key", "doc_id").join(facts, "doc_id"))
-    candidates = facts.select("doc_id")
-    sets = publish_new(spark, "shingle_sets", _sets(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")))
+    sets = publish_new(spark, "shingle_sets", _sets(docs, facts))
 
     hubs = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max_by("doc_id", "degree").alias("top"))
     hubs = hubs.select("key", F.explode(F.array_distinct(F.array("low", "top"))).alias("doc_id")).join(facts, "doc_id")

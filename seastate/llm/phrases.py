@@ -25,6 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seastate.llm.bit_table import bit_table, pair_keys
 from seastate.llm.textarrays import lower, mix, take_strings, text_slices, word_bounds, word_hashes
 from seastate.plans.io import publish_new
 
@@ -32,17 +33,11 @@ LEAST_COUNT = 10
 BEST = 2000
 SUBSUMED_PERCENT = 50
 SCORE_UNIT = 1_000_000
-TABLE_BITS = 27
 HOT_SHARE = 1e-3
 COMBINED = 1 << 21
 SLICE_BYTES = 1 << 22
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
-_PAIR = np.uint64(0xD6E8FEB86659FD93)
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * _PAIR + second)
 
 
 def _words(batches) -> Iterator[tuple]:
@@ -81,34 +76,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("lang", "word", "w").agg(F.sum("f").alias("f")))
 
 
-class _Table:
-    """Which keys may be frequent: one bit per hash, in a table of fixed size."""
-
-    def __init__(self, slots: np.ndarray, bits: np.ndarray):
-        self.table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.uint64)
-        self.table[slots] = bits
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        slot = keys >> np.uint64(64 - TABLE_BITS)
-        return (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-
-
-def _bit_table(frequent: DataFrame, columns: list[str]) -> Broadcast:
-    """The table of the hashes in one column, or of the pair keys of two."""
-    def place(batches):
-        for batch in batches:
-            keys = [batch.column(c).to_numpy().view(np.uint64) for c in columns]
-            slot = (keys[0] if len(keys) == 1 else pair_keys(*keys)) >> np.uint64(64 - TABLE_BITS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((slot >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (slot & np.uint64(63))).view(np.int64))],
-                ["slot", "bits"])
-
-    found = (frequent.select(columns).mapInArrow(place, "slot long, bits long")
-             .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
-    return frequent.sparkSession.sparkContext.broadcast(
-        _Table(found.column("slot").to_numpy(), found.column("bits").to_numpy().view(np.uint64)))
-
-
 def _hot(counts: DataFrame, columns: list[str], total: int) -> np.ndarray:
     """Keys that make up at least ``HOT_SHARE`` of all words; there cannot be more than its inverse."""
     rows = counts.filter(F.col("f") >= total * HOT_SHARE).select(columns).collect()
@@ -192,10 +159,10 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, best: int = BEST) ->
     total = counted.agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0]
     words = counted.filter(F.col("f") >= least)
 
-    table = _bit_table(words, ["w"])
+    table = bit_table(words, ["w"])
     pairs = publish_new(spark, "phrase_pairs", stripes(texts, 1, table, _hot(words, ["w"], total), least).select(
         "a", F.col("next").alias("b"), "f"))
-    table = _bit_table(pairs, ["a", "b"])
+    table = bit_table(pairs, ["a", "b"])
     triples = publish_new(spark, "phrase_triples", stripes(texts, 2, table, _hot(pairs, ["a", "b"], total), least).select(
         "a", "b", F.col("next").alias("c"), "f"))
 

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,10 @@ class Vocabulary:
     spell: np.ndarray
     unknown: float
 
+    def __reduce__(self):
+        """Only the pieces travel; the lookup tables are built where they are needed."""
+        return Vocabulary, (self.texts, self.scores, self.spell, self.unknown)
+
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=1)
         starts = {p[:n]: (_NEVER, 0) for p in self.scores for n in range(1, len(p))}  # a string that starts no piece ends a search
@@ -226,9 +231,9 @@ def decode(v: Vocabulary, ids: np.ndarray) -> bytes:
     return v.bytes[ranges(v.begins[ids], v.lengths[ids])].tobytes()[1:]
 
 
-def _long_texts(v: Vocabulary, docs: DataFrame, chunk: int) -> DataFrame:
+def _long_texts(shared: Broadcast, docs: DataFrame, chunk: int) -> DataFrame:
     """``doc_id, row, chunk, ids`` of texts longer than ``chunk`` bytes."""
-    spark, reach = docs.sparkSession, v.longest
+    spark, reach = docs.sparkSession, shared.value.longest
 
     def split(batches):
         for batch in batches:
@@ -252,6 +257,7 @@ def _long_texts(v: Vocabulary, docs: DataFrame, chunk: int) -> DataFrame:
         return (first, last) if first >= 0 else (size, size)
 
     def matrices(batches):
+        v = shared.value
         for batch in batches:
             for row, number, size, data in zip(*(c.to_pylist() for c in batch.columns)):
                 first, last = cuts(data, size)
@@ -281,6 +287,7 @@ def _long_texts(v: Vocabulary, docs: DataFrame, chunk: int) -> DataFrame:
     bounds = scores.groupBy("row").applyInArrow(boundaries, "row long, chunk long, from long, to long")
 
     def traced(batches):
+        v = shared.value
         for batch in batches:
             for i, row, number, size, data, begin, end in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "chunk", "size", "data", "from", "to"))):
                 first, last = cuts(data, size)
@@ -302,17 +309,21 @@ def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUN
     A NULL or empty text has no ids.  Texts longer than ``chunk`` bytes are encoded in chunks,
     which are put together again.
     """
+    return _encoded(docs, docs.sparkSession.sparkContext.broadcast(vocabulary), chunk)
+
+
+def _encoded(docs: DataFrame, shared: Broadcast, chunk: int) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0))
 
     def encode(batches):
         for batch, data, offsets in text_slices(batches, limit=SLICE_BYTES, rows=1 << 15):
-            ids, bounds = encode_slice(vocabulary, data, offsets)
+            ids, bounds = encode_slice(shared.value, data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))], ["doc_id", "ids"])
 
     own = docs.select("doc_id", "text")
     short = own.filter(size <= chunk).mapInArrow(encode, "doc_id long, ids array<int>")
-    parts = _long_texts(vocabulary, own.filter(size > chunk), chunk).groupBy("row").agg(
+    parts = _long_texts(shared, own.filter(size > chunk), chunk).groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "ids"))), lambda p: p.ids)).alias("ids"))
     return short.unionByName(parts.drop("row"))
@@ -324,18 +335,20 @@ def encoding_report(docs: DataFrame, vocabulary: Vocabulary, chunk: int = CHUNK)
     ``ids_sha256`` covers the ids as little-endian 32-bit numbers.  ``n_bytes`` and
     ``text_sha256`` are those of the text decoded from them.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
     def digest(batches):
         for batch in batches:
             ids, own = batch.column("ids"), []
             values, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
             for a, b in zip(bounds[:-1], bounds[1:]):
-                text = decode(vocabulary, values[a:b])
+                text = decode(shared.value, values[a:b])
                 own.append((b - a, len(text), hashlib.sha256(values[a:b].astype("<i4").tobytes()).hexdigest(), hashlib.sha256(text).hexdigest()))
             columns = list(zip(*own)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string()), pa.array(columns[3], pa.string())],
                 ["doc_id", "n_pieces", "n_bytes", "ids_sha256", "text_sha256"])
 
-    return encoded_documents(docs, vocabulary, chunk).mapInArrow(
+    return _encoded(docs, shared, chunk).mapInArrow(
         digest, "doc_id long, n_pieces long, n_bytes long, ids_sha256 string, text_sha256 string")
 
