@@ -2,9 +2,9 @@
 
 Each language has smoothed probabilities of lower-cased byte trigrams.  A text is read as
 segments of ``SEGMENT`` trigrams, each written in one language; expectation-maximisation
-estimates the share of every language in the text.  Of the texts' best one, two or three
-languages the set with the highest likelihood, less a penalty per further language, is
-taken, and the language with the largest share in it is the prediction.
+estimates the share of every language in the text.  Languages are added, the most likely first,
+for as long as the likelihood less a penalty per further language rises.  The one with the largest
+share is the prediction.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from seastate.llm.textarrays import lower, per_text, text_slices
 
 SAMPLE_DOCUMENTS = 20_000  # of each language
 SEGMENT = 32
-MOST_LANGUAGES = 3
 PENALTY = 6.0  # log-likelihood that a further language must gain, besides log(segments)
 ROUNDS = 8
 UNDETERMINED = "und"
@@ -90,8 +89,11 @@ def _shares(p: np.ndarray, owner: np.ndarray, firsts: np.ndarray, allowed: np.nd
     return shares
 
 
-def language_mixture(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Shares of the chosen languages per text of a slice; zeros where a text has no trigram."""
+def language_mixture(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the chosen languages per text of a slice, zeros where a text has no trigram, and how they fit.
+
+    The fit is the mean log-likelihood of a trigram above that of chance, all trigrams being equal.
+    """
     grams, lengths = _grams(data), np.diff(offsets)
     begins = offsets[:-1] + np.minimum(2, lengths)  # the first two bytes end no trigram
     counts = -(-(offsets[1:] - begins) // SEGMENT)
@@ -100,7 +102,7 @@ def language_mixture(model: LanguageModel, data: np.ndarray, offsets: np.ndarray
     starts = begins[owner] + (np.arange(len(owner)) - firsts[owner]) * SEGMENT
     shape = (len(lengths), len(model.languages))
     if not len(owner):
-        return np.zeros(shape)
+        return np.zeros(shape), np.zeros(len(lengths))
     logs = np.empty((len(owner), shape[1]))
     keep = np.ones(len(data), dtype=bool)
     for i in (0, 1):
@@ -113,37 +115,42 @@ def language_mixture(model: LanguageModel, data: np.ndarray, offsets: np.ndarray
     everything = np.ones(shape)
     order = np.argsort(-_shares(p, owner, firsts, everything), axis=1, kind="stable")
     best, chosen = np.full(shape[0], -np.inf), np.zeros(shape)
-    for k in range(1, min(MOST_LANGUAGES, shape[1]) + 1):
+    above = np.zeros(shape[0])
+    chance = per_text(top[:, 0], firsts) + np.maximum(lengths - 2, 0) * np.log(_GRAMS)
+    for k in range(1, shape[1] + 1):
         allowed = np.zeros(shape)
         np.put_along_axis(allowed, order[:, :k], 1.0, axis=1)
         shares = _shares(p, owner, firsts, allowed) if k > 1 else allowed
         fit = per_text(np.log((p * shares[owner]).sum(axis=1) + 1e-300), firsts)
-        fit -= (k - 1) * (PENALTY + np.log(np.maximum(counts, 1)))
-        better = fit > best
-        best[better], chosen[better] = fit[better], shares[better]
+        less = fit - (k - 1) * (PENALTY + np.log(np.maximum(counts, 1)))
+        better = less > best
+        if not better.any():
+            break
+        best[better], chosen[better], above[better] = less[better], shares[better], (fit + chance)[better]
     chosen[counts == 0] = 0
-    return chosen
+    return chosen, above / np.maximum(lengths - 2, 1)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every document, from its text alone.
+    """``doc_id, lang_pred, score, fit`` for every document, from its text alone.
 
-    ``score`` is the predicted language's share of the text.  A text that is NULL or has no
+    ``score`` is the predicted language's share of the text.  ``fit`` tells how well all chosen languages
+    explain it: a text that they explain less well than chance is below 0.  A text that is NULL or has no
     letter is ``und`` with score 0, as is every text if the model has no language.  Texts of
     one or two bytes take the first language with equal evidence.
     """
     def predict(batches):
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch, data, offsets in text_slices(batches):
-            shares = language_mixture(model, data, offsets) if model.languages else np.zeros((batch.num_rows, 1))
+            shares, fit = language_mixture(model, data, offsets) if model.languages else (np.zeros((batch.num_rows, 1)), np.zeros(batch.num_rows))
             letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             best = np.where(letters, shares.argmax(axis=1), len(names) - 1)
             score = np.where(letters, np.clip(shares.max(axis=1), 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(fit)],
+                                             ["doc_id", "lang_pred", "score", "fit"])
 
     letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("letters")
-    return docs.select("doc_id", "text", letters).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text", letters).mapInArrow(predict, "doc_id long, lang_pred string, score double, fit double")
 
 
 def held_out(folds: int, fold: int):
@@ -157,13 +164,13 @@ def languages_with_holdout(docs: DataFrame, folds: int = 4, fold: int = 2) -> Da
     return identify_languages(docs, model).select("doc_id", held_out(folds, fold).alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` whose main language is known and covers at least ``least`` of the text; ``lang`` holds it.
+def keep_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` that known languages explain better than chance, one or several; ``lang`` holds the main one.
 
-    The model is fit on the documents that have a language.  Without any, nothing is known and no
+    Texts without a letter go.  Texts of one or two bytes have no trigram to judge and stay.  The model is fit on the documents that have a language.  Without any, nothing is known and no
     document stays.
     """
     found = identify_languages(docs, fit_languages(docs))
-    found = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
+    found = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("fit") >= 0))
     found = found.select("doc_id", F.col("lang_pred").alias("_found_lang"))
     return docs.join(found, "doc_id").withColumn("lang", F.col("_found_lang")).select(docs.columns)

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from seastate.llm.language import fit_languages, identify_languages, keep_known_languages, languages_with_holdout
@@ -49,6 +51,18 @@ def test_filter_keeps_columns_and_clean_documents(spark, medium):
     assert kept.count() > 0.9 * docs.filter("text RLIKE '[a-z]'").count()
 
 
+def test_filter_keeps_clean_texts_in_several_languages_and_drops_noise(spark, medium):
+    docs = Tables(spark, medium).documents
+    long = {r.lang: r.text for r in docs.filter("length(text) > 2000 AND text NOT LIKE '%$%'").orderBy("doc_id").collect()}
+    parts = [long[lang][:1000] for lang in ("en", "fr", "de", "es")]
+    rng = random.Random(1)
+    noise = "".join(rng.choices("qxzjkwvyQXZJ", k=3000))
+    texts = [" ".join(parts[:3]), " ".join(parts), " ".join(p[:200] for p in parts), noise, "12345 678", None]
+    added = documents(spark, texts, lang=None).withColumn("doc_id", F.col("doc_id") + 10**9)
+    kept = keep_known_languages(docs.unionByName(added)).filter(F.col("doc_id") >= 10**9)
+    assert {r.doc_id - 10**9 for r in kept.collect()} == {0, 1, 2}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert languages_with_holdout(empty).count() == 0
