@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ GATES = 24
 STEPS = 32  # of the correction table
 SLICE_BYTES = 1 << 22
 HOT_TOKENS = 512
-BUCKET_PAIRS = 1 << 22
+BUCKET_PAIRS = 1 << 21
 _BATCH = 1 << 13  # tokens handled at once, few enough for the processor's cache
 _CLOSE = 32
 _FINE = 4096  # steps of the log-odds when scoring
@@ -197,16 +198,15 @@ def _fit_weights(tokens: DataFrame, counts) -> tuple[np.ndarray, np.ndarray]:
                         if i != j:
                             seen[:, j, i] += both
             weights += np.clip(np.linalg.solve(seen + np.eye(k) * 1e-3, slope[..., None])[..., 0], -0.5, 0.5)
-        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()]) for a in (weights, seen, actual)], ["weights", "seen", "actual"])
+        parts = np.concatenate([np.einsum("gij,gj->gi", seen, weights).reshape(-1), seen.reshape(-1), actual.reshape(-1)])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(parts)], ["place", "part"])
 
-    top, bottom, actual = np.zeros((GATES, k)), np.tile(np.eye(k) * 1e-6, (GATES, 1, 1)), np.zeros((2, GATES, STEPS))
-    top += first * 1e-6
-    for row in tokens.mapInArrow(learn, "weights binary, seen binary, actual binary").toLocalIterator():
-        seen = np.frombuffer(row.seen).reshape(GATES, k, k)
-        top += np.einsum("gij,gj->gi", seen, np.frombuffer(row.weights).reshape(GATES, k))
-        bottom += seen
-        actual += np.frombuffer(row.actual).reshape(actual.shape)
-    return np.linalg.solve(bottom, top[..., None])[..., 0], actual
+    added = tokens.mapInArrow(learn, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toArrow()
+    sums = np.zeros(GATES * (k + k * k + 2 * STEPS))
+    sums[added.column("place").to_numpy()] = added.column("part").to_numpy()
+    top, bottom, actual = np.split(sums, [GATES * k, GATES * (k + k * k)])
+    top, bottom = top.reshape(GATES, k) + first * 1e-6, bottom.reshape(GATES, k, k) + np.eye(k) * 1e-6
+    return np.linalg.solve(bottom, top[..., None])[..., 0], actual.reshape(2, GATES, STEPS)
 
 
 def token_log10(model: BitMixer, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -304,7 +304,8 @@ def _order_gains(docs: DataFrame, frequent, pairs: np.ndarray, prior: float, end
     def deal(batches):
         keys, known = frequent.value
         index, known, model = HashIndex(keys, 20), np.append(known, 0.0), mixer()
-        for batch, data, offsets in text_slices(batches, limit=SLICE_BYTES):
+        first = TaskContext.get().partitionId() << 32
+        for number, (batch, data, offsets) in enumerate(text_slices(batches, limit=SLICE_BYTES), first):
             data = lower(data)
             starts, ends, token, before, owner, words = _followed(data, offsets)
             place = index.find(token).astype(np.int64)
@@ -321,29 +322,48 @@ def _order_gains(docs: DataFrame, frequent, pairs: np.ndarray, prior: float, end
             ids, training = batch.column("doc_id").to_numpy(), batch.column("training").to_numpy(zero_copy_only=False)
             key = mix(before[~both] * np.uint64(0x9E3779B97F4A7C15) + token[~both])
             bucket = (key % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            key, log10_q = key[order], log10_q[~both][order].astype(np.float32)
-            sizes = np.bincount(bucket * len(ids) + owner[~both], minlength=buckets * len(ids)).reshape(buckets, -1)
-            bounds = np.concatenate(([0], np.cumsum(sizes.sum(axis=1))))
-            rows = [(int(ids[0]) % buckets, b"", b"", b"", b"", b"", ids.tobytes(), gain.tobytes())]
-            for b in np.flatnonzero(np.diff(bounds)):
-                at, held = slice(bounds[b], bounds[b + 1]), np.flatnonzero(sizes[b])
-                rows.append((b, ids[held].tobytes(), sizes[b][held].astype(np.int32).tobytes(), training[held].tobytes(), key[at].tobytes(), log10_q[at].tobytes(), b"", b""))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] + [pa.binary()] * 7)],
-                                             ["bucket", "ids", "sizes", "training", "keys", "log10_q", "hot_ids", "hot_gains"])
+            order = np.argsort(bucket, kind="stable")  # texts stay in order within a bucket
+            bucket, key, log10_q = bucket[order], key[order], log10_q[~both][order].astype(np.float32)
+            text = owner[~both][order].astype(np.int32)
+            bounds = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))) if len(bucket) else [0]
+            rows = [(number % buckets, number, ids.tobytes(), gain.tobytes(), b"", b"", b"", b"")]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                rows.append((int(bucket[a]), number, b"", b"", text[a:b].tobytes(), training[text[a:b]].tobytes(), key[a:b].tobytes(), log10_q[a:b].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 6)],
+                                             ["bucket", "slice", "ids", "gains", "texts", "training", "keys", "log10_q"])
+
+    def joined(table: pa.Table, name: str, kind) -> np.ndarray:
+        return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
     def meet(table: pa.Table) -> pa.Table:
-        def joined(name, kind):
-            return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-
-        ids, sizes = joined("ids", np.int64), joined("sizes", np.int32)
-        which = np.unique(joined("keys", np.uint64), return_inverse=True)[1]
-        n = np.bincount(which, np.repeat(joined("training", bool), sizes))[which]
-        gain = np.bincount(np.repeat(np.arange(len(ids)), sizes), _gain(n, joined("log10_q", np.float32).astype(float), prior), len(ids))
-        return pa.table({"doc_id": np.concatenate((ids, joined("hot_ids", np.int64))), "gain": np.concatenate((gain, joined("hot_gains", float)))})
-
-    dealt = docs.mapInArrow(deal, "bucket long, ids binary, sizes binary, training binary, keys binary, log10_q binary, hot_ids binary, hot_gains binary")
-    return dealt.groupBy("bucket").applyInArrow(meet, "doc_id long, gain double").groupBy("doc_id").agg(F.sum("gain").alias("gain"))
+        """Per slice, its texts with pairs in this bucket and what these add."""
+        which = np.unique(joined(table, "keys", np.uint64), return_inverse=True)[1]
+        n = np.bincount(which, joined(table, "training", bool))[which]
+        gain = _gain(n, joined(table, "log10_q", np.float32).astype(float), prior)
+        texts, gains, at = [], [], 0
+        for own, whole in zip(table.column("texts"), table.column("gains")):
+            text = np.frombuffer(own.as_buffer(), np.int32)
+            begins = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1]))) if len(text) else np.zeros(0, np.int64)
+            texts.append(text[begins].tobytes())
+            gains.append(np.add.reduceat(gain[at:at + len(text)], begins).astype(np.float32).tobytes() if len(text) else whole.as_py())
+            at += len(text)
+        return pa.table({"slice": table.column("slice"), "ids": table.column("ids"), "texts": texts, "gains": gains})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        """The texts of a slice with the sum over all buckets."""
+        ids = joined(table, "ids", np.int64)
+        total = np.zeros(len(ids))
+        for own, whole, gains in zip(table.column("texts"), table.column("ids"), table.column("gains")):
+            if len(whole.as_buffer()):
+                total += np.frombuffer(gains.as_buffer(), float)
+            else:
+                total[np.frombuffer(own.as_buffer(), np.int32)] += np.frombuffer(gains.as_buffer(), np.float32)
+        return pa.table({"doc_id": ids, "gain": total})
+
+    dealt = docs.mapInArrow(deal, "bucket long, slice long, ids binary, gains binary, texts binary, training binary, keys binary, log10_q binary")
+    return (dealt.groupBy("bucket").applyInArrow(meet, "slice long, ids binary, texts binary, gains binary")
+            .groupBy("slice").applyInArrow(add_up, "doc_id long, gain double")
+            .groupBy("doc_id").agg(F.max("gain").alias("gain")))  # repeated rows gain the same
 
 
 def score_texts(docs: DataFrame, training: Column, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
