@@ -75,23 +75,49 @@ def seed_level_flags(levels: DataFrame, flags: DataFrame | None = None) -> DataF
     return flags.unionByName(fresh.join(flags.select("id"), "id", "left_anti"))
 
 
-def _violations(table: str, rule: str, column: str, key: F.Column, rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(F.coalesce(key, F.lit("")).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                    F.lit(column).alias("column_name"), "key_value", "n"))
-
-
-def primary_key_violations(df: DataFrame, table: str, col: str) -> DataFrame:
-    """NULL keys, and keys held by more than one row, from one count per key."""
-    return (df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            .filter((F.col("n") > 1) | F.col(col).isNull())
-            .select(F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(col).alias("column_name"),
-                    F.coalesce(F.col(col).cast("string"), F.lit("")).alias("key_value"), "n"))
-
-
-def not_null_violations(df: DataFrame, table: str, col: str) -> DataFrame:
-    return _violations(table, "not_null", col, F.lit(None).cast("string"), df.filter(F.col(col).isNull()))
+#: Each table with a key, its key, and the link that other rows hold to it: child, column, and whether it may be NULL.
+KEYED = [
+    ("float_files", "id", "float_profiles", "file_id", True),
+    ("float_profiles", "id", "float_levels", "profile_id", True),
+    ("float_levels", "id", None, None, True),
+    ("cruises", "id", "cast_stations", "cruise_id", True),
+    ("cast_stations", "id", "cast_samples", "station_id", False),
+    ("cast_samples", "id", "cast_sample_flags", "id", False),
+    ("ships", "imono", "callsigns", "ship_id", True),
+]
+
+
+def key_counts(t) -> DataFrame:
+    """``parent`` (place in ``KEYED``), ``value``, ``keys`` and ``links``: how often each value is a key, and a link to it.
+
+    Every table is read once: a row gives its own key and its link side by side.
+    """
+    uses: dict[str, list] = {}
+    for place, (parent, key, child, column, _) in enumerate(KEYED):
+        uses.setdefault(parent, []).append((place, key, True))
+        if child:
+            uses.setdefault(child, []).append((place, column, False))
+    rows = [getattr(t, table).select(F.inline(F.array(*[
+        F.struct(F.lit(place).alias("parent"), F.col(column).cast("long").alias("value"), F.lit(is_key).alias("is_key"))
+        for place, column, is_key in found]))) for table, found in uses.items()]
+    return (reduce(DataFrame.unionByName, rows).groupBy("parent", "value")
+            .agg(F.count_if("is_key").alias("keys"), F.count_if(~F.col("is_key")).alias("links")))
+
+
+def key_violations(counts: DataFrame) -> DataFrame:
+    """Repeated and NULL keys, NULL links where none may be, and links to no row."""
+    value, found = F.col("value"), []
+    for place, (parent, key, child, column, may_be_null) in enumerate(KEYED):
+        here = F.col("parent") == place
+        found.append((here & ((F.col("keys") > 1) | (value.isNull() & (F.col("keys") > 0))), parent, "primary_key", key, "keys"))
+        if child:
+            found.append((here & value.isNotNull() & (F.col("links") > 0) & (F.col("keys") == 0), child, "foreign_key", column, "links"))
+        if not may_be_null:
+            found.append((here & value.isNull() & (F.col("links") > 0), child, "not_null", column, "links"))
+    broken = [F.when(when, F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                                    F.coalesce(value.cast("string"), F.lit("")).alias("key_value"), F.col(n).alias("n")))
+              for when, table, rule, column, n in found]
+    return counts.filter((F.col("keys") != 1) | value.isNull()).select(F.inline(F.array_compact(F.array(*broken))))
 
 
 def unique_violations(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
@@ -104,37 +130,13 @@ def unique_violations(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
                     F.concat_ws("/", *[F.col(c).cast("string") for c in cols]).alias("key_value"), "n"))
 
 
-def foreign_key_violations(child: DataFrame, table: str, col: str, parent: DataFrame,
-                           parent_col: str) -> DataFrame:
-    """Non-NULL links to no parent row, one row per dangling value."""
-    keys = parent.select(F.col(parent_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    dangling = child.select(col).filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return (dangling.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("rule"),
-                    F.lit(col).alias("column_name"), F.col(col).cast("string").alias("key_value"), "n"))
-
-
 def check_constraints(t) -> DataFrame:
     """All key, not-null, uniqueness and link violations of the stored tables.
 
     ``t`` gives the tables by attribute (see ``seastate.sources.tables.Tables``).
     """
-    parts = [primary_key_violations(getattr(t, name), name, "id")
-             for name in ("float_files", "float_profiles", "float_levels", "cruises",
-                          "cast_stations", "cast_samples")]
-    parts.append(primary_key_violations(t.ships, "ships", "imono"))
-    parts.append(not_null_violations(t.cast_samples, "cast_samples", "station_id"))
-    parts.append(not_null_violations(t.cast_sample_flags, "cast_sample_flags", "id"))
-    parts.append(unique_violations(t.cast_sample_flags, "cast_sample_flags", ["id", "measure"]))
-    links = [("float_profiles", "file_id", "float_files", "id"),
-             ("float_levels", "profile_id", "float_profiles", "id"),
-             ("cast_stations", "cruise_id", "cruises", "id"),
-             ("cast_samples", "station_id", "cast_stations", "id"),
-             ("cast_sample_flags", "id", "cast_samples", "id"),
-             ("callsigns", "ship_id", "ships", "imono")]
-    parts += [foreign_key_violations(getattr(t, c), c, col, getattr(t, p), pcol)
-              for c, col, p, pcol in links]
-    return reduce(DataFrame.unionByName, parts)
+    return key_violations(key_counts(t)).unionByName(
+        unique_violations(t.cast_sample_flags, "cast_sample_flags", ["id", "measure"]))
 
 
 def new_key(attrs: list[str]) -> F.Column:

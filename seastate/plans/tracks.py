@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seastate.operators import calibration, matchup
 from seastate.operators import tracks as ops
 from seastate.plans.io import publish_new
 from seastate.sources.tables import Tables
@@ -37,3 +38,13 @@ def track_slice(spark: SparkSession, folder: str) -> DataFrame:
 def track_legs(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous legs of each ship's track."""
     return ops.track_legs(Tables(spark, folder).ship_tracks)
+
+
+def calibrate_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the track table with each ship's yearly offsets from the floats applied.
+
+    The offsets, a row per ship and year, are stored first, so Spark knows their size when it joins them.
+    """
+    t = Tables(spark, folder)
+    offsets = publish_new(spark, "yearly_offsets", matchup.matchup_report_by_year(t.float_profiles, t.float_levels, t.ship_tracks))
+    return publish_new(spark, "calibrate_tracks", calibration.calibrate_tracks(t.ship_tracks, offsets))

@@ -93,3 +93,25 @@ def test_store_shows_whole_commits_only(spark, tmp_path):
     assert ids("a") == [1, 2] and ids("b") == [1]
     store.commit(whole={"a": rows(3)}, added={"b": rows(4)})
     assert ids("a") == [3] and ids("b") == [1, 4]
+
+
+def test_constraint_check_by_hand_and_reads_tables_once(spark, small):
+    from types import SimpleNamespace
+
+    from seastate.operators.maintenance import check_constraints
+
+    rows = {
+        "float_files": ("id long", [(1,), (1,), (2,)]), "float_profiles": ("id long, file_id long", [(5, 1), (6, 9), (7, 9), (8, None)]),
+        "float_levels": ("id long, profile_id long", [(1, 5), (None, 99)]), "ships": ("imono int", [(1,)]),
+        "callsigns": ("ship_id int", [(1,), (2,), (None,)]), "cruises": ("id long", [(1,)]),
+        "cast_stations": ("id long, cruise_id long", [(1, 1)]), "cast_samples": ("id long, station_id long", [(1, 1), (2, None)]),
+        "cast_sample_flags": ("id long, measure string", [(1, "T"), (1, "T"), (None, "S"), (2, None), (2, None)])}
+    made = SimpleNamespace(**{name: spark.createDataFrame(r, kind) for name, (kind, r) in rows.items()})
+    assert sorted(map(tuple, check_constraints(made).collect())) == sorted([
+        ("float_files", "primary_key", "id", "1", 2), ("float_profiles", "foreign_key", "file_id", "9", 2),
+        ("float_levels", "primary_key", "id", "", 1), ("float_levels", "foreign_key", "profile_id", "99", 1),
+        ("callsigns", "foreign_key", "ship_id", "2", 1), ("cast_samples", "not_null", "station_id", "", 1),
+        ("cast_sample_flags", "not_null", "id", "", 1), ("cast_sample_flags", "unique", "id,measure", "1/T", 2)])
+    plan = check_constraints(Tables(spark, small))._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("Initial Plan")[-1]
+    assert plan.count("FileScan") == 10

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from frames import assert_frames_match, duck
-from seastate.operators import climatology, matchup, profile_tests, repair, station_gaps, tracks
+from seastate.operators import (calibration, climatology, matchup, monthly_weather, profile_tests, repair, station_gaps,
+                                tracks)
 from seastate.plans import floats as float_jobs
 from seastate.plans import maintenance as repair_jobs
 from seastate.plans import matchup as matchup_jobs
@@ -16,6 +17,8 @@ from seastate.plans import weather as weather_jobs
 
 CASES = [
     ("station_gaps", weather_jobs.station_gaps, station_gaps.STATION_GAPS_SQL),
+    ("monthly_weather", weather_jobs.monthly_weather, monthly_weather.MONTHLY_WEATHER_SQL),
+    ("calibrate_tracks", track_jobs.calibrate_tracks, calibration.CALIBRATE_TRACKS_SQL),
     ("track_legs", track_jobs.track_legs, tracks.TRACK_LEGS_SQL),
     ("monthly_climatology", float_jobs.monthly_climatology, climatology.MONTHLY_CLIMATOLOGY_SQL),
     ("matchup_report_by_year", matchup_jobs.matchup_report_by_year, matchup.MATCHUP_REPORT_BY_YEAR_SQL),
@@ -76,3 +79,25 @@ def test_newest_ledger_entry_takes_over_the_profiles(spark):
     profiles = spark.createDataFrame([(10, 1), (11, 3), (12, 4), (13, None), (14, 99)], "id long, file_id long")
     linked = repair.relink_profiles(profiles, repair.replaced_entries(files))
     assert sorted(tuple(r) for r in linked.collect()) == [(10, 3), (11, 3), (12, 4), (13, None), (14, 99)]
+
+
+def test_months_by_hand_and_repeated_rows(spark):
+    columns = ["precipitation_amount", "dry_bulb_temperature", "max_air_temperature", "min_air_temperature", "relative_humidity",
+               "air_pressure", "wind_from_direction", "wind_speed", "insolation"]
+    at = lambda d, h: dt.datetime(2024, 1, d, h)
+    rows = [(1, at(1, 0), 2.0, 280.0, 290.0, 270.0, 0.5, 1e5, 270.0, 4.0, None),
+            (1, at(1, 0), 4.0, 282.0, None, 272.0, 0.7, 1e5, 270.0, 6.0, None),
+            (1, at(2, 0), None, float("nan"), 295.0, 275.0, None, 1e5, 0.0, 5.0, 7.0)]
+    frame = spark.createDataFrame(rows, "station long, datetime timestamp, " + ", ".join(f"{c} double" for c in columns))
+    want = (1, dt.date(2024, 1, 1), 2, 3.0, 1, 281.0, 295.0, 271.0, 0.6, 1e5, 5.0, 2.5, -2.5, 7.0, 1)
+    for table in (frame, frame.unionByName(frame)):
+        assert tuple(monthly_weather.monthly_weather(table).first()) == pytest.approx(want)
+
+
+def test_offsets_apply_to_all_fixes_of_the_year(spark):
+    rows = [(1, 7, dt.datetime(2023, 5, 1), None, None, 20.0, 35.0), (2, 7, None, "2023-06-01", " 10:00:00", 99999.0, None),
+            (3, 7, dt.datetime(2022, 5, 1), None, None, 20.0, 35.0), (4, 7, None, None, None, 20.0, 35.0)]
+    fixes = spark.createDataFrame(rows, "id long, ship int, datetime timestamp, date string, time string, temperature double, salinity double")
+    offsets = spark.createDataFrame([(7, 2023, 0.5, None)], "ship int, year int, dtemp double, dsal double")
+    got = {r.id: (r.temperature, r.salinity, r.dtemp) for r in calibration.calibrate_tracks(fixes, offsets).collect()}
+    assert got == {1: (20.5, 35.0, 0.5), 2: (99999.0, None, 0.5), 3: (20.0, 35.0, None), 4: (20.0, 35.0, None)}
