@@ -79,13 +79,23 @@ def isotherm_depth(profiles: DataFrame, levels: DataFrame, isotherm: float = ISO
     interpolated linearly between them.  NULL when the profile never crosses.
     """
     candidates = isotherm_candidates(profiles, levels)
-    usable = (good_temperature_levels(levels)
-              .join(candidates.select(F.col("id").alias("profile_id")), "profile_id", "left_semi")
-              .select("profile_id", "id",
-                      F.col("pressure").cast("double").alias("p"),
-                      F.col("temperature").cast("double").alias("t"))
-              .filter(F.col("p").isNotNull() & ~F.isnan("p") & F.col("t").isNotNull()
-                      & ~F.isnan("t") & (F.col("t") < MEASURE_FILL)))
+    return isotherm_crossings(candidates, usable_levels(candidates, levels), isotherm, band)
+
+
+def usable_levels(candidates: DataFrame, levels: DataFrame) -> DataFrame:
+    """``profile_id, id, p, t``: pressure and temperature of the candidates' good levels that have both."""
+    return (good_temperature_levels(levels)
+            .join(candidates.select(F.col("id").alias("profile_id")), "profile_id", "left_semi")
+            .select("profile_id", "id",
+                    F.col("pressure").cast("double").alias("p"),
+                    F.col("temperature").cast("double").alias("t"))
+            .filter(F.col("p").isNotNull() & ~F.isnan("p") & F.col("t").isNotNull()
+                    & ~F.isnan("t") & (F.col("t") < MEASURE_FILL)))
+
+
+def isotherm_crossings(candidates: DataFrame, usable: DataFrame, isotherm: float = ISOTHERM_C,
+                       band: float = PRESSURE_BAND) -> DataFrame:
+    """The candidates with the depth of their first crossing; see :func:`isotherm_depth`."""
     nxt = _with_next_level(usable, band)
     pairs = (nxt.withColumn("p2", F.col("_next.p")).withColumn("t2", F.col("_next.t"))
              .filter((F.col("t") >= isotherm) & (F.col("t2") < isotherm))

@@ -119,26 +119,36 @@ def speed_resume_point(tracks: DataFrame) -> DataFrame:
                             F.min("datetime")).alias("resume_at")))
 
 
-def track_slice(tracks: DataFrame, n: int = SLICE_SIZE, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def slice_limits(tracks: DataFrame, n: int = SLICE_SIZE, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """``ship, resume_at, until`` (a time in seconds): a stretch of each ship's track that holds its next ``n`` fixes.
+
+    One count per ship and day is enough: days are taken from the resume point on until those after
+    the first hold ``n`` fixes.
+    """
+    day = F.floor(F.unix_seconds("datetime") / F.lit(bucket_seconds)).cast("bigint")
+    days = tracks.filter("datetime IS NOT NULL").groupBy("ship", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("fixes"), F.min("datetime").alias("first"),
+        F.max(F.when(F.col("speed").isNotNull(), F.col("datetime"))).alias("done"))
+    ship = Window.partitionBy("ship")
+    days = days.withColumn("resume_at", F.greatest(F.max("done").over(ship), F.min("first").over(ship)))
+    later = F.col("day") - F.floor(F.unix_seconds("resume_at") / F.lit(bucket_seconds))
+    earlier = ship.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.when(later > 0, F.col("fixes")).otherwise(0)).over(earlier), F.lit(0))
+    return (days.withColumn("needed", (later >= 0) & (before < n)).filter("needed").groupBy("ship", "resume_at")
+            .agg(((F.max("day") + 1) * bucket_seconds).alias("until")))
+
+
+def track_slice(tracks: DataFrame, n: int = SLICE_SIZE, bucket_seconds: int = BUCKET_SECONDS,
+                limits: DataFrame | None = None) -> DataFrame:
     """Per ship, the first ``n`` fixes at or after its resume point, in (datetime, id) order.
 
-    The ranking window would otherwise see a ship's whole remaining track, so it
-    is fed only the day buckets that can hold the first ``n`` fixes: per
-    (ship, bucket) counts (a partial aggregate), a running total over the small
-    count table, and a semi-join keeping buckets that start before ``n`` fixes
-    have gone by.  A ship's window then holds at most ``n`` plus one bucket.
+    Only the stretch that :func:`slice_limits` gives is ranked, at most ``n`` fixes and two days per ship.
+    With stored ``limits``, a row per ship, Spark sees their size and filters the fixes without a shuffle.
     """
-    start = speed_resume_point(tracks)
-    rest = (tracks.select("id", "ship", "datetime", "latitude", "longitude")
-            .join(start, "ship", "inner")
-            .filter(F.col("datetime") >= F.col("resume_at"))
-            .withColumn("_bucket", F.floor(F.unix_seconds("datetime") / F.lit(bucket_seconds)).cast("bigint")))
-    counts = rest.groupBy("ship", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("ship").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    needed = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-              .filter(F.col("_before") < n).select("ship", "_bucket"))
+    limits = limits if limits is not None else slice_limits(tracks, n, bucket_seconds)
     w = Window.partitionBy("ship").orderBy("datetime", "id")
-    return (rest.join(needed, ["ship", "_bucket"], "left_semi")
+    return (tracks.select("id", "ship", "datetime", "latitude", "longitude").join(limits, "ship")
+            .filter((F.col("datetime") >= F.col("resume_at")) & (F.unix_seconds("datetime") < F.col("until")))
             .withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)
             .select("id", "ship", "rank", "datetime", "latitude", "longitude"))

@@ -8,7 +8,9 @@ aggregations on the business key, which is close to unique, so no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["platform", "datetime", "cycle", "data_mode"]
@@ -76,27 +78,41 @@ def update_time(profiles: DataFrame, files: DataFrame) -> DataFrame:
             .drop("_file_id", "_file_update"))
 
 
-def keep_latest_version(profiles: DataFrame, files: DataFrame) -> DataFrame:
-    """Per complete business key, the most recently updated row (NULL times last, then larger id).
+def _latest_ids(profiles: DataFrame, files: DataFrame) -> DataFrame:
+    """``id`` of the most recently updated row of each complete business key (NULL times last, then larger id).
 
-    Rows with a NULL key part are not versions of anything and all stay.
-    The winner of each key is a ``max`` over (has an update time, update time,
-    id): an aggregate that combines map-side, so even a key repeated on a large
-    share of the table never gathers in one task; the kept rows are then taken
-    by id.
+    The winner is a ``max`` over (has an update time, update time, id): an aggregate that combines
+    map-side, so even a key repeated on a large share of the table never gathers in one task.
     """
-    complete = F.col("platform").isNotNull() & F.col("datetime").isNotNull() \
-        & F.col("cycle").isNotNull() & F.col("data_mode").isNotNull()
-    stamped = update_time(profiles.filter(complete).select("id", "file_id", "date_update", *KEY), files)
+    stamped = update_time(profiles.filter(_complete()).select("id", "file_id", "date_update", *KEY), files)
     rank = F.struct(F.col("_updated").isNotNull().alias("has"), F.col("_updated").alias("t"), F.col("id"))
-    winners = stamped.groupBy(*KEY).agg(F.max(rank).alias("_w")).select(F.col("_w.id").alias("id"))
-    latest = profiles.filter(complete).join(winners, "id", "left_semi")
-    return latest.unionByName(profiles.filter(~complete))
+    return stamped.groupBy(*KEY).agg(F.max(rank).alias("_w")).select(*KEY, F.col("_w.id").alias("id"))
+
+
+def _complete() -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in KEY])
+
+
+def _only(profiles: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen rows, and all rows with a NULL key part: they are not versions of anything.  Ids are unique."""
+    marked = profiles.join(chosen.select("id", F.lit(True).alias("_chosen")), "id", "left")
+    return marked.filter(F.col("_chosen") | ~_complete()).select(profiles.columns)
+
+
+def keep_latest_version(profiles: DataFrame, files: DataFrame) -> DataFrame:
+    """Per complete business key, the most recently updated row; rows with a NULL key part all stay."""
+    return _only(profiles, _latest_ids(profiles, files))
 
 
 def clean_profiles(profiles: DataFrame, files: DataFrame) -> DataFrame:
-    """Superseded real-time rows removed, then the latest version of each repeated key kept."""
-    return keep_latest_version(drop_superseded_realtime(profiles), files)
+    """Superseded real-time rows removed, then the latest version of each repeated key kept.
+
+    Both rules are decided on one row per business key, so the profiles are read twice: for these
+    rows, and for the result.
+    """
+    cycle = Window.partitionBy(*CYCLE_KEY)  # as many rows as there are modes
+    latest = _latest_ids(profiles, files).withColumn("_delayed", F.max(F.col("data_mode") == DELAYED).over(cycle))
+    return _only(profiles, latest.filter((F.col("data_mode") != REALTIME) | ~F.col("_delayed")))
 
 
 def removed_ids(before: DataFrame, after: DataFrame, id_col: str = "id") -> DataFrame:

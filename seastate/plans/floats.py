@@ -30,8 +30,11 @@ def isotherm_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def isotherm_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth of the 20 C isotherm.  The candidates and their usable levels are stored, as both are read more than once."""
     t = Tables(spark, folder)
-    return ops.isotherm_depth(t.float_profiles, t.float_levels)
+    candidates = publish_new(spark, "isotherm_candidates", ops.isotherm_candidates(t.float_profiles, t.float_levels))
+    usable = publish_new(spark, "isotherm_levels", ops.usable_levels(candidates, t.float_levels))
+    return ops.isotherm_crossings(candidates, usable)
 
 
 def recent_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

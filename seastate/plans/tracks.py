@@ -32,7 +32,8 @@ def speed_resume_point(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.track_slice(Tables(spark, folder).ship_tracks)
+    tracks = Tables(spark, folder).ship_tracks
+    return ops.track_slice(tracks, limits=publish_new(spark, "slice_limits", ops.slice_limits(tracks)))
 
 
 def track_legs(spark: SparkSession, folder: str) -> DataFrame:

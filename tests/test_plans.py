@@ -63,3 +63,19 @@ def test_results_ignore_partition_count(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def _scans(df, name):
+    """How often the plan as first made reads a stored table."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    return sum("FileScan" in line and f"/{name}.parquet" in line for line in plan.split("\n"))
+
+
+def test_large_tables_are_read_twice_at_most(spark, small):
+    from seastate.operators.tracks import slice_limits
+    from seastate.operators.versions import clean_profiles
+    from seastate.plans import tracks as track_jobs
+
+    t = Tables(spark, small)
+    assert _scans(clean_profiles(t.float_profiles, t.float_files), "float_profiles") == 2
+    assert _scans(slice_limits(t.ship_tracks), "ship_tracks") == _scans(track_jobs.track_slice(spark, small), "ship_tracks") == 1
