@@ -324,30 +324,33 @@ def _order_gains(docs: DataFrame, frequent, pairs: np.ndarray, prior: float, end
             bucket = (key % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")  # texts stay in order within a bucket
             bucket, key, log10_q = bucket[order], key[order], log10_q[~both][order].astype(np.float32)
-            text = owner[~both][order].astype(np.int32)
+            text = owner[~both][order]
             bounds = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))) if len(bucket) else [0]
-            rows = [(number % buckets, number, ids.tobytes(), gain.tobytes(), b"", b"", b"", b"")]
+            rows = [(number % buckets, number, ids.tobytes(), gain.tobytes(), b"", b"", b"", b"", b"")]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                rows.append((int(bucket[a]), number, b"", b"", text[a:b].tobytes(), training[text[a:b]].tobytes(), key[a:b].tobytes(), log10_q[a:b].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 6)],
-                                             ["bucket", "slice", "ids", "gains", "texts", "training", "keys", "log10_q"])
+                begins = np.flatnonzero(np.concatenate(([True], text[a + 1:b] != text[a:b - 1])))
+                held = text[a:b][begins]
+                rows.append((int(bucket[a]), number, b"", b"", held.astype(np.int32).tobytes(), np.diff(begins, append=b - a).astype(np.int32).tobytes(),
+                             training[held].tobytes(), key[a:b].tobytes(), log10_q[a:b].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 2 + [pa.binary()] * 7)],
+                                             ["bucket", "slice", "ids", "gains", "texts", "sizes", "training", "keys", "log10_q"])
 
     def joined(table: pa.Table, name: str, kind) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
     def meet(table: pa.Table) -> pa.Table:
         """Per slice, its texts with pairs in this bucket and what these add."""
+        sizes = joined(table, "sizes", np.int32)
         which = np.unique(joined(table, "keys", np.uint64), return_inverse=True)[1]
-        n = np.bincount(which, joined(table, "training", bool))[which]
+        n = np.bincount(which, np.repeat(joined(table, "training", bool), sizes))[which]
         gain = _gain(n, joined(table, "log10_q", np.float32).astype(float), prior)
-        texts, gains, at = [], [], 0
-        for own, whole in zip(table.column("texts"), table.column("gains")):
-            text = np.frombuffer(own.as_buffer(), np.int32)
-            begins = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1]))) if len(text) else np.zeros(0, np.int64)
-            texts.append(text[begins].tobytes())
-            gains.append(np.add.reduceat(gain[at:at + len(text)], begins).astype(np.float32).tobytes() if len(text) else whole.as_py())
-            at += len(text)
-        return pa.table({"slice": table.column("slice"), "ids": table.column("ids"), "texts": texts, "gains": gains})
+        gain = np.add.reduceat(gain, np.cumsum(sizes) - sizes).astype(np.float32) if len(sizes) else gain
+        gains, at = [], 0
+        for texts, whole in zip(table.column("texts"), table.column("gains")):
+            held = len(texts.as_buffer()) // 4
+            gains.append(gain[at:at + held].tobytes() if held else whole.as_py())
+            at += held
+        return pa.table({"slice": table.column("slice"), "ids": table.column("ids"), "texts": table.column("texts"), "gains": gains})
 
     def add_up(table: pa.Table) -> pa.Table:
         """The texts of a slice with the sum over all buckets."""
@@ -360,7 +363,7 @@ def _order_gains(docs: DataFrame, frequent, pairs: np.ndarray, prior: float, end
                 total[np.frombuffer(own.as_buffer(), np.int32)] += np.frombuffer(gains.as_buffer(), np.float32)
         return pa.table({"doc_id": ids, "gain": total})
 
-    dealt = docs.mapInArrow(deal, "bucket long, slice long, ids binary, gains binary, texts binary, training binary, keys binary, log10_q binary")
+    dealt = docs.mapInArrow(deal, "bucket long, slice long, ids binary, gains binary, texts binary, sizes binary, training binary, keys binary, log10_q binary")
     return (dealt.groupBy("bucket").applyInArrow(meet, "slice long, ids binary, texts binary, gains binary")
             .groupBy("slice").applyInArrow(add_up, "doc_id long, gain double")
             .groupBy("doc_id").agg(F.max("gain").alias("gain")))  # repeated rows gain the same
