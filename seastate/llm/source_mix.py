@@ -1,12 +1,15 @@
 """Mixing sources to target weights by random blocks.
 
 Each source's documents, in a fixed order, form one long run of words that is cut into
-blocks of ``BLOCK_WORDS``.  The mix is a row of slots, one block each, dealt into output
-shards: how many slots of a shard go to each source is a multinomial draw, conditioned on
-the sources' totals so that these are met exactly.  The n-th slot of a source takes the
+blocks of ``BLOCK_WORDS``.  A source's target gives it a number of slots, one block each;
+a multinomial draw deals them to the output shards, so each shard holds every source in
+proportion and the targets are met exactly.  The n-th slot of a source takes the
 block at place n of the source's pseudorandom permutation; when a source is used up, a
 new permutation starts, so no block is taken more than once above any other.  A seed
 fixes everything, and reruns agree.
+
+Sources may be as many as web sites, so they stay in a table; only sources that hold more
+than one in ``_HOT_SHARE`` of all documents are broadcast.  ``doc_id`` has to be unique.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ MOST_REPEATS = 2
 SHARDS = 256
 SEED = 17
 SLOTS_PER_TASK = 1 << 18
-_BUCKETS = 256
+_BUCKETS = 4096
+_HOT_SHARE = 1024
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -40,49 +44,69 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", "text").mapInArrow(count, "doc_id long, source string, size long")
 
 
-def target_sizes(sizes: dict, weights=WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> dict:
-    """Words wanted per source.
+def number_sources(sources: DataFrame) -> DataFrame:
+    """Add ``source_no``: the place of each source by code point from 0, NULL last."""
+    order = F.col("source").asc_nulls_last()
+    placed = publish_new(sources.sparkSession, "sources", sources.repartitionByRange(order).sortWithinPartitions(order)
+                         .withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)  # the upper bits number the partitions, the others the rows inside
+    parts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    parts = parts.select("part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(F.broadcast(parts), part == F.col("part")).select(
+        *sources.columns, (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("source_no"))
+
 
-    Sources by code point, NULL last, take ``weights`` in turn and share ``share`` times
-    all words.  A target stops at ``most`` times the source's size; the excess goes to the
-    others by weight until no target is above.
+def target_sizes(sources: DataFrame, weights=WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> DataFrame:
+    """Add ``target``, the words wanted of each source, to ``source_no, source_size``.
+
+    Sources take ``weights`` in turn and share ``share`` times all words.  A target stops at
+    ``most`` times the source's size; the excess goes to the others by weight until no target
+    is above.  All targets follow from one number, the words for a weight of one; each step
+    raises it by what the sources stopped so far leave over.
+    """
+    turn = (F.col("source_no") % len(weights) + 1).cast("int")
+    weight = F.element_at(F.array(*map(F.lit, weights)), turn)
+    limit = F.col("source_size") * F.lit(float(most))
+    wanted = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    unit, last = 0.0, -1.0
+    while unit > last:
+        full = weight * unit > limit
+        used, free = sources.agg(F.sum(F.when(full, limit).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(weight))).first()
+        unit, last = (wanted - used) / free if free else unit, unit
+    return sources.withColumn("target", F.least(weight * unit, limit))
+
+
+def with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join ``docs`` to the table of their sources, which tells their number of ``documents``.
+
+    Sources with many documents are few and are broadcast; the others are joined by a shuffle,
+    in which none of them can crowd a task.
     """
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    left, free, target = share * sum(sizes.values()), list(names), {}
-    while free:
-        unit = left / sum(weight[s] for s in free)
-        full = [s for s in free if unit * weight[s] > most * sizes[s]]
-        if not full:
-            return target | {s: unit * weight[s] for s in free}
-        for s in full:
-            target[s] = float(most * sizes[s])
-            left -= target[s]
-        free = [s for s in free if s not in target]
-    return target
-
-
-def draw_slots(totals: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """Slots per shard and source: multinomial draws whose sums over all shards are ``totals``."""
-    rng = np.random.default_rng(seed)
-    left, counts = totals.astype(np.int64).copy(), np.zeros((shards, len(totals)), dtype=np.int64)
-    for shard in range(shards):
-        slots = -(-int(left.sum()) // (shards - shard))
-        for source in range(len(totals)):  # one source after the other gives the joint draw
-            rest = int(left[source + 1:].sum())
-            held = int(left[source])
-            counts[shard, source] = _draw(rng, held, rest, slots)
-            slots -= counts[shard, source]
-        left -= counts[shard]
-    return counts
-
-
-def _draw(rng, good: int, bad: int, drawn: int) -> int:
-    if good + bad < 10**9:
-        return int(rng.hypergeometric(good, bad, drawn)) if drawn else 0
-    share = good / (good + bad)  # beyond the generator's range: its normal limit
-    spread = (drawn * share * (1 - share) * (good + bad - drawn) / (good + bad)) ** 0.5
-    return int(min(max(round(rng.normal(drawn * share, spread)), drawn - bad, 0), good, drawn))
+    least = (sources.agg(F.sum("documents")).first()[0] or 0) / _HOT_SHARE
+    facts = sources.withColumnRenamed("source", "s")
+    same = F.col("source").eqNullSafe(F.col("s"))
+    hot = F.broadcast(facts.filter(F.col("documents") > least))
+    rest = docs.join(hot, same, "left_anti").join(facts.filter(F.col("documents") <= least), same)
+    return docs.join(hot, same).unionByName(rest).drop("s", "documents")
+
+
+def draw_slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
+    """``shard, source_no, first, count, blocks``: the slots of each source, dealt to shards by a multinomial draw."""
+    def draw(batches, step=256):
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                source, blocks, slots = (c.to_numpy() for c in batch.slice(at, step).columns)
+                counts = np.stack([np.random.default_rng((seed, s)).multinomial(n, np.full(shards, 1 / shards))
+                                   for s, n in zip(source.tolist(), slots.tolist())])
+                row, shard = np.nonzero(counts)
+                first = (np.cumsum(counts, axis=1) - counts)[row, shard]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (shard.astype(np.int32), source[row], first, counts[row, shard], blocks[row])],
+                    ["shard", "source_no", "first", "count", "blocks"])
+
+    return sources.select("source_no", "blocks", "slots").mapInArrow(
+        draw, "shard int, source_no long, first long, count long, blocks long")
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -102,15 +126,14 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 def _document_starts(sizes: DataFrame) -> DataFrame:
     """Add ``start``, the words before each document in its source's run, in two levels so that no source meets in one task."""
-    sizes = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS * 16)))
-    buckets = sizes.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(F.col("source").alias("s"), F.col("bucket").alias("b"),
-                             F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("source", "bucket").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("doc_id", "source_no", "size", F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS)).alias("bucket"))
+    earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = sizes.groupBy("source_no", "bucket").agg(F.sum("size").alias("words")).select(
+        "source_no", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("source_no", "bucket").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     return (sizes.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-            .join(buckets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
-            .select("doc_id", "source", "size", (F.col("before") + F.col("within")).alias("start")))
+            .join(buckets, ["source_no", "bucket"])
+            .select("doc_id", "source_no", "size", (F.col("before") + F.col("within")).alias("start")))
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, block_words: int = BLOCK_WORDS,
@@ -120,26 +143,21 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, block_wo
     ``sizes``: ``doc_id, source, size, source_size, target``, a row per document.
     ``pieces``: ``shard, slot, round, doc_id, first_word, n_words``: which words of which
     document fill each slot; ``round`` counts how often the source was used up before.
-    Documents without words give no piece.  The list of sources is read to the driver;
-    everything that grows with the documents stays distributed.
+    Documents without words give no piece.
     """
     spark = docs.sparkSession
     sizes = publish_new(spark, "word_counts", word_counts(docs))
-    found = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
-    size_of = {r["source"]: r["size"] for r in found}
-    target = target_sizes(size_of, weights, share)
-    names = list(target)
-    facts = spark.createDataFrame([(s, i, size_of[s], target[s]) for i, s in enumerate(names)],
-                                  "s string, source_no int, source_size long, target double")
-    full = sizes.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-
-    blocks = np.array([-(-size_of[s] // block_words) for s in names], dtype=np.int64)
-    totals = np.array([round(target[s] / size_of[s] * b) if b else 0 for s, b in zip(names, blocks)], dtype=np.int64)
-    counts = draw_slots(totals, shards, seed)
-    firsts = np.cumsum(counts, axis=0) - counts
-    plan = [(i, s, int(firsts[i, s]), int(counts[i, s]), int(blocks[s]))
-            for i in range(shards) for s in range(len(names)) if counts[i, s]]
-    plan = spark.createDataFrame(plan, "shard int, source_no int, first long, count long, blocks long")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
+    blocks = F.ceil(F.col("source_size") / block_words)
+    sources = publish_new(spark, "source_targets", target_sizes(number_sources(sources), weights, share).select(
+        "*", blocks.alias("blocks"),
+        F.when(blocks > 0, F.round(F.col("target") / F.col("source_size") * blocks)).otherwise(0).cast("long").alias("slots")))
+    full = publish_new(spark, "mix_sizes", with_source(
+        sizes, sources.select("source", "source_no", "source_size", "target", "documents")))
+    end = F.col("first") + F.col("count")
+    plan = (draw_slots(sources, shards, seed)
+            .withColumn("at", F.explode(F.sequence("first", end - 1, F.lit(SLOTS_PER_TASK))))
+            .select("shard", "source_no", F.col("at").alias("first"), F.least(end - F.col("at"), F.lit(SLOTS_PER_TASK)).alias("count"), "blocks"))
 
     def fill(batches, step=1 << 16):
         for batch in batches:
@@ -151,15 +169,14 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, block_wo
                         own = slot // size == again
                         block[own] = permuted(slot[own] % size, size, seed * 1_000_003 + source * 1009 + int(again))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(slot), shard, np.int32)), pa.array(np.full(len(slot), source, np.int32)),
+                        [pa.array(np.full(len(slot), shard, np.int32)), pa.array(np.full(len(slot), source)),
                          pa.array(slot), pa.array((slot // size).astype(np.int32)), pa.array(block)],
                         ["shard", "source_no", "slot", "round", "block"])
 
-    tasks = max(1, min(len(names) * shards, 1 + int(totals.sum()) // SLOTS_PER_TASK))
-    slots = plan.repartition(tasks, "shard", "source_no").mapInArrow(
-        fill, "shard int, source_no int, slot long, round int, block long")
-    spans = (_document_starts(sizes.filter("size > 0"))
-             .join(F.broadcast(facts.select("s", "source_no")), F.col("source").eqNullSafe(F.col("s")))
+    tasks = 1 + (sources.agg(F.sum("slots")).first()[0] or 0) // SLOTS_PER_TASK
+    slots = plan.repartition(tasks, "shard", "source_no", "first").mapInArrow(
+        fill, "shard int, source_no long, slot long, round int, block long")
+    spans = (_document_starts(full.filter("size > 0"))
              .select("source_no", "doc_id", "start", "size",
                      F.explode(F.sequence(F.floor(F.col("start") / block_words),
                                           F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block")))
