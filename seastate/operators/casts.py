@@ -4,7 +4,8 @@ Sample flags are stored long, one row per (sample, measure).  ``pivot_flags``
 turns them into the wide temperature/salinity columns the cast views read, with
 one grouping on the sample id (map-side partial aggregation, one shuffle).
 Cruises and ships are small dimensions; stations are one row per cast; samples
-and flags are the fact tables.
+and flags are the fact tables.  One station may hold most samples (a mooring that
+records for years), so the samples of a station are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seastate.operators.joins import spread_join
+
 FLAG_NAMES = ["global_range", "not_spike", "not_gradient", "not_digitroll", "climatology"]
 MEASURES = {"t": "T", "s": "S"}
 WIDE_FLAGS = [f"{f}_{m}" for f in FLAG_NAMES for m in MEASURES]
@@ -49,9 +52,8 @@ def cast_data_with_flags(samples: DataFrame, flags: DataFrame, stations: DataFra
     """Every sample with its T/S flags and its station's time and place flags (NULL if missing)."""
     wide = pivot_flags(flags).select("id", *VIEW_FLAGS)
     st = stations.select(F.col("id").alias("station_id"), *STATION_FLAGS)
-    return (samples.select("id", "station_id", *SAMPLE_MEASURES)
-            .join(wide, "id", "left")
-            .join(st, "station_id", "left")
+    flagged = samples.select("id", "station_id", *SAMPLE_MEASURES).join(wide, "id", "left")
+    return (spread_join(flagged, st, "station_id", "id", "left")
             .select("id", "station_id", *SAMPLE_MEASURES, *VIEW_FLAGS, *STATION_FLAGS))
 
 
@@ -63,8 +65,7 @@ def cruise_data_with_flags(cruises: DataFrame, stations: DataFrame, samples: Dat
                           "station_number", F.col("datetime").alias("t"), *STATION_FLAGS)
           .join(c, "cruise_id", "inner"))
     wide = pivot_flags(flags).select("id", *VIEW_FLAGS)
-    return (samples.select("id", "station_id", *SAMPLE_MEASURES)
-            .join(st, "station_id", "inner")
+    return (spread_join(samples.select("id", "station_id", *SAMPLE_MEASURES), st, "station_id", "id")
             .join(wide, "id", "left")
             .select("cruise_id", "cruise_name", "station_id", "latitude", "longitude", "station_number",
                     "t", "id", *SAMPLE_MEASURES, *VIEW_FLAGS, *STATION_FLAGS))

@@ -2,9 +2,9 @@
 
 ``load_profiles`` publishes one load as a set of tables under a fresh run
 folder, in an order that keeps readers safe: levels, then profiles, then
-rejects, and the ledger rows last.  A reader that trusts only files in the
-ledger never sees half a load; a rerun sees the new ledger rows and adds
-nothing.  Superseded real-time profiles are then removed from the whole profile
+rejects, and the ledger rows last.  One catalogue entry then adds the run to those
+before it, so readers never see half a load, a run that stopped early doesn't count, and the next
+run continues from there.  Superseded real-time profiles are then removed from the whole profile
 table; their levels are recorded as removed rather than rewritten, because the
 level table is by far the largest.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seastate.operators import ingest as ops
 from seastate.operators import versions as vops
 from seastate.plans.io import publish
+from seastate.plans.table_store import TableStore, folder_store
 from seastate.session import run_folder
 from seastate.sources import landed as dec
 from seastate.sources.tables import Tables, with_arrival
@@ -88,13 +89,14 @@ def sample_archives(spark: SparkSession, folder: str, n: int = 2, seed: int = 0)
 
 
 def publish_load(spark: SparkSession, root: str, batch: dict[str, DataFrame],
-                 existing_profiles: DataFrame) -> dict[str, DataFrame]:
+                 existing_profiles: DataFrame, sweep: bool = True) -> dict[str, DataFrame]:
     """Write one load under ``root`` (ledger last), then record superseded real-time profiles.
 
     Levels and profiles are written first; the summary and the ledger rows are
     derived from what was stored, so the landed rows are decoded once per table.
     Superseded profiles are written as ids (``removed_profiles``) rather than by
-    rewriting the profile table; ``current_profiles`` reads the result.
+    rewriting the profile table; ``current_profiles`` reads the result.  Without ``sweep``,
+    only profiles that this load supersedes are looked for, not those that were so before.
     """
     out = {"levels": publish(batch["levels"], f"{root}/float_levels_added"),
            "profiles": publish(batch["profiles"], f"{root}/float_profiles_added"),
@@ -102,7 +104,7 @@ def publish_load(spark: SparkSession, root: str, batch: dict[str, DataFrame],
     out["summary"] = publish(ops.load_summary(out["profiles"], out["levels"]), f"{root}/loaded")
     out["files"] = publish(ops.ledger_rows(out["profiles"]), f"{root}/float_files_added")
     keys = ["id", *vops.CYCLE_KEY, "data_mode"]
-    removed = vops.superseded_ids(existing_profiles.select(*keys), out["profiles"].select(*keys), sweep=True)
+    removed = vops.superseded_ids(existing_profiles.select(*keys), out["profiles"].select(*keys), sweep=sweep)
     out["removed_profiles"] = publish(removed, f"{root}/removed_profiles")
     return out
 
@@ -115,21 +117,44 @@ def current_profiles(spark: SparkSession, root: str, existing_profiles: DataFram
             .join(removed.select("id"), "id", "left_anti"))
 
 
+def profile_store(spark: SparkSession, folder: str) -> TableStore:
+    """What the loads of a data folder have added: ``float_files_added``, ``float_profiles_added``,
+    ``float_levels_added``, ``removed_profiles``, ``loaded``, and ``rejects`` of every run."""
+    return folder_store(spark, "profiles", folder)
+
+
 def load_profiles(spark: SparkSession, folder: str, ledger: DataFrame | None = None,
                   root: str | None = None) -> DataFrame:
-    """Load newly landed files; return one row per loaded (path, profile index).
+    """Load newly landed files; return one row per (path, profile index) loaded so far.
 
-    ``ledger`` defaults to the folder's ``float_files``; pass the ledger with the
-    rows earlier loads added (``<root>/float_files_added``) so a rerun loads nothing
-    twice.  Outputs go under ``root`` (a fresh run folder by default).
+    A load continues from the earlier ones of its data folder (``profile_store``): it skips the files that
+    they recorded and tries again those that failed.  With a ``ledger`` or a ``root`` it stands alone
+    instead: it skips what ``ledger`` records (by default the folder's ``float_files``), writes its
+    tables under ``root`` and returns what it loaded itself.
     """
     t = Tables(spark, folder)
+    store = profile_store(spark, folder) if ledger is None and root is None else None
+    earlier = store.read("float_files_added") if store else None
     root = root or run_folder(spark, "load_profiles")
     landed = with_arrival(t.landed_profiles)
     ledger = ledger if ledger is not None else t.float_files
+    existing = t.float_profiles
+    if earlier is not None:
+        ledger = ledger.select("basename").unionByName(earlier.select("basename"))
+        keys = ["id", *vops.CYCLE_KEY, "data_mode"]
+        existing = existing.select(*keys).unionByName(store.read("float_profiles_added").select(*keys))
     plan = publish(ops.files_to_load(landed, ledger), f"{root}/load_plan")
     batch = ops.load_batch(landed, ledger, plan=plan)
-    return publish_load(spark, root, batch, t.float_profiles)["summary"]
+    if earlier is not None:
+        batch["rejects"] = batch["rejects"].join(store.read("rejects"), ["path", "reason"], "left_anti")
+        if plan.filter("reason IS NULL").isEmpty() and batch["rejects"].isEmpty():
+            return store.read("loaded")
+    out = publish_load(spark, root, batch, existing, sweep=earlier is None)
+    if store is None:
+        return out["summary"]
+    store.commit(stored={name: f"{root}/{name}" for name in (
+        "float_levels_added", "float_profiles_added", "rejects", "loaded", "removed_profiles", "float_files_added")})
+    return store.read("loaded")
 
 
 def archive_listing(spark: SparkSession, folder: str) -> DataFrame:

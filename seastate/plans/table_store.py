@@ -51,12 +51,16 @@ class TableStore:
         return self.spark.read.parquet(*paths) if paths else None
 
     def commit(self, whole: dict[str, DataFrame] | None = None, added: dict[str, DataFrame] | None = None,
-               label: str | None = None) -> None:
-        """Replace the ``whole`` tables and append to the ``added`` ones, all at once."""
+               label: str | None = None, stored: dict[str, str] | None = None) -> None:
+        """Replace the ``whole`` tables and append to the ``added`` ones, all at once.
+
+        ``stored`` names folders that are written already and are appended to their tables as they are.
+        """
         before = self.entries()
         if label is not None and any(e.label == label for e in before):
             return
         version, rows = (before[-1].version if before else 0) + 1, []
+        rows += [(version, label, name, path, False) for name, path in (stored or {}).items()]
         for tables, replaces in ((whole or {}, True), (added or {}, False)):
             for name, frame in tables.items():
                 path = f"{self.root}/{name}/{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_frames_match, duck
 from seastate.operators import casts as ops
@@ -35,3 +36,22 @@ def test_pivot_case_and_nulls(spark):
     assert set(got) == {1, 3}
     assert got[1].global_range_t is False and got[1].not_spike_t is True and got[1].global_range_s is None
     assert got[3].global_range_t is None and got[3].climatology_s is True
+
+
+def test_samples_of_one_station_are_spread(spark):
+    from seastate.operators.joins import spread_join
+
+    samples = spark.range(8000).select("id", F.when(F.col("id") % 100 > 0, 7).otherwise(F.col("id")).alias("station_id"))
+    stations = spark.createDataFrame([(7, "hot"), (100, "x"), (5, "unused")], "station_id long, name string")
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for how, rows in (("inner", 7921), ("left", 8000)):
+            out = spread_join(samples, stations, "station_id", "id", how)
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+            assert out.columns == ["station_id", "id", "name"]
+            assert sum(sizes) == rows and max(sizes) < rows / 2
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)

@@ -8,9 +8,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_frames_match, duck
 from seastate.operators import ingest as ops
+from seastate.operators import versions
 from seastate.plans import ingest as jobs
 from seastate.sources import landed as dec
 from seastate.sources.tables import Tables
@@ -174,3 +176,31 @@ def test_second_scheduled_load_adds_nothing(spark, small):
     ledger = t.float_files.unionByName(spark.read.parquet(f"{root}/float_files_added"))
     second = jobs.load_profiles(spark, small, ledger=ledger)
     assert first.count() > 0 and second.count() == 0
+
+
+def test_loads_continue_by_themselves(spark, medium, tmp_path):
+    landed = spark.read.parquet(f"{medium}/landed_profiles.parquet")
+    platforms = sorted(r[0] for r in landed.select("platform_number").distinct().collect() if r[0])
+    half = platforms[len(platforms) // 2]
+    folder = str(tmp_path / "data")
+    for name in ("float_files", "float_profiles"):
+        spark.read.parquet(f"{medium}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    early = landed.groupBy("path").agg(F.max("platform_number").alias("p")).filter(F.col("p") < half).select("path")
+    landed.join(early, "path", "left_semi").write.parquet(f"{folder}/landed_profiles.parquet")
+    first = {tuple(r) for r in jobs.load_profiles(spark, folder).collect()}
+    landed.join(early, "path", "left_anti").write.mode("append").parquet(f"{folder}/landed_profiles.parquet")
+    second = {tuple(r) for r in jobs.load_profiles(spark, folder).collect()}
+    store = jobs.profile_store(spark, folder)
+    sizes = lambda: {n: store.read(n).count() for n in ("loaded", "float_files_added", "float_levels_added", "rejects")}
+    before = sizes()
+    again = jobs.load_profiles(spark, folder).collect()
+    assert first and first < second and {tuple(r) for r in again} == second and len(again) == len(second)
+    assert sizes() == before
+    names = [r.basename for r in store.read("float_files_added").collect()]
+    assert len(names) == len(set(names))
+    # what is superseded is the same as after one load of everything
+    stored = spark.read.parquet(f"{folder}/float_profiles.parquet").select(*ops.PROFILE_FIELDS)
+    whole = stored.unionByName(store.read("float_profiles_added").select(*ops.PROFILE_FIELDS))
+    left = whole.join(store.read("removed_profiles").select("id"), "id", "left_anti")
+    want = versions.drop_superseded_realtime(whole)
+    assert sorted(r.id for r in left.select("id").collect()) == sorted(r.id for r in want.select("id").collect())
