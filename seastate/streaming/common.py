@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The table ``name`` of a data set folder as a file stream (new files become new batches)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The table ``name`` of a data set folder as a file stream (new files become new batches).
+
+    The table may be one file, several files whose names start with ``name``, or a folder of part files.
+    """
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:

@@ -37,6 +37,17 @@ def _split(src_folder: str, name: str, parts: int, order: str | None = None) ->
     return paths
 
 
+def _part_folder(src_folder: str, name: str, parts: int) -> str:
+    """A new data set folder that holds the table as a folder of ``parts`` files, as Spark writes it."""
+    t = pq.read_table(os.path.join(src_folder, f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="seastate-stream-in-")
+    os.mkdir(os.path.join(out, f"{name}.parquet"))
+    for i in range(parts):
+        start, end = i * t.num_rows // parts, (i + 1) * t.num_rows // parts
+        pq.write_table(t.slice(start, end - start), os.path.join(out, f"{name}.parquet", f"part-{i:05d}.parquet"))
+    return out
+
+
 def _brute_speeds(tracks: pd.DataFrame) -> dict:
     import math
     state, out = {}, {}
@@ -72,6 +83,12 @@ def test_stream_speed_matches_one_at_a_time(spark, odd):
     assert not bad, bad[:5]
 
 
+def test_stream_speed_reads_a_table_stored_as_a_folder(spark, small):
+    got = sts.stream_track_speed(spark, _part_folder(small, "ship_tracks", 3))
+    want = sts.stream_track_speed(spark, small)
+    assert _rows(got) == _rows(want) and want.count() == Tables(spark, small).ship_tracks.count()
+
+
 def test_stream_speed_resumes_and_ignores_batches(spark, small):
     paths = _split(small, "ship_tracks", 4, order="id")
     folder = os.path.dirname(paths[0])
