@@ -167,6 +167,19 @@ def test_stream_weather_equals_batch(spark, medium):
     assert _rows(got) == _rows(want)
 
 
+def test_stream_weather_reads_a_table_stored_as_a_folder(spark, small):
+    got = sing.stream_weather_ingest(spark, _part_folder(small, "weather_reports", 3))
+    want = sing.stream_weather_ingest(spark, small)
+    assert _rows(got) == _rows(want) and got.count() > 0
+
+
+def test_stream_weather_without_any_report_gives_an_empty_table(spark, small):
+    folder = _part_folder(small, "weather_reports", 1)
+    reports = os.path.join(folder, "weather_reports.parquet", "part-00000.parquet")
+    pq.write_table(pq.read_table(reports).slice(0, 0), reports)
+    assert sing.stream_weather_ingest(spark, folder).count() == 0
+
+
 def test_stream_station_table_equals_batch_upsert(spark, medium):
     from seastate.sources.weather_reports import with_arrival
 
