@@ -62,9 +62,9 @@ def cast_rows(casts: DataFrame, cruises: DataFrame) -> dict[str, DataFrame]:
 def load_casts(spark: SparkSession, cast_path: str, cruises: DataFrame, ledger: DataFrame | None = None,
                defaults: dict | None = None, glob: str = "*.cnv") -> DataFrame:
     """Load the new cast files under ``cast_path``; return the loaded stations with sample counts."""
-    scanned = cnv.parse_cnv(cnv.read_cnv_files(spark, cast_path, glob), defaults)
-    rows = cast_rows(new_casts(scanned, ledger), cruises)
     root = run_folder(spark, "load_casts")
+    scanned = publish(cnv.parse_cnv(cnv.read_cnv_files(spark, cast_path, glob), defaults), f"{root}/scanned")  # read once for all tables
+    rows = cast_rows(new_casts(scanned, ledger), cruises)
     samples = publish(rows["samples"], f"{root}/cast_samples")
     stations = publish(rows["stations"], f"{root}/cast_stations")
     publish(rows["cruises"], f"{root}/cruises")

@@ -60,20 +60,9 @@ def parse_cnv(files: DataFrame, defaults: dict | None = None) -> DataFrame:
     station, latitude, longitude, datetime).
     """
     defaults = defaults or {}
-    text = F.col("value")
-    head = F.regexp_extract(text, r"(?s)^(.*?)\*END\*", 1)
-    body = F.regexp_extract(text, r"(?s)\*END\*[^\n]*\n(.*)$", 1)
-    names = F.regexp_extract_all(head, F.lit(r"(?m)^#\s*name\s+\d+\s*=\s*([^:\s]+)"), 1)
-    bad = F.regexp_extract(head, r"(?m)^#\s*bad_flag\s*=\s*(\S+)", 1).try_cast("double")
-    rows = F.filter(F.transform(F.split(body, "\n"), lambda l: F.trim(F.regexp_replace(l, "\r", ""))),
-                    lambda l: l != F.lit(""))
-    cells = F.transform(rows, lambda l: F.split(l, r"\s+"))
-
-    def series(idx: Column) -> Column:
-        def value(cs):
-            v = F.get(cs, idx).try_cast("double")
-            return F.when(v.isNull() | (bad.isNotNull() & (v == bad)), F.lit(None)).otherwise(v).try_cast("float")
-        return F.when(idx.isNotNull(), F.transform(cells, value))
+    text, head = F.col("value"), F.col("head")
+    lines = F.filter(F.transform(F.split("body", "\n"), lambda l: F.trim(F.regexp_replace(l, "\r", ""))),
+                     lambda l: l != F.lit(""))
 
     def with_default(col: Column, key: str, cast: str | None = None) -> Column:
         if key not in defaults:
@@ -81,11 +70,20 @@ def parse_cnv(files: DataFrame, defaults: dict | None = None) -> DataFrame:
         lit = F.lit(defaults[key])
         return F.coalesce(col, lit.cast(cast) if cast else lit)
 
+    def series(name: str) -> Column:
+        def value(cs):
+            v = F.get(cs, F.col(f"{name}_at")).try_cast("double")
+            return F.when(v.isNull() | (F.col("bad").isNotNull() & (v == F.col("bad"))), F.lit(None)).otherwise(v).try_cast("float")
+        return F.when(F.col(f"{name}_at").isNotNull(), F.transform("cells", value)).alias(name)
+
     start_time = F.regexp_extract(head, r"(?m)^#\s*start_time\s*=\s*([A-Za-z]{3} \d{2} \d{4} \d{2}:\d{2}:\d{2})", 1)
     when = F.coalesce(*[F.try_to_timestamp(t, F.lit(NMEA_TIME_FORMAT)) for t in (
         _header_value(head, r"NMEA UTC \(Time\)"), _header_value(head, "System UTC"), F.nullif(start_time, F.lit("")))])
-    out = files.select(
-        F.md5(text).alias("file_hash"),
+    # One step after the other, so that header fields are found once per file and not once per scan.
+    cut = files.select("path", F.md5(text).alias("file_hash"), F.regexp_extract(text, r"(?s)^(.*?)\*END\*", 1).alias("head"),
+                       F.regexp_extract(text, r"(?s)\*END\*[^\n]*\n(.*)$", 1).alias("body"))
+    fields = cut.select(
+        "file_hash",
         F.coalesce(_header_value(head, "FileName"), F.substring_index("path", "/", -1)).alias("filename"),
         "path",
         with_default(_header_value(head, r"\*?\s*Cruise"), "cruise").alias("cruise"),
@@ -93,8 +91,12 @@ def parse_cnv(files: DataFrame, defaults: dict | None = None) -> DataFrame:
         with_default(when, "datetime", "timestamp").alias("datetime"),
         with_default(_coordinate(_header_value(head, "NMEA Latitude")), "latitude", "double").alias("latitude"),
         with_default(_coordinate(_header_value(head, "NMEA Longitude")), "longitude", "double").alias("longitude"),
-        *[series(_column_index(names, cands)).alias(k) for k, cands in SERIES_NAMES.items()])
-    return out
+        F.regexp_extract_all(head, F.lit(r"(?m)^#\s*name\s+\d+\s*=\s*([^:\s]+)"), 1).alias("names"),
+        F.regexp_extract(head, r"(?m)^#\s*bad_flag\s*=\s*(\S+)", 1).try_cast("double").alias("bad"),
+        F.transform(lines, lambda l: F.split(l, r"\s+")).alias("cells"))
+    placed = fields.withColumns({f"{name}_at": _column_index(F.col("names"), codes) for name, codes in SERIES_NAMES.items()})
+    return placed.select("file_hash", "filename", "path", "cruise", "station", "datetime", "latitude", "longitude",
+                         *[series(name) for name in SERIES_NAMES])
 
 
 def read_cnv_files(spark: SparkSession, path: str, glob: str = "*.cnv") -> DataFrame:

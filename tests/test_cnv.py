@@ -57,3 +57,9 @@ def test_load_casts_once(spark, tmp_path):
     ledger = spark.read.parquet(*ledgers)
     again = cast_load.load_casts(spark, str(tmp_path), cruises, ledger=ledger)
     assert again.count() == 0
+
+
+def test_header_fields_are_found_once_per_file_not_per_scan(spark):
+    casts = cnv.parse_cnv(spark.createDataFrame([("a.cnv", "")], "path string, value string"))
+    plan = casts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"name\s+\d+") == 1 and plan.count("bad_flag") == 1
