@@ -2,16 +2,18 @@
 
 Vectors are linked when their cosine, in double precision, is at least ``COSINE``.  A
 k-means fit on a bounded sample gives unit centroids; every vector belongs to the cell of
-its closest one.  A vector must be compared with a cell if that cell can hold a linked
-vector.  With angle ``a`` between the vector and the cell's centroid, ``r`` the largest
-angle in the cell and ``t = acos(COSINE)``, that needs ``a <= r + t``; and as the cell's
-vectors are closer to its centroid than to the vector's own, it also needs the vector to
-lie within ``t`` of the plane between the two.  Cells that fail either test hold no linked
-vector, so skipping them loses nothing.
-
-Cells and their visitors are cut into blocks of at most ``BLOCK`` vectors, so a cell with
-a large share of all vectors is many small products, and each product returns counts
-and a spanning set of links, never its pairs.
+its closest one.  Cells are stored in blocks of about ``BLOCK`` vectors, and every block
+meets every other one once.  Of two blocks, only the vectors are multiplied that can have a
+link in the other one.  With angle ``a`` between a vector and the other cell's centroid,
+``r`` the largest angle in that block and ``t = acos(COSINE)``, that needs ``a <= r + t``;
+and as the block's vectors are closer to their centroid than to the vector's own, it also
+needs the vector to lie within ``t`` of the plane between the two.  Other vectors have no
+link there, so skipping them loses nothing.
+
+Blocks meet in a Cartesian product that reads them from the stored table.  No vector is
+copied for the blocks it is compared with, so disk grows with the number of vectors, though
+the products grow with its square where vectors have no clusters.  Each product returns
+counts and a spanning set of links, never its pairs.
 """
 
 from __future__ import annotations
@@ -39,32 +41,18 @@ def _normalised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id, vector`` (unit length) of rows whose vector is not NULL, zero or partly NULL or non-finite."""
-    def unit(batches):
-        for batch in batches:
-            lists = batch.column("embedding")
-            values = lists.flatten()
-            ids = batch.column("vec_id").filter(lists.is_valid())
-            lists = lists.drop_null()
-            sizes = np.diff(lists.offsets.to_numpy())
-            for size in np.unique(sizes[sizes > 0]):  # one length as a rule
-                own = np.flatnonzero(sizes == size)
-                flat = values.to_numpy(zero_copy_only=False).astype(float)
-                begin = lists.offsets.to_numpy()[own] - lists.offsets[0].as_py()
-                x, good = _normalised(flat[begin[:, None] + np.arange(size)])
-                x = x[good]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(own[good])),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * size), pa.array(x.reshape(-1)))],
-                    ["vec_id", "vector"])
-
-    return vectors.select("vec_id", "embedding").mapInArrow(unit, "vec_id long, vector array<double>")
+    """``vec_id, embedding`` of rows whose vector is not NULL, empty, zero or partly NULL or non-finite."""
+    kind = vectors.schema["embedding"].dataType.elementType.simpleString()
+    bad = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")).cast(kind))
+    return (vectors.select("vec_id", "embedding").filter("size(embedding) > 0")
+            .filter(~F.exists("embedding", bad) & F.exists("embedding", lambda v: v != 0)))
 
 
 def _matrix(column) -> np.ndarray:
+    """Unit vectors of a column of lists of one length."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return _normalised(column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1))[0]
 
 
 def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 8, seed: int = 3) -> np.ndarray:
@@ -79,45 +67,46 @@ def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 8, seed: int = 3) -> n
     return centres
 
 
-def _compare(cosine: float):
-    """Counts and spanning links of one block of visitors against one block of a cell."""
-    def product(table: pa.Table) -> pa.Table:
-        home = table.column("home").to_numpy()
-        ids, x = table.column("vec_id").to_numpy(), _matrix(table.column("vector"))
-        rows, cols = np.flatnonzero(~home), np.flatnonzero(home)
-        counts = np.zeros(len(rows), dtype=np.int64)
-        label = ids.copy()  # smallest vec_id reachable inside this product
-        margin = max(1e-5, x.shape[1] * 1.2e-7) if len(x) else 0.0
-        singles = x.astype(np.float32)
-        linked: list[tuple[np.ndarray, np.ndarray]] = []
-        for at in range(0, len(rows), 512):
-            own = rows[at:at + 512]
-            near = singles[own] @ singles[cols].T
-            hit = near >= cosine - margin
-            i, j = np.nonzero(hit & (near < cosine + margin))  # too close to call in single precision
-            if len(i):
-                hit[i, j] = np.einsum("ij,ij->i", x[own[i]], x[cols[j]]) >= cosine
-            hit &= ids[own][:, None] != ids[cols][None, :]
-            counts[at:at + 512] = hit.sum(axis=1)
-            some, other = np.flatnonzero(hit.any(axis=1)), np.flatnonzero(hit.any(axis=0))
-            if len(some):
-                linked.append((own[some], cols[other], hit[np.ix_(some, other)]))
-        top, moved = np.iinfo(np.int64).max, bool(linked)
-        while moved:
-            moved = False
-            for a, b, hit in linked:
-                low = np.minimum(label[a], np.where(hit, label[b][None, :], top).min(axis=1))
-                back = np.minimum(label[b], np.where(hit, low[:, None], top).min(axis=0))
-                moved |= bool((low < label[a]).any() or (back < label[b]).any())
-                label[a], label[b] = low, back
-        joined = np.flatnonzero(label != ids)
-        some = np.flatnonzero(counts)
-        return pa.table({
-            "vec_id": np.concatenate((ids[rows[some]], ids[joined])),
-            "links": np.concatenate((counts[some], np.zeros(len(joined), np.int64))),
-            "other": np.concatenate((ids[rows[some]], label[joined]))})
-
-    return product
+def _spanning_links(ids: np.ndarray, hits: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest id that each place of ``ids`` reaches by the given links."""
+    label, top, moved = ids.copy(), np.iinfo(np.int64).max, bool(hits)
+    while moved:
+        moved = False
+        for a, b, hit in hits:
+            low = np.minimum(label[a], np.where(hit, label[b][None, :], top).min(axis=1))
+            back = np.minimum(label[b], np.where(hit, low[:, None], top).min(axis=0))
+            moved |= bool((low < label[a]).any() or (back < label[b]).any())
+            label[a], label[b] = low, back
+    return label
+
+
+def _product(ids: np.ndarray, x: np.ndarray, rows: np.ndarray, cols: np.ndarray, cosine: float) -> pa.RecordBatch:
+    """Link counts and spanning links between the vectors at ``rows`` and at ``cols``, or within them if both are the same."""
+    counts = np.zeros(len(ids), dtype=np.int64)
+    margin = max(1e-5, x.shape[1] * 1.2e-7)
+    left, right = x[rows].astype(np.float32), x[cols].astype(np.float32)
+    hits = []
+    for at in range(0, len(rows), 512):
+        own = rows[at:at + 512]
+        near = left[at:at + 512] @ right.T
+        hit = near >= cosine - margin
+        some = np.flatnonzero(hit.any(axis=1))
+        if not len(some):
+            continue
+        other = np.flatnonzero(hit[some].any(axis=0))
+        a, b, near, hit = own[some], cols[other], near[np.ix_(some, other)], hit[np.ix_(some, other)]
+        i, j = np.nonzero(hit & (near < cosine + margin))  # too close to call in single precision
+        for part in range(0, len(i), 65_536):
+            k, m = i[part:part + 65_536], j[part:part + 65_536]
+            hit[k, m] = np.einsum("ij,ij->i", x[a[k]], x[b[m]]) >= cosine
+        hit &= ids[a][:, None] != ids[b][None, :]
+        hits.append((a, b, hit))
+        counts[a] += hit.sum(axis=1)
+        if rows is not cols:
+            counts[b] += hit.sum(axis=0)
+    label = _spanning_links(ids, hits)
+    found = np.flatnonzero((counts > 0) | (label != ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(counts[found]), pa.array(label[found])], ["vec_id", "links", "other"])
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOCK, sample: int = SAMPLE) -> DataFrame:
@@ -130,11 +119,11 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOC
     hashes; the search covers all.
     """
     spark = vectors.sparkSession
-    units = publish_new(spark, "unit_vectors", usable(vectors))
-    widths = [r[0] for r in units.select(F.size("vector")).distinct().collect()]
+    good = usable(vectors)
+    widths = [r[0] for r in good.select(F.size("embedding")).distinct().collect()]
     found = None
     for width in widths:
-        one = _linked_of_width(units.filter(F.size("vector") == width), cosine, block, sample)
+        one = _linked_of_width(good.filter(F.size("embedding") == width), cosine, block, sample)
         found = one if found is None else found.unionByName(one)
     ids = vectors.select("vec_id")
     if found is None:
@@ -148,58 +137,63 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOC
                     (F.col("vec_id") == component).alias("kept")))
 
 
-def _linked_of_width(units: DataFrame, cosine: float, block: int, sample: int) -> DataFrame:
-    spark = units.sparkSession
-    total = units.count()
-    few = units.select(F.xxhash64("vec_id").alias("h"), "vector").orderBy("h").limit(sample).select("vector").toArrow()
-    centres = spherical_kmeans(_matrix(few.column("vector")), min(MOST_CELLS, few.num_rows, max(1, total // block)))
-    slack = 1e-9
+def _linked_of_width(vectors: DataFrame, cosine: float, block: int, sample: int) -> DataFrame:
+    spark = vectors.sparkSession
+    total = vectors.count()
+    few = vectors.select(F.xxhash64("vec_id").alias("h"), "embedding").orderBy("h").limit(sample).select("embedding").toArrow()
+    centres = spherical_kmeans(_matrix(few.column("embedding")), min(MOST_CELLS, few.num_rows, max(1, total // block)))
+    stored = vectors.schema["embedding"].dataType
+    kind = np.dtype("f4" if stored.elementType.typeName() == "float" else "f8")
+    slack = 1e-7  # above the error of arccos near 0
     reach = float(np.arccos(cosine)) + slack
 
     def assign(batches):
         for batch in batches:
-            near = _matrix(batch.column("vector")) @ centres.T
-            cell = near.argmax(axis=1)
-            angle = np.arccos(np.clip(near[np.arange(len(cell)), cell], -1, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(cell.astype(np.int32)), pa.array(angle)],
-                                             ["vec_id", "vector", "cell", "angle"])
-
-    homes = publish_new(spark, "vector_cells", units.mapInArrow(assign, "vec_id long, vector array<double>, cell int, angle double"))
-    facts = {r.cell: (r.size, r.radius) for r in homes.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("size"), F.max("angle").alias("radius")).collect()}
-    radius = np.array([facts.get(c, (0, -10.0))[1] for c in range(len(centres))])
-    blocks = np.array([-(-facts.get(c, (0, 0))[0] // block) for c in range(len(centres))])
-    between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-
-    def visit(batches):
-        """Each vector as a member of its cell's block, for every block of visitors, and as a visitor of all blocks it must be compared with."""
+            cell = (_matrix(batch.column("embedding")) @ centres.T).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32))], ["vec_id", "embedding", "cell"])
+
+    def pack(table: pa.Table) -> pa.Table:
+        values = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(kind)
+        cell = table.column("cell")[0].as_py()
+        cosines = _matrix(table.column("embedding")) @ centres[cell]
+        return pa.table({"cell": pa.array([cell], pa.int32()), "i": table.column("i")[:1],
+                         "radius": [float(np.arccos(np.clip(cosines.min(), -1, 1)))],
+                         "ids": [table.column("vec_id").to_numpy().astype(np.int64).tobytes()], "vectors": [values.tobytes()]})
+
+    homes = publish_new(spark, "vector_cells", vectors.mapInArrow(assign, f"vec_id long, embedding {stored.simpleString()}, cell int"))
+    parts = homes.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    placed = homes.join(F.broadcast(parts), "cell").select(
+        "vec_id", "embedding", "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("i"))
+    packed = placed.groupBy("cell", "i").applyInArrow(pack, "cell int, i int, radius double, ids binary, vectors binary")
+    blocks = publish_new(spark, "vector_blocks", packed)
+
+    def can_link(x: np.ndarray, own: int, other: int, radius: float) -> np.ndarray:
+        """Places of the vectors of cell ``own`` that may have a link in a block of cell ``other``."""
+        if own == other:
+            return np.arange(len(x))
+        near = x @ centres[other]
+        gap = np.linalg.norm(centres[own] - centres[other])
+        plane = (x @ centres[own] - near) / gap if gap > 0 else np.zeros(len(x))
+        return np.flatnonzero((np.arccos(np.clip(near, -1, 1)) <= radius + reach) & (plane <= np.sin(reach) + slack))
+
+    def compare(batches):
         for batch in batches:
-            x, cell = _matrix(batch.column("vector")), batch.column("cell").to_numpy()
-            near = x @ centres.T
-            own = near[np.arange(len(cell)), cell]
-            gap = between[cell]
-            plane = np.divide(own[:, None] - near, gap, out=np.zeros_like(near), where=gap > 0)
-            open_to = ((np.arccos(np.clip(near, -1, 1)) <= radius + reach) & (plane <= np.sin(reach) + slack))
-            open_to[np.arange(len(cell)), cell] = True
-            who, where = np.nonzero(open_to & (blocks > 0))
-            yield from _parts(batch, who, where.astype(np.int32))
-
-    def _parts(batch, who, where, rows=8192):
-        for at in range(0, len(who), rows):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id").take(pa.array(who[at:at + rows])), batch.column("vector").take(pa.array(who[at:at + rows])),
-                 pa.array(where[at:at + rows])], ["vec_id", "vector", "cell"])
-
-    visits = homes.mapInArrow(visit, "vec_id long, vector array<double>, cell int").withColumn("vector", F.col("vector").cast("array<double>"))
-    visitors = {r.cell: r["count"] for r in homes.mapInArrow(
-        lambda batches: (b.select(["cell"]) for b in visit(batches)), "cell int").groupBy("cell").count().collect()}
-    plan = [(c, int(blocks[c]), -(-visitors.get(c, 0) // block)) for c in range(len(centres)) if blocks[c]]
-    plan = F.broadcast(spark.createDataFrame(plan, "cell int, home_blocks int, visit_blocks int"))
-    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    whole = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    members = homes.select("vec_id", "vector", "cell").join(plan, "cell").select(
-        "vec_id", "vector", "cell", F.lit(True).alias("home"), place("home_blocks").alias("i"), whole("visit_blocks").alias("j"))
-    guests = visits.join(plan, "cell").select(
-        "vec_id", "vector", "cell", F.lit(False).alias("home"), place("visit_blocks").alias("j"), whole("home_blocks").alias("i"))
-    return (members.unionByName(guests).groupBy("cell", "i", "j")
-            .applyInArrow(_compare(cosine), "vec_id long, links long, other long"))
+            for r in range(batch.num_rows):
+                cell, i, radius, ids, vectors, cell2, i2, radius2, ids2, vectors2 = (c[r].as_py() for c in batch.columns)
+                unit = lambda raw: _normalised(np.frombuffer(raw, kind).astype(float).reshape(-1, centres.shape[1]))[0]
+                a, x = np.frombuffer(ids, np.int64), unit(vectors)
+                if (cell, i) == (cell2, i2):
+                    rows = cols = np.arange(len(a))
+                else:
+                    b, y = np.frombuffer(ids2, np.int64), unit(vectors2)
+                    rows, cols = can_link(x, cell, cell2, radius2), len(a) + can_link(y, cell2, cell, radius)
+                    a, x = np.concatenate((a, b)), np.concatenate((x, y))
+                if len(rows) and len(cols):
+                    yield _product(a, x, rows, cols, cosine)
+
+    # Each two blocks meet once; which of them comes first alternates, so that all tasks get their share.
+    other = blocks.select(*[F.col(c).alias(f"{c}2") for c in blocks.columns]).hint("shuffle_replicate_nl")
+    first, second = F.struct("cell", "i"), F.struct("cell2", "i2")
+    even = (F.col("cell") + F.col("i") + F.col("cell2") + F.col("i2")) % 2 == 0
+    once = (first == second) | ((first != second) & ((first < second) == even))
+    return blocks.join(other, once).mapInArrow(compare, "vec_id long, links long, other long")

@@ -1,5 +1,6 @@
 import numpy as np
 
+from seastate.llm import embedding_dedup
 from seastate.llm.embedding_dedup import linked_vectors
 from seastate.sources.tables import Tables
 
@@ -54,3 +55,15 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_are_not_copied_to_be_compared(spark, medium, monkeypatch):
+    plans, publish = {}, embedding_dedup.publish_new
+
+    def noted(spark, job, df):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(spark, job, df)
+
+    monkeypatch.setattr(embedding_dedup, "publish_new", noted)
+    linked_vectors(Tables(spark, medium).embeddings, block=64)
+    assert "Exchange" not in plans["vector_links"]
