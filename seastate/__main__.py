@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seastate.plans import archive_load, casts, floats, ingest, key_changes, maintenance, matchup, received_casts, tracks, weather
 from seastate.streaming import ingest as stream_ingest
@@ -25,14 +25,16 @@ JOB_MODULES = [floats, matchup, tracks, maintenance, key_changes, casts, receive
 
 
 def jobs() -> dict:
-    """Every public (spark, folder) job of the job modules, by name."""
+    """Every public (spark, folder) job of the job modules that returns rows, by name."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters.values())
-            if [p.name for p in params[:2]] == ["spark", "folder"] and all(p.default is not p.empty for p in params[2:]):
+            signature = inspect.signature(fn, eval_str=True)
+            params = list(signature.parameters.values())
+            if signature.return_annotation is DataFrame and [p.name for p in params[:2]] == ["spark", "folder"] \
+                    and all(p.default is not p.empty for p in params[2:]):
                 found[name] = fn
     return found
 

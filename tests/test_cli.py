@@ -13,3 +13,7 @@ def test_jobs_are_found():
 def test_run_one_job(spark, small, capsys):
     assert main(["isotherm_candidates", small]) == 0
     assert "isotherm_candidates:" in capsys.readouterr().out
+
+
+def test_helpers_that_return_no_rows_are_not_jobs():
+    assert "profile_store" not in jobs()

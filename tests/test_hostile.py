@@ -15,7 +15,7 @@ from seastate.__main__ import jobs
 
 TABLES = ["float_files", "float_profiles", "float_levels", "landed_profiles", "ship_tracks", "ships", "callsigns",
           "cruises", "cast_files", "cast_stations", "cast_samples", "cast_sample_flags", "weather_reports",
-          "weather_stations", "weather_records", "pages"]
+          "weather_stations", "weather_records", "pages", "float_archives"]
 
 
 def _spoil(frame: pd.DataFrame, column: str, values: list) -> pd.DataFrame:
